@@ -135,10 +135,15 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def set_fields(obj: Column, updates: Column) -> Column:
+def set_fields(obj: Column, updates: Column, update_keys: Column | None = None) -> Column:
     """Object ``obj`` with the entries of the ``map<string, variant>``
-    ``updates`` added or overwritten; no other key is removed."""
-    kept = F.map_filter(as_map(obj), lambda k, _v: ~F.array_contains(F.map_keys(updates), k))
+    ``updates`` added or overwritten; no other key is removed.
+
+    The filter lambda runs once per key of ``obj``; pass ``update_keys``
+    (``map_keys(updates)``) as a column computed beforehand so the lambda
+    does not rebuild ``updates`` for every key."""
+    keys = F.map_keys(updates) if update_keys is None else update_keys
+    kept = F.map_filter(as_map(obj), lambda k, _v: ~F.array_contains(keys, k))
     return F.to_variant_object(F.map_concat(kept, updates))
 
 

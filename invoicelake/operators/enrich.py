@@ -92,22 +92,36 @@ def invoices_with_id(parsed: DataFrame) -> DataFrame:
 
 
 def seller_enrichment(invoices: DataFrame, lookups: Lookups) -> DataFrame:
-    """Per invoice: ``seller_ssn``, ``seller_lookup_status``,
-    ``seller_version`` and the looked-up name, city and country
-    (``_s_name``, ``_s_city``, ``_s_country``, null on a miss), plus the
-    invoice's own values (``_own_name``...) as VARIANT."""
+    """Adds to each invoice ``seller_checked``, ``seller_ssn``,
+    ``seller_lookup_status``, ``seller_version``, the looked-up name, city
+    and country (``_s_name``, ``_s_city``, ``_s_country``, null on a miss)
+    and the invoice's own values (``_own_name``...) as VARIANT.
+
+    A broadcastable seller table is joined straight onto the invoice rows
+    (no shuffle).  Otherwise only narrow probes go through the salted
+    lookup and come back by file key, so documents are never shuffled.
+    """
     doc = F.col("doc")
     ssn = J.field(doc, "$.seller.ssn")
-    probes = invoices.select(
-        *FILE_KEY,
-        ssn.isNotNull().alias("seller_checked"),
-        F.when(ssn.isNotNull(), J.json_text(ssn)).alias("seller_ssn"),
-        J.field(doc, "$.seller.seller_name").alias("_own_name"),
-        J.field(doc, "$.seller.seller_city").alias("_own_city"),
-        J.field(doc, "$.seller.seller_country").alias("_own_country"))
-    looked = interval_lookup(probes, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
-                             FILE_KEY, lookups.broadcast_rows, lookups.salt_buckets,
-                             lookups.seller_count)
+    rows = (invoices
+            .withColumn("_ssn", ssn)
+            .withColumn("seller_checked", F.col("_ssn").isNotNull())
+            .withColumn("seller_ssn", F.when(F.col("seller_checked"), J.json_text(F.col("_ssn"))))
+            .withColumn("_own_name", J.field(doc, "$.seller.seller_name"))
+            .withColumn("_own_city", J.field(doc, "$.seller.seller_city"))
+            .withColumn("_own_country", J.field(doc, "$.seller.seller_country"))
+            .drop("_ssn"))
+    if lookups.seller_count <= lookups.broadcast_rows:
+        looked = interval_lookup(rows, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
+                                 FILE_KEY, lookups.broadcast_rows, lookups.salt_buckets,
+                                 lookups.seller_count)
+    else:
+        probes = rows.select(*FILE_KEY, "seller_ssn").where(F.col("seller_ssn").isNotNull())
+        found = interval_lookup(probes, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
+                                FILE_KEY, lookups.broadcast_rows, lookups.salt_buckets,
+                                lookups.seller_count).drop("seller_ssn")
+        looked = rows.join(found, FILE_KEY, "left").withColumn(
+            "_lk_found", F.coalesce("_lk_found", F.lit(False)))
     status = F.when(F.col("seller_checked"),
                     F.when(F.col("_lk_found"), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)))
     return (looked.withColumn("seller_lookup_status", status)
@@ -172,26 +186,44 @@ def item_summary(enriched_items: DataFrame, with_updates: bool = True) -> DataFr
     return enriched_items.groupBy(*FILE_KEY).agg(*aggs)
 
 
-def enriched_document(doc, seller_checked, seller_status, s_name, s_city, s_country, item_updates):
-    """The document with the lookups written in place: the seller object
-    gets its status and the found name, city and country; each item object
-    with ``itemId`` gets its status and, when found, the product's name and
-    category.  No field is removed and unknown fields stay."""
-    seller = J.field(doc, "$.seller")
-    new_seller = F.when(seller_checked, J.set_fields(seller, J.string_entries(
-        ("seller_lookup_status", seller_status), ("seller_name", s_name),
-        ("seller_city", s_city), ("seller_country", s_country))))
-    items = J.as_array(J.field(doc, "$.items"))
+def with_enriched_document(df: DataFrame, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the document with the lookups written in place.
+
+    The seller object gets its status and the found name, city and country;
+    each item object with ``itemId`` gets its status and, when found, the
+    product's name and category.  No field is removed and unknown fields
+    stay.  Needs ``doc``, ``seller_checked``, ``seller_lookup_status``,
+    ``_s_name``, ``_s_city``, ``_s_country`` and ``_item_updates``.  The
+    updates are staged as columns so no lambda rebuilds them per key.
+    """
+    doc = F.col("doc")
+    seller_updates = J.string_entries(
+        ("seller_lookup_status", F.col("seller_lookup_status")), ("seller_name", F.col("_s_name")),
+        ("seller_city", F.col("_s_city")), ("seller_country", F.col("_s_country")))
+    item_maps = F.transform(F.col("_item_updates"), lambda u: J.string_entries(
+        ("product_lookup_status", u["product_lookup_status"]), ("product_name", u["_set_name"]),
+        ("product_category", u["_set_category"])))
+    staged = (df
+              .withColumn("_seller_upd", F.when(F.coalesce("seller_checked", F.lit(False)), seller_updates))
+              .withColumn("_seller_keys", F.map_keys("_seller_upd"))
+              .withColumn("_item_maps", item_maps)
+              .withColumn("_items", J.as_array(J.field(doc, "$.items"))))
 
     def rebuild(element, i):
-        upd = F.element_at(item_updates, i + 1)
-        return F.when(upd.isNull() | upd["product_lookup_status"].isNull(), element).otherwise(
-            J.set_fields(element, J.string_entries(
-                ("product_lookup_status", upd["product_lookup_status"]),
-                ("product_name", upd["_set_name"]),
-                ("product_category", upd["_set_category"]))))
-
-    new_items = F.when(items.isNotNull(), F.to_variant_object(F.transform(items, rebuild)))
-    updates = F.map_filter(F.create_map(F.lit("seller"), new_seller, F.lit("items"), new_items),
-                           lambda _k, v: v.isNotNull())
-    return F.when(F.size(updates) == 0, doc).otherwise(J.set_fields(doc, updates))
+        upd = F.element_at(F.col("_item_maps"), i + 1)
+        return F.when(F.coalesce(F.size(upd), F.lit(0)) <= 0, element).otherwise(
+            J.set_fields(element, upd))
+
+    staged = (staged
+              .withColumn("_new_seller", F.when(F.col("_seller_upd").isNotNull(), J.set_fields(
+                  J.field(doc, "$.seller"), F.col("_seller_upd"), F.col("_seller_keys"))))
+              .withColumn("_new_items", F.when(F.col("_items").isNotNull(),
+                                               F.to_variant_object(F.transform("_items", rebuild)))))
+    staged = staged.withColumn("_doc_upd", F.map_filter(
+        F.create_map(F.lit("seller"), F.col("_new_seller"), F.lit("items"), F.col("_new_items")),
+        lambda _k, v: v.isNotNull())).withColumn("_doc_keys", F.map_keys("_doc_upd"))
+    enriched = F.when(F.size("_doc_upd") == 0, doc).otherwise(
+        J.set_fields(doc, F.col("_doc_upd"), F.col("_doc_keys")))
+    return staged.withColumn(out_col, enriched).drop(
+        "_seller_upd", "_seller_keys", "_item_maps", "_items", "_new_seller", "_new_items",
+        "_doc_upd", "_doc_keys")

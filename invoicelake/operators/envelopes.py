@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
-from invoicelake.operators.enrich import (FILE_KEY, Lookups, enriched_document, invoices_with_id,
+from invoicelake.operators.enrich import (FILE_KEY, Lookups, invoices_with_id,
                                           item_enrichment, item_rows, item_summary,
-                                          seller_enrichment)
+                                          seller_enrichment, with_enriched_document)
+from invoicelake.operators.lookup import materialize
 
 PROCESSED = "PROCESSED"
 ERROR = "ERROR"
@@ -41,11 +42,14 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
     the seller; ``with_document=False`` skips rebuilding the document.
     """
     readable = parsed.where("readable")
-    invoices = invoices_with_id(parsed)
-    seller = seller_enrichment(invoices, lookups)
-    out = readable.join(seller, FILE_KEY, "left")
     if with_items:
-        summary = item_summary(item_enrichment(item_rows(invoices), lookups), with_document)
+        # The item branch reads the parsed files a second time: store them
+        # once (partitioning kept) rather than parse twice.
+        readable = materialize(readable)
+    out = seller_enrichment(readable, lookups)
+    if with_items:
+        summary = item_summary(item_enrichment(item_rows(invoices_with_id(readable)), lookups),
+                               with_document)
         out = out.join(summary, FILE_KEY, "left")
     else:
         out = (out.withColumn("items_found", F.lit(None).cast("int"))
@@ -70,10 +74,8 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
            .withColumn("items_found", F.when(ok, F.coalesce("items_found", F.lit(0))))
            .withColumn("items_not_found", F.when(ok, F.coalesce("items_not_found", F.lit(0)))))
     if with_document:
-        enriched = enriched_document(doc, F.coalesce("seller_checked", F.lit(False)),
-                                     F.col("seller_lookup_status"), F.col("_s_name"),
-                                     F.col("_s_city"), F.col("_s_country"), F.col("_item_updates"))
-        out = (out.withColumn("raw_variant", F.when(ok, enriched).otherwise(
+        out = with_enriched_document(out, "_enriched")
+        out = (out.withColumn("raw_variant", F.when(ok, F.col("_enriched")).otherwise(
             F.col("content").cast("variant")))
                .withColumn("raw_data", F.when(ok, F.to_json("raw_variant")).otherwise(F.col("content"))))
     # The flat results row, as the results loader reads the envelope: the
