@@ -118,8 +118,9 @@ def extract_seller(text: str | None, accept_json: bool = False) -> dict:
 
 
 def _extract_batch(texts: pd.Series, accept_json: bool) -> pd.DataFrame:
-    rows = [extract_seller(None if t is None or t is pd.NA else t, accept_json) for t in texts]
-    return pd.DataFrame(rows, columns=list(EXTRACT_SCHEMA.fieldNames()))
+    rows = [extract_seller(t if isinstance(t, str) else None, accept_json) for t in texts]
+    return pd.DataFrame({name: pd.Series([r.get(name) for r in rows], dtype=object)
+                         for name in EXTRACT_SCHEMA.fieldNames()})
 
 
 @F.pandas_udf(EXTRACT_SCHEMA)
