@@ -184,3 +184,79 @@ def job_impact(events: DataFrame, closure: DataFrame) -> DataFrame:
     return (direct.unionByName(via)
             .groupBy("dataset_namespace", "dataset_name", "job_namespace", "job_name")
             .agg(F.min("hops").cast("int").alias("hops")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the lineage jobs return; tests compare the jobs with them.
+
+_DISTINCT_EVENTS_SQL = """
+SELECT DISTINCT ON (run_id, event_type, event_time) * FROM lineage_events
+"""
+
+LINEAGE_RUN_SUMMARY_SQL = f"""
+WITH e AS ({_DISTINCT_EVENTS_SQL})
+SELECT job_namespace, job_name, run_id,
+       min(event_time) FILTER (WHERE event_type = 'START') AS started_at,
+       max(event_time) FILTER (WHERE event_type = 'COMPLETE') AS completed_at,
+       count(*) FILTER (WHERE event_type = 'RUNNING') AS records,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'COMPLETE') > 0 THEN 'COMPLETED' ELSE 'OPEN' END AS state
+FROM e GROUP BY job_namespace, job_name, run_id
+"""
+
+_SIDES_SQL = f"""
+WITH e AS ({_DISTINCT_EVENTS_SQL}),
+sides AS (
+  SELECT run_id, event_type, event_time, job_namespace, job_name, 'input' AS direction,
+         d.namespace AS dataset_namespace, d.name AS dataset_name, d.fields AS fields
+  FROM e, unnest(e.inputs) AS t(d)
+  UNION ALL
+  SELECT run_id, event_type, event_time, job_namespace, job_name, 'output',
+         d.namespace, d.name, d.fields
+  FROM e, unnest(e.outputs) AS t(d))
+"""
+
+LINEAGE_DATASET_EDGES_SQL = _SIDES_SQL + """
+SELECT job_namespace, job_name, direction, dataset_namespace, dataset_name,
+       count(DISTINCT (run_id, event_type, event_time)) AS events,
+       arg_max(fields, (event_time, run_id)) FILTER (WHERE fields IS NOT NULL) AS fields
+FROM sides GROUP BY job_namespace, job_name, direction, dataset_namespace, dataset_name
+"""
+
+LINEAGE_SCHEMA_CHANGES_SQL = _SIDES_SQL + """
+SELECT dataset_namespace, dataset_name, fields, min(event_time) AS first_seen, max(event_time) AS last_seen,
+       count(DISTINCT (run_id, event_type, event_time)) AS events
+FROM sides WHERE fields IS NOT NULL GROUP BY dataset_namespace, dataset_name, fields
+"""
+
+_EDGES_SQL = """
+edges AS (
+  SELECT DISTINCT i.namespace AS src_ns, i.name AS src, o.namespace AS dst_ns, o.name AS dst
+  FROM lineage_events e, unnest(e.inputs) AS t(i), unnest(e.outputs) AS u(o)),
+reach(src_ns, src, dst_ns, dst, distance) AS (
+  SELECT src_ns, src, dst_ns, dst, 1 FROM edges
+  UNION
+  SELECT r.src_ns, r.src, e.dst_ns, e.dst, r.distance + 1
+  FROM reach r JOIN edges e ON r.dst_ns = e.src_ns AND r.dst = e.src
+  WHERE r.distance < (SELECT count(*) FROM edges)),
+closure AS (
+  SELECT dst_ns AS dataset_namespace, dst AS dataset_name, src_ns AS upstream_namespace,
+         src AS upstream_name, min(distance) AS distance
+  FROM reach GROUP BY ALL)
+"""
+
+LINEAGE_UPSTREAM_CLOSURE_SQL = "WITH RECURSIVE " + _EDGES_SQL + """
+SELECT dataset_namespace, dataset_name, upstream_namespace, upstream_name, distance::INTEGER AS distance
+FROM closure
+"""
+
+LINEAGE_JOB_IMPACT_SQL = "WITH RECURSIVE " + _EDGES_SQL + """,
+reads AS (SELECT DISTINCT job_namespace, job_name, d.namespace AS in_ns, d.name AS in_name
+          FROM lineage_events e, unnest(e.inputs) AS t(d)),
+hops AS (
+  SELECT in_ns AS dataset_namespace, in_name AS dataset_name, job_namespace, job_name, 0 AS hops FROM reads
+  UNION ALL
+  SELECT c.upstream_namespace, c.upstream_name, r.job_namespace, r.job_name, c.distance
+  FROM closure c JOIN reads r ON c.dataset_namespace = r.in_ns AND c.dataset_name = r.in_name)
+SELECT dataset_namespace, dataset_name, job_namespace, job_name, min(hops)::INTEGER AS hops
+FROM hops GROUP BY ALL
+"""

@@ -112,3 +112,69 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
                       F.try_element_at("labels", F.lit("level")).alias("level"))
             .agg(F.count("*").alias("lines"),
                  F.count_if(F.coalesce(F.col("line").contains("\n"), F.lit(False))).alias("multiline")))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what
+# the panel jobs return; tests compare the jobs with them.
+
+_DISTINCT_POLLS_SQL = "SELECT DISTINCT ts, connector, task, records, errors, poll_ms, state FROM ingest_events"
+
+_POLL_WINDOWS_SQL = f"""
+WITH d AS ({_DISTINCT_POLLS_SQL}),
+base AS (SELECT *, (epoch_us(ts) // 15000000) * 15000000 AS s0 FROM d),
+w AS (SELECT *, s0 AS ws FROM base
+      UNION ALL SELECT *, s0 - 15000000 FROM base
+      UNION ALL SELECT *, s0 - 30000000 FROM base
+      UNION ALL SELECT *, s0 - 45000000 FROM base)
+"""
+
+SOURCE_WRITE_RATE_SQL = _POLL_WINDOWS_SQL + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, connector, task,
+       sum(records) / 60.0 AS rate
+FROM w GROUP BY ws, connector, task
+"""
+
+TASK_ERROR_RATE_SQL = _POLL_WINDOWS_SQL + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, connector, task,
+       coalesce(sum(errors), 0) / 60.0 AS rate
+FROM w GROUP BY ws, connector, task
+"""
+
+POLL_BATCH_AVG_TIME_SQL = _POLL_WINDOWS_SQL + """
+SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, connector, task,
+       avg(poll_ms) AS avg_ms
+FROM w GROUP BY ws, connector, task
+"""
+
+TASK_RUNNING_RATIO_SQL = f"""
+WITH d AS ({_DISTINCT_POLLS_SQL}),
+n AS (SELECT *, lead(ts) OVER (PARTITION BY connector, task ORDER BY ts) AS next_ts FROM d)
+SELECT connector, task,
+       CASE WHEN count(*) > 1 THEN
+         coalesce(sum(CASE WHEN state = 'RUNNING' THEN epoch_us(next_ts) - epoch_us(ts) END), 0)::DOUBLE
+         / (epoch_us(max(ts)) - epoch_us(min(ts))) END AS ratio
+FROM n GROUP BY connector, task
+"""
+
+INGEST_HEALTH_PANELS_SQL = _POLL_WINDOWS_SQL + f"""
+, panels AS (
+  SELECT ws, connector, task, sum(records) / 60.0 AS write_rate, coalesce(sum(errors), 0) / 60.0 AS error_rate,
+         avg(poll_ms) AS avg_poll_ms
+  FROM w GROUP BY ws, connector, task),
+ratio AS ({TASK_RUNNING_RATIO_SQL})
+SELECT make_timestamp(ws) AS window_start, p.connector, p.task, write_rate, error_rate, avg_poll_ms,
+       r.ratio AS running_ratio
+FROM panels p LEFT JOIN ratio r ON p.connector = r.connector AND p.task = r.task
+"""
+
+LOG_LABEL_FILTER_SQL = """
+SELECT DISTINCT ts, labels, line FROM log_lines WHERE labels['job'] = 'docker'
+"""
+
+LOG_LEVEL_COUNTS_SQL = """
+SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, labels['container'] AS container,
+       labels['level'] AS level, count(*) AS lines,
+       count(*) FILTER (WHERE contains(line, chr(10))) AS multiline
+FROM (SELECT DISTINCT ts, labels, line FROM log_lines)
+GROUP BY ALL
+"""

@@ -54,3 +54,32 @@ def products_latest_by_sku(versions: DataFrame) -> DataFrame:
     latest = versions.groupBy("sku").agg(
         F.max_by(F.struct(*[F.col(c) for c in PRODUCT_COLUMNS if c != "sku"]), F.col("id")).alias("r"))
     return latest.select("sku", "r.*")
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+PRODUCT_KEY_FILTER_SQL = r"""
+SELECT id, sku, name, category, price_usd, stock, created_at FROM products
+WHERE regexp_matches(sku, '[^ \t\r\n]')
+"""
+
+PRODUCTS_LATEST_BY_SKU_SQL = r"""
+SELECT sku, id, name, category, price_usd, stock, created_at FROM products
+WHERE regexp_matches(sku, '[^ \t\r\n]')
+QUALIFY row_number() OVER (PARTITION BY sku ORDER BY id DESC) = 1
+"""
+
+PRODUCT_VERSION_HISTORY_SQL = r"""
+WITH arrived AS (
+  SELECT *, max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS valid_from
+  FROM products),
+kept AS (SELECT * FROM arrived WHERE regexp_matches(sku, '[^ \t\r\n]'))
+SELECT sku, id, name, category, price_usd, valid_from,
+       lead(valid_from) OVER (PARTITION BY sku ORDER BY id) AS valid_to,
+       lead(id) OVER (PARTITION BY sku ORDER BY id) IS NULL AS is_current
+FROM kept
+"""
+
+PRODUCT_INCREMENTAL_FIRST_POLL_SQL = """
+SELECT id, sku, name, category, price_usd, stock, created_at FROM products
+"""

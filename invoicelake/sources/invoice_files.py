@@ -52,3 +52,11 @@ def run_invoice_file_source(spark: SparkSession, tables_dir: str, out_dir: str,
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.read.schema("file_name STRING, modified_at TIMESTAMP, content STRING").parquet(out_dir)
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+
+INVOICE_FILE_SOURCE_SQL = r"""
+SELECT DISTINCT file_name, modified_at, content FROM invoice_files
+WHERE regexp_full_match(file_name, '(?s).*\.json')
+"""

@@ -54,3 +54,12 @@ def load_position(spark: SparkSession, path: str) -> str | int:
     except Exception:  # nothing saved yet
         return "earliest"
     return "earliest" if row is None else int(row["position"])
+
+
+# Reference SQL (DuckDB, tables as views under their names): the invoice
+# files as a record log read from the earliest record.
+RECORD_LOG_FROM_EARLIEST_SQL = r"""
+SELECT row_number() OVER (ORDER BY modified_at, file_name) AS position, file_name AS key, content AS value
+FROM (SELECT DISTINCT file_name, modified_at, content FROM invoice_files
+      WHERE regexp_full_match(file_name, '(?s).*\.json'))
+"""
