@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
+from invoicelake.functions.once import with_columns_once
 
 PROCESSED = "processed"
 ERROR = "error"
@@ -61,12 +62,15 @@ def parse_invoices(files: DataFrame) -> DataFrame:
     staged = staged.withColumn("doc", doc).withColumn("root_type", root_type)
     staged = staged.withColumn("_id", J.field(F.col("doc"), "$.invoiceId"))
     has_id = F.coalesce((F.col("root_type") == "object") & F.col("_id").isNotNull(), F.lit(False))
-    staged = staged.withColumn("has_invoice_id", has_id)
-    return (staged
-            .withColumn("readable", F.col("_ok"))
-            .withColumn("invoice_id", F.when(F.col("has_invoice_id"), J.json_text(F.col("_id"))))
-            .drop("_ok", "_first", "_lead", "_wrapped", "_inner_text", "_inner_ok", "_inner_value",
-                  "_inner_lead", "_id"))
+    helpers = ["_ok", "_first", "_lead", "_wrapped", "_inner_text", "_inner_ok", "_inner_value",
+               "_inner_lead", "_id", "doc", "root_type"]
+    return with_columns_once(staged, {
+        "readable": F.col("_ok"),
+        "doc": F.col("doc"),
+        "root_type": F.col("root_type"),
+        "has_invoice_id": has_id,
+        "invoice_id": F.when(has_id, J.json_text(F.col("_id"))),
+    }, drop=helpers)
 
 
 def invoice_parse_view(parsed: DataFrame) -> DataFrame:

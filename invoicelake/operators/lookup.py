@@ -15,6 +15,7 @@ which makes the copies cheap.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +27,16 @@ DEFAULT_SALT_BUCKETS = 32
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, so
-    later actions neither recompute it nor depend on its lineage."""
+    later actions neither recompute it nor depend on its lineage.  The
+    output partitioning is kept.  ``df`` is cached while the checkpoint is
+    written, because writing it is a second job that would otherwise
+    compute ``df`` again."""
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def interval_lookup(probes: DataFrame, versions: DataFrame, probe_key: Column, version_key: str,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
+from invoicelake.functions.once import with_columns_once
 
 RESULTS_SCHEMA = ("id BIGINT, invoiceId STRING, salesman STRING, city STRING, country STRING, "
                   "status STRING, totalAmount DOUBLE, processedAt BIGINT")
@@ -18,8 +19,8 @@ def result_flatten(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Envelope records to flat results rows.  A record whose value is not a
     JSON object is skipped; JSON null text reads as null, a missing amount
     or time as 0."""
-    v = F.try_parse_json(F.col(value_col))
-    staged = records.select(v.alias("_v")).where(J.is_object(F.col("_v")))
+    staged = with_columns_once(records.select(value_col), {"_v": F.try_parse_json(F.col(value_col))},
+                               drop=[value_col]).where(J.is_object(F.col("_v")))
     seller = "$.raw_data.seller"
     return staged.select(
         J.json_text_or_null(J.field(F.col("_v"), "$.original_invoice_id")).alias("invoiceId"),

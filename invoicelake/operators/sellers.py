@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.functions import xml as X
+from invoicelake.functions.once import with_columns_once
 from invoicelake.functions.text import has_bad_utf8, utf8_text
 from invoicelake.operators.sequence import next_in_sequence
 
@@ -35,8 +36,8 @@ def extract_sellers(decoded: DataFrame, accept_json: bool = False) -> DataFrame:
     """Adds ``status`` (OK, NULL_BODY, MALFORMED_XML, DOCTYPE), ``ok`` and the
     eight seller fields."""
     fields = X.seller_fields(F.col("text"), accept_json)
-    return (decoded.withColumn("_x", fields)
-            .select("*", *[F.col("_x")[c].alias(c) for c in ["status", *X.SELLER_FIELDS]])
+    staged = with_columns_once(decoded, {"_x": fields})
+    return (staged.select("*", *[F.col("_x")[c].alias(c) for c in ["status", *X.SELLER_FIELDS]])
             .withColumn("ok", F.col("status") == X.OK)
             .drop("_x"))
 
