@@ -80,9 +80,10 @@ def build_lookups(products: DataFrame, seller_messages: DataFrame, as_of: bool =
 def lookups_from_versions(product_history: DataFrame, seller_history: DataFrame, as_of: bool = True,
                           broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                           salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
-    """Lookups from already stored version histories."""
-    p = product_lookup_table(product_history, as_of)
-    s = seller_lookup_table(seller_history, as_of)
+    """Lookups from version histories (materialised here, so counting them
+    and joining them do not compute them twice)."""
+    p = materialize(product_lookup_table(product_history, as_of))
+    s = materialize(seller_lookup_table(seller_history, as_of))
     return Lookups(p, p.count(), s, s.count(), broadcast_rows, salt_buckets)
 
 

@@ -89,25 +89,21 @@ def invoice_batch_run(spark: SparkSession, tables_dir: str, out_root: str | None
         run.path("ledger"), run_id, ["disposition"])
 
     p_hist, s_hist = write_dimensions(spark, tables_dir, run)
-    env = envelopes(parsed, lookups_from_versions(p_hist, s_hist, as_of=True), clock_ms)
+    env = envelopes(parsed, lookups_from_versions(p_hist, s_hist, as_of=True), clock_ms).persist()
     _write_run_partition(log_records(env), run.path("envelope_log"), run_id)
-    env_log = spark.read.parquet(run.path("envelope_log")).where(F.col("run_id") == run_id)
-
-    appended = append_results(_results_from_log(env_log), run.path("results"), run_id)
+    # The results rows are the envelope log flattened; the envelope frame
+    # already holds those values, so the log is not parsed back.
+    appended = append_results(result_rows(env), run.path("results"), run_id)
     if emit_lineage:
         try:
             emit_enricher_lineage(spark, run, parsed.where("readable"), clock_ms)
         except Exception:  # lineage must never stop the data job
             pass
+    env.unpersist()
     parsed.unpersist()
     return run, appended
 
 
-def _results_from_log(env_log: DataFrame) -> DataFrame:
-    from invoicelake.operators.results import result_flatten
-    return result_flatten(env_log)
-
-
 def emit_enricher_lineage(spark: SparkSession, run: BatchRun, readable: DataFrame, clock_ms: int) -> None:
     """Lineage events of the enrichment job for this run."""
     inputs = [("invoices", _schema(spark, SCHEMAS["invoice_files"])),

@@ -28,7 +28,7 @@ from invoicelake.operators.sellers import (decode_messages, extract_sellers, sel
 from invoicelake.plans.batch import invoice_batch_run
 from invoicelake.plans.dimensions import product_catalog_sync, seller_registry_sync
 from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, envelope_frame, lookups,
-                                      parsed_invoices)
+                                      parsed_invoices, readable_invoices)
 from invoicelake.session import configure, run_folder
 from invoicelake.sources.invoice_files import read_invoice_files, run_invoice_file_source
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
@@ -174,14 +174,9 @@ def seller_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seller_version")
 
 
-def _asof_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    env = envelope_frame(spark, tables_dir, with_document=False)
-    return env.where(F.col("status") == PROCESSED)
-
-
 def asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices enriched with the versions arrived by their arrival."""
-    inv = invoices_with_id(parsed_invoices(spark, tables_dir))
+    inv = invoices_with_id(readable_invoices(spark, tables_dir))
     look = lookups(spark, tables_dir, as_of=True)
     seller = seller_columns(seller_enrichment(inv, look))
     from invoicelake.operators.enrich import item_summary
@@ -381,7 +376,7 @@ def seller_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_asof_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inv = invoices_with_id(parsed_invoices(spark, tables_dir))
+    inv = invoices_with_id(readable_invoices(spark, tables_dir))
     asof = seller_columns(seller_enrichment(inv, lookups(spark, tables_dir, as_of=True)))
     latest = seller_columns(seller_enrichment(inv, lookups(spark, tables_dir, as_of=False)))
     return R.seller_asof_drift(asof, latest)

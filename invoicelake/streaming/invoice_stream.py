@@ -26,11 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.enrich import FILE_KEY, lookups_from_versions
-from invoicelake.operators.envelopes import envelopes, log_records
+from invoicelake.operators.envelopes import envelopes, log_records, result_rows
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
 from invoicelake.operators.products import PRODUCT_COLUMNS, product_version_history
-from invoicelake.operators.results import RESULT_COLUMNS, result_flatten, with_ids
+from invoicelake.operators.results import RESULT_COLUMNS, with_ids
 from invoicelake.operators.sellers import (SELLER_VERSION_COLUMNS, decode_messages, extract_sellers,
                                            seller_key_filter, seller_version_history)
 from invoicelake.plans.frames import DEFAULT_CLOCK_MS
@@ -109,8 +109,9 @@ class InvoiceStreamJob:
         env = env.persist()
         write_batch(env.select(*ENVELOPE_STREAM_COLUMNS), self.path("envelopes"), batch_id)
         write_batch(log_records(env), self.path("envelope_log"), batch_id)
-        logged = read_batches(spark, self.path("envelope_log")).where(F.col("batch_id") == batch_id)
-        rows = result_flatten(logged)
+        # The results rows are the envelope log flattened; the envelope
+        # frame already holds those values.
+        rows = result_rows(env)
         base = _id_base(spark, self.path("results"), batch_id)
         write_batch(with_ids(rows.select(*RESULT_COLUMNS[1:]), base), self.path("results"), batch_id)
         try:
