@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
-from invoicelake.operators.lookup import (DEFAULT_BROADCAST_ROWS, DEFAULT_SALT_BUCKETS,
-                                          interval_lookup, materialize)
+from invoicelake.operators.lookup import (DEFAULT_BROADCAST_BYTES, DEFAULT_SALT_BUCKETS,
+                                          interval_lookup, materialize, table_bytes)
 from invoicelake.operators.products import product_version_history
 from invoicelake.operators.sellers import seller_version_history, seller_versions
 
@@ -39,13 +39,13 @@ def _dawn():
 
 @dataclass
 class Lookups:
-    """Materialised version tables with their sizes."""
+    """Materialised version tables with their measured sizes in bytes."""
 
     products: DataFrame
-    product_count: int
+    product_bytes: int
     sellers: DataFrame
-    seller_count: int
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    seller_bytes: int
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
     salt_buckets: int = DEFAULT_SALT_BUCKETS
 
 
@@ -69,22 +69,22 @@ def seller_lookup_table(history: DataFrame, as_of: bool) -> DataFrame:
 
 
 def build_lookups(products: DataFrame, seller_messages: DataFrame, as_of: bool = True,
-                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                  broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
     """Version tables from the raw product rows and landed seller messages."""
-    p = materialize(product_lookup_table(product_version_history(products), as_of))
-    s = materialize(seller_lookup_table(seller_version_history(seller_versions(seller_messages)), as_of))
-    return Lookups(p, p.count(), s, s.count(), broadcast_rows, salt_buckets)
+    return lookups_from_versions(product_version_history(products),
+                                 seller_version_history(seller_versions(seller_messages)), as_of,
+                                 broadcast_bytes, salt_buckets)
 
 
 def lookups_from_versions(product_history: DataFrame, seller_history: DataFrame, as_of: bool = True,
-                          broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                          broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                           salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
     """Lookups from version histories (materialised here, so counting them
     and joining them do not compute them twice)."""
     p = materialize(product_lookup_table(product_history, as_of))
     s = materialize(seller_lookup_table(seller_history, as_of))
-    return Lookups(p, p.count(), s, s.count(), broadcast_rows, salt_buckets)
+    return Lookups(p, table_bytes(p), s, table_bytes(s), broadcast_bytes, salt_buckets)
 
 
 def invoices_with_id(parsed: DataFrame) -> DataFrame:
@@ -112,15 +112,15 @@ def seller_enrichment(invoices: DataFrame, lookups: Lookups) -> DataFrame:
             .withColumn("_own_city", J.field(doc, "$.seller.seller_city"))
             .withColumn("_own_country", J.field(doc, "$.seller.seller_country"))
             .drop("_ssn"))
-    if lookups.seller_count <= lookups.broadcast_rows:
+    if lookups.seller_bytes <= lookups.broadcast_bytes:
         looked = interval_lookup(rows, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
-                                 FILE_KEY, lookups.broadcast_rows, lookups.salt_buckets,
-                                 lookups.seller_count)
+                                 FILE_KEY, lookups.broadcast_bytes, lookups.salt_buckets,
+                                 lookups.seller_bytes)
     else:
         probes = rows.select(*FILE_KEY, "seller_ssn").where(F.col("seller_ssn").isNotNull())
         found = interval_lookup(probes, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
-                                FILE_KEY, lookups.broadcast_rows, lookups.salt_buckets,
-                                lookups.seller_count).drop("seller_ssn")
+                                FILE_KEY, lookups.broadcast_bytes, lookups.salt_buckets,
+                                lookups.seller_bytes).drop("seller_ssn")
         looked = rows.join(found, FILE_KEY, "left").withColumn(
             "_lk_found", F.coalesce("_lk_found", F.lit(False)))
     status = F.when(F.col("seller_checked"),
@@ -158,8 +158,8 @@ def item_enrichment(items: DataFrame, lookups: Lookups) -> DataFrame:
     stay untouched (all three null); a miss keeps the element's own name and
     category text."""
     looked = interval_lookup(items, lookups.products, F.col("item_id"), "sku", F.col("modified_at"),
-                             FILE_KEY + ["pos"], lookups.broadcast_rows, lookups.salt_buckets,
-                             lookups.product_count)
+                             FILE_KEY + ["pos"], lookups.broadcast_bytes, lookups.salt_buckets,
+                             lookups.product_bytes)
     el = F.col("element")
     status = F.when(F.col("has_item"),
                     F.when(F.col("_lk_found"), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)))

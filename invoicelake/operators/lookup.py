@@ -5,8 +5,8 @@ current one) and versions of one key never overlap, so each probe matches
 at most one version and a left join never drops or multiplies a probe.
 
 Join strategy: the version table is materialised (which also cuts its
-lineage) and counted.  Up to ``broadcast_rows`` versions are broadcast, so
-the probes are never shuffled.  Beyond that the join is a sort-merge join
+lineage) and measured: its row count and the bytes of its values.  A table
+within ``broadcast_bytes`` is broadcast, so the probes are never shuffled.  Beyond that the join is a sort-merge join
 on ``(key, salt)``: probes get a salt from a hash of their identity and the
 versions are copied once per salt, so one hot key is spread over
 ``salt_buckets`` tasks instead of one.  Versions are far fewer than probes,
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from invoicelake.session import shared_root
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 32
+# Per-row overhead assumed on top of the value bytes (row header, offsets).
+ROW_OVERHEAD_BYTES = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -39,22 +41,46 @@ def materialize(df: DataFrame) -> DataFrame:
         cached.unpersist()
 
 
+# Bytes of a fixed-width value by Spark type name.
+_FIXED_SIZES = {"boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4, "float": 4, "long": 8,
+                "double": 8, "timestamp": 8, "timestamp_ntz": 8, "decimal": 16}
+
+
+def table_bytes(df: DataFrame) -> int:
+    """Upper estimate of the in-memory size of ``df``: value bytes (strings
+    and binaries by length, other columns by their fixed size) plus a fixed
+    overhead per row, from one aggregate over the table."""
+    sizes = []
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        if name in ("string", "binary"):
+            sizes.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)))
+        else:
+            sizes.append(F.lit(_FIXED_SIZES.get(name, 16)))
+    total = F.lit(ROW_OVERHEAD_BYTES)
+    for size in sizes:
+        total = total + size
+    value = df.agg(F.sum(total.cast("bigint"))).first()[0]
+    return int(value or 0)
+
+
 def interval_lookup(probes: DataFrame, versions: DataFrame, probe_key: Column, version_key: str,
-                    at: Column, salt_of: list[str], broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS, counted: int | None = None) -> DataFrame:
+                    at: Column, salt_of: list[str], broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                    salt_buckets: int = DEFAULT_SALT_BUCKETS, measured: int | None = None) -> DataFrame:
     """Left-join every probe to the version of its key valid at ``at``.
 
     ``versions`` needs ``version_key``, ``valid_from`` and ``valid_to``; its
     other columns are the payload and must not clash with probe columns.
     ``salt_of`` names probe columns that identify a probe (used only on the
-    salted path).  ``counted`` is the version count when already known.
+    salted path).  ``measured`` is :func:`table_bytes` of the versions when
+    already known.
     """
-    n = versions.count() if counted is None else counted
+    n = table_bytes(versions) if measured is None else measured
     pk, t = "_lk_key", "_lk_at"
     p = probes.withColumn(pk, probe_key).withColumn(t, at)
     in_range = ((F.col("valid_from") <= F.col(t))
                 & (F.col("valid_to").isNull() | (F.col(t) < F.col("valid_to"))))
-    if n <= broadcast_rows:
+    if n <= broadcast_bytes:
         v = F.broadcast(versions.withColumnRenamed(version_key, "_lk_vkey"))
         cond = (F.col(pk) == F.col("_lk_vkey")) & in_range
         out = p.join(v, cond, "left")
