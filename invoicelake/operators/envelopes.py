@@ -71,6 +71,7 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
            .withColumn("original_status", F.when(ok, J.json_text(J.field(doc, "$.status"))))
            .withColumn("error_message", F.when(~ok, error_message))
            .withColumn("currency", F.when(ok, J.json_text_or_null(J.field(doc, "$.currency"))))
+           .withColumn("subtotal", F.when(ok, J.json_number(J.field(doc, "$.subtotal"))))
            .withColumn("items_found", F.when(ok, F.coalesce("items_found", F.lit(0))))
            .withColumn("items_not_found", F.when(ok, F.coalesce("items_not_found", F.lit(0)))))
     if with_document:
@@ -89,7 +90,7 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
            .withColumn("totalAmount", F.coalesce("total_amount", F.lit(0.0)))
            .withColumn("processedAt", F.col("processed_at")))
     keep = [*FILE_KEY, "content", "root_type", "seller_ssn", "seller_lookup_status", "seller_version",
-            "items_found", "items_not_found", "currency", "original_invoice_id", "processed_at",
+            "items_found", "items_not_found", "currency", "subtotal", "original_invoice_id", "processed_at",
             "status", "total_amount", "original_status", "error_message",
             "invoiceId", "salesman", "city", "country", "totalAmount", "processedAt"]
     if with_document:

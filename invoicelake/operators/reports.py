@@ -164,3 +164,23 @@ def seller_asof_drift(asof: DataFrame, latest: DataFrame) -> DataFrame:
                 & F.col("asof_country").eqNullSafe(F.col("latest_country")))
     return j.where(differs).select("file_name", "modified_at", "seller_ssn", "asof_status",
                                    "latest_status", "asof_city", "latest_city")
+
+
+def invoice_subtotal_mismatch(items: DataFrame, env: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """PROCESSED invoices whose stated ``subtotal`` differs from the sum of
+    ``quantity * unitPrice`` over their items by more than ``tolerance``.
+    Totals are trusted as sent, so this report is where such invoices show.
+    Items without a numeric quantity or price add nothing; an invoice
+    without a ``subtotal`` is not checked."""
+    line = F.col("quantity").cast("decimal(38,10)") * F.col("unit_price").cast("decimal(38,10)")
+    sums = (items.groupBy("file_name", "modified_at")
+            .agg(F.sum(line).cast("double").alias("items_total"), F.count("*").alias("items")))
+    stated = env.where(F.col("status") == PROCESSED).select(
+        "file_name", "modified_at", "original_invoice_id", "subtotal")
+    j = stated.join(sums, ["file_name", "modified_at"], "left").withColumn(
+        "items_total", F.coalesce("items_total", F.lit(0.0)))
+    return (j.where(F.col("subtotal").isNotNull()
+                    & (F.abs(F.col("subtotal") - F.col("items_total")) > F.lit(tolerance)))
+            .select("file_name", "modified_at", F.col("original_invoice_id").alias("invoice_id"),
+                    "subtotal", "items_total", (F.col("subtotal") - F.col("items_total")).alias("difference"),
+                    F.coalesce("items", F.lit(0)).alias("items")))

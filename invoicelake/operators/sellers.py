@@ -88,3 +88,20 @@ def sellers_latest_by_ssn(versions: DataFrame) -> DataFrame:
         F.struct("message_id", "received_at", "sellerName", "city", "country"),
         F.struct("received_at", "message_id")).alias("r"))
     return latest.select("ssn", "r.*")
+
+
+def seller_moves(versions: DataFrame) -> DataFrame:
+    """Each change of city or country between consecutive versions of a
+    seller: the earlier and later values and when the later version arrived.
+    Versions are compared whole, so a version that omits the city counts as
+    a move to no city."""
+    payload = F.struct("received_at", "message_id", "city", "country")
+    staged = versions.withColumn("_v", payload)
+    nxt = next_in_sequence(staged, ["ssn"], ["received_at", "message_id"], "_v", "_next",
+                           F.to_date("received_at"))
+    moved = ~(F.col("city").eqNullSafe(F.col("_next.city")) & F.col("country").eqNullSafe(F.col("_next.country")))
+    return (nxt.where(F.col("_next").isNotNull() & moved)
+            .select("ssn", F.col("message_id").alias("from_message_id"), F.col("city").alias("from_city"),
+                    F.col("country").alias("from_country"), F.col("_next.message_id").alias("to_message_id"),
+                    F.col("_next.city").alias("to_city"), F.col("_next.country").alias("to_country"),
+                    F.col("_next.received_at").alias("moved_at")))

@@ -382,6 +382,19 @@ def seller_asof_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.seller_asof_drift(asof, latest)
 
 
+def invoice_subtotal_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices whose stated subtotal disagrees with their items."""
+    return R.invoice_subtotal_mismatch(invoice_item_details(spark, tables_dir),
+                                       envelope_frame(spark, tables_dir, with_items=False,
+                                                      with_document=False))
+
+
+def seller_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City or country changes between consecutive seller versions."""
+    from invoicelake.operators.sellers import seller_moves as moves
+    return moves(seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)))
+
+
 # -------------------------------------------------------------- lineage
 
 def lineage_run_events(spark: SparkSession, tables_dir: str) -> DataFrame:
