@@ -31,7 +31,7 @@ RESULT_COLUMNS = ["invoiceId", "salesman", "city", "country", "status", "totalAm
 
 
 def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bool = True,
-              with_document: bool = True) -> DataFrame:
+              with_document: bool = True, stored: bool = False) -> DataFrame:
     """One envelope per readable file (``parsed`` from ``parse_invoices``).
 
     Columns: file key, the envelope fields (``raw_data`` as text and
@@ -40,9 +40,10 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
     ``items_not_found``), the flat results values and ``currency``.
     ``with_items=False`` skips the item lookup for reports that only need
     the seller; ``with_document=False`` skips rebuilding the document.
+    ``stored=True`` says ``parsed`` is already stored, so it is read as is.
     """
     readable = parsed.where("readable")
-    if with_items:
+    if with_items and not stored:
         # The item branch reads the parsed files a second time: store them
         # once (partitioning kept) rather than parse twice.
         readable = materialize(readable)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicelake.operators.enrich import Lookups, build_lookups
+from invoicelake.operators.enrich import (Lookups, build_lookups, invoices_with_id, item_enrichment,
+                                          item_rows)
 from invoicelake.operators.envelopes import envelopes
 from invoicelake.operators.invoices import parse_invoices
 from invoicelake.operators.lookup import materialize
@@ -40,3 +41,38 @@ def envelope_frame(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT
     against the latest tables with ``as_of=False``)."""
     return envelopes(parsed_invoices(spark, tables_dir), lookups(spark, tables_dir, as_of), clock_ms,
                      with_items=with_items, with_document=with_document)
+
+
+class Flow:
+    """The shared inputs of one query: readable invoices and the lookup
+    tables, each built and stored at most once, so a query with several
+    branches (item details and results rows, as-of and latest lookups)
+    neither parses the files nor builds a version table twice."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS):
+        self.spark, self.tables_dir, self.clock_ms = spark, tables_dir, clock_ms
+        self._readable = None
+        self._lookups: dict[bool, Lookups] = {}
+
+    @property
+    def readable(self) -> DataFrame:
+        if self._readable is None:
+            self._readable = readable_invoices(self.spark, self.tables_dir)
+        return self._readable
+
+    def lookups(self, as_of: bool = True) -> Lookups:
+        if as_of not in self._lookups:
+            self._lookups[as_of] = lookups(self.spark, self.tables_dir, as_of)
+        return self._lookups[as_of]
+
+    def envelopes(self, as_of: bool = True, with_items: bool = True, with_document: bool = True) -> DataFrame:
+        return envelopes(self.readable, self.lookups(as_of), self.clock_ms, with_items=with_items,
+                         with_document=with_document, stored=True)
+
+    def invoices(self) -> DataFrame:
+        """Readable files whose root is an object with ``invoiceId``."""
+        return invoices_with_id(self.readable)
+
+    def items(self, as_of: bool = True) -> DataFrame:
+        """Enriched item rows (see ``item_enrichment``)."""
+        return item_enrichment(item_rows(self.invoices()), self.lookups(as_of))

@@ -16,7 +16,7 @@ from invoicelake.operators import lineage as L
 from invoicelake.operators import monitoring as M
 from invoicelake.operators import reports as R
 from invoicelake.operators.enrich import (FILE_KEY, invoices_with_id, item_enrichment, item_rows,
-                                          seller_columns, seller_enrichment)
+                                          item_summary, seller_columns, seller_enrichment)
 from invoicelake.operators.envelopes import ERROR, PROCESSED, log_records
 from invoicelake.operators.invoices import invoice_parse_view, quarantine, write_ledger
 from invoicelake.operators.products import (product_key_filter, product_version_history,
@@ -27,8 +27,8 @@ from invoicelake.operators.sellers import (decode_messages, extract_sellers, sel
                                            seller_versions, seller_xml_extract, sellers_latest_by_ssn)
 from invoicelake.plans.batch import invoice_batch_run
 from invoicelake.plans.dimensions import product_catalog_sync, seller_registry_sync
-from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, envelope_frame, lookups,
-                                      parsed_invoices, readable_invoices)
+from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, Flow, envelope_frame, lookups,
+                                      parsed_invoices)
 from invoicelake.session import configure, run_folder
 from invoicelake.sources.invoice_files import read_invoice_files, run_invoice_file_source
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
@@ -174,13 +174,11 @@ def seller_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "seller_version")
 
 
-def asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices enriched with the versions arrived by their arrival."""
-    inv = invoices_with_id(readable_invoices(spark, tables_dir))
-    look = lookups(spark, tables_dir, as_of=True)
+def _asof(flow: Flow, as_of: bool = True) -> DataFrame:
+    inv = flow.invoices()
+    look = flow.lookups(as_of)
     seller = seller_columns(seller_enrichment(inv, look))
-    from invoicelake.operators.enrich import item_summary
-    counts = item_summary(item_enrichment(item_rows(inv), look), with_updates=False)
+    counts = item_summary(flow.items(as_of), with_updates=False)
     return (seller.join(counts, FILE_KEY, "left")
             .select(*FILE_KEY, "seller_version",
                     F.coalesce("items_found", F.lit(0)).alias("items_found"),
@@ -188,16 +186,24 @@ def asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "seller_ssn", "seller_lookup_status", "seller_name", "seller_city", "seller_country"))
 
 
-def invoice_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every invoice item with quantity, price and as-of product lookup."""
+def asof_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices enriched with the versions arrived by their arrival."""
+    return _asof(Flow(spark, tables_dir))
+
+
+def _item_details(flow: Flow) -> DataFrame:
     from invoicelake.functions import json as J
-    inv = invoices_with_id(parsed_invoices(spark, tables_dir))
-    items = item_enrichment(item_rows(inv), lookups(spark, tables_dir, as_of=True))
     el = F.col("element")
-    return items.select(*FILE_KEY, "invoice_id", F.col("pos").cast("int"), "item_id",
-                        J.json_integral(J.field(el, "$.quantity")).alias("quantity"),
-                        J.json_number(J.field(el, "$.unitPrice")).alias("unit_price"),
-                        "product_lookup_status", "product_name", "product_category")
+    return flow.items(as_of=True).select(
+        *FILE_KEY, "invoice_id", F.col("pos").cast("int"), "item_id",
+        J.json_integral(J.field(el, "$.quantity")).alias("quantity"),
+        J.json_number(J.field(el, "$.unitPrice")).alias("unit_price"),
+        "product_lookup_status", "product_name", "product_category")
+
+
+def invoice_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every invoice item with quantity, price and as-of product lookup."""
+    return _item_details(Flow(spark, tables_dir))
 
 
 # ------------------------------------------------------------ envelopes
@@ -333,7 +339,9 @@ def distinct_invoices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_skus_per_city_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distinct_skus_per_city_approx(invoice_item_details(spark, tables_dir), _results(spark, tables_dir))
+    flow = Flow(spark, tables_dir)
+    return R.distinct_skus_per_city_approx(_item_details(flow),
+                                           flow.envelopes(with_items=False, with_document=False))
 
 
 def enrichment_coverage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,7 +374,7 @@ def invoice_backfill_latest(spark: SparkSession, tables_dir: str, clock_ms: int
 
 def product_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = products_latest_by_sku(product_key_filter(read_table(spark, tables_dir, PRODUCTS)))
-    return R.product_miss_report(invoice_item_details(spark, tables_dir), latest)
+    return R.product_miss_report(_item_details(Flow(spark, tables_dir)), latest)
 
 
 def seller_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -376,17 +384,17 @@ def seller_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_asof_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inv = invoices_with_id(readable_invoices(spark, tables_dir))
-    asof = seller_columns(seller_enrichment(inv, lookups(spark, tables_dir, as_of=True)))
-    latest = seller_columns(seller_enrichment(inv, lookups(spark, tables_dir, as_of=False)))
+    flow = Flow(spark, tables_dir)
+    asof = seller_columns(seller_enrichment(flow.invoices(), flow.lookups(as_of=True)))
+    latest = seller_columns(seller_enrichment(flow.invoices(), flow.lookups(as_of=False)))
     return R.seller_asof_drift(asof, latest)
 
 
 def invoice_subtotal_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices whose stated subtotal disagrees with their items."""
-    return R.invoice_subtotal_mismatch(invoice_item_details(spark, tables_dir),
-                                       envelope_frame(spark, tables_dir, with_items=False,
-                                                      with_document=False))
+    flow = Flow(spark, tables_dir)
+    return R.invoice_subtotal_mismatch(_item_details(flow),
+                                       flow.envelopes(with_items=False, with_document=False))
 
 
 def seller_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
