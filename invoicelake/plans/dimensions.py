@@ -19,7 +19,7 @@ from invoicelake.operators.sellers import (SELLER_VERSION_COLUMNS, decode_messag
                                            seller_key_filter, sellers_latest_by_ssn)
 from invoicelake.session import configure
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
-from invoicelake.streaming.tables import read_batches, write_batch
+from invoicelake.streaming.tables import newest_batch, read_batches, write_batch
 from invoicelake.tables import PRODUCTS, SELLER_MESSAGES, read_table, read_table_stream
 
 PRODUCT_LATEST_COLUMNS = ["sku", "id", "name", "category", "price_usd", "stock", "created_at"]
@@ -27,11 +27,7 @@ SELLER_LATEST_COLUMNS = ["ssn", "message_id", "received_at", "sellerName", "city
 
 
 def _newest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    stored = read_batches(spark, path)
-    if stored is None:
-        return None
-    top = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == top).drop("batch_id")
+    return newest_batch(spark, path)
 
 
 def product_poll_once(spark: SparkSession, products: DataFrame, root: str) -> int:

@@ -35,6 +35,7 @@ from invoicelake.sources.products import load_mark, next_mark, poll_products, sa
 from invoicelake.sources.record_log import load_position, save_position, scan_from, with_positions
 from invoicelake.streaming.invoice_stream import run_invoice_stream, stream_envelopes, stream_results
 from invoicelake.streaming.monitoring_stream import run_log_filter_stream, run_rate_stream
+from invoicelake.streaming.tables import newest_batch, write_snapshot
 from invoicelake.streaming.results_stream import run_report_stream, run_result_ingest
 from invoicelake.streaming.sources import run_seller_message_source
 from invoicelake.tables import (INGEST_EVENTS, LINEAGE_EVENTS, LOG_LINES, PRODUCTS, SELLER_MESSAGES,
@@ -360,16 +361,17 @@ def invoice_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.invoice_field_inventory(parsed_invoices(spark, tables_dir))
 
 
-def invoice_backfill_latest(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS) -> DataFrame:
-    """Results re-enriched against the latest tables, written as a new
-    table that replaces the old one in a single rename of its folder."""
+def invoice_backfill_latest(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS,
+                            table_path: str | None = None) -> DataFrame:
+    """Results re-enriched against the latest tables, written as the next
+    snapshot of the corrected results table (``table_path``, a new folder
+    by default); readers of the newest snapshot switch in one step."""
     env = envelope_frame(spark, tables_dir, clock_ms, as_of=False, with_document=False)
     rows = env.select(*FILE_KEY, "invoiceId", "salesman", "city", "country", "status", "totalAmount",
                       "processedAt")
-    root = _folder(spark, "invoice-backfill")
-    path = os.path.join(root, "results_latest")
-    rows.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = table_path or os.path.join(_folder(spark, "invoice-backfill"), "results_latest")
+    write_snapshot(rows, path)
+    return newest_batch(spark, path)
 
 
 def product_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:

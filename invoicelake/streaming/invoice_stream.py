@@ -35,7 +35,7 @@ from invoicelake.operators.sellers import (SELLER_VERSION_COLUMNS, decode_messag
                                            seller_key_filter, seller_version_history)
 from invoicelake.plans.frames import DEFAULT_CLOCK_MS
 from invoicelake.session import configure
-from invoicelake.sources.invoice_files import invoice_files
+from invoicelake.functions.text import is_invoice_file
 from invoicelake.streaming.tables import read_batches, write_batch
 from invoicelake.tables import (INVOICE_FILES, PRODUCTS, SCHEMAS, SELLER_MESSAGES,
                                 read_table_stream)
@@ -48,26 +48,25 @@ ENVELOPE_STREAM_COLUMNS = ["file_name", "modified_at", "original_invoice_id", "s
 
 
 def _feeds(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    """The three feeds as one stream of tagged records."""
-    inv = invoice_files(read_table_stream(spark, tables_dir, INVOICE_FILES, max_files_per_trigger))
+    """The three feeds as one stream of tagged records, each record once:
+    invoice files by ``(file_name, modified_at)``, product rows by ``id``
+    and messages by ``message_id``."""
+    listing = read_table_stream(spark, tables_dir, INVOICE_FILES, max_files_per_trigger)
+    inv = listing.where(is_invoice_file(F.col("file_name")))
     prod = read_table_stream(spark, tables_dir, PRODUCTS, max_files_per_trigger)
     sell = read_table_stream(spark, tables_dir, SELLER_MESSAGES, max_files_per_trigger)
-    empty_inv = [F.lit(None).cast("string").alias("file_name"),
-                 F.lit(None).cast("timestamp").alias("modified_at"),
-                 F.lit(None).cast("string").alias("content")]
-    return (inv.select(F.lit(FEED_INVOICE).alias("feed"),
-                       F.concat_ws("|", "file_name", F.col("modified_at").cast("string")).alias("rec"),
-                       "file_name", "modified_at", "content",
-                       F.lit(None).cast(_struct(spark, SCHEMAS[PRODUCTS])).alias("product"),
-                       F.lit(None).cast(_struct(spark, SCHEMAS[SELLER_MESSAGES])).alias("message"))
+    no_product = F.lit(None).cast(_struct(spark, SCHEMAS[PRODUCTS])).alias("product")
+    no_message = F.lit(None).cast(_struct(spark, SCHEMAS[SELLER_MESSAGES])).alias("message")
+    no_file = [F.lit(None).cast("string").alias("content")]
+    return (inv.select(F.lit(FEED_INVOICE).alias("feed"), F.col("file_name").alias("rec"), "modified_at",
+                       "content", no_product, no_message)
             .unionByName(prod.select(F.lit(FEED_PRODUCT).alias("feed"), F.col("id").cast("string").alias("rec"),
-                                     *empty_inv, F.struct(*prod.columns).alias("product"),
-                                     F.lit(None).cast(_struct(spark, SCHEMAS[SELLER_MESSAGES])).alias("message")))
+                                     F.lit(None).cast("timestamp").alias("modified_at"), *no_file,
+                                     F.struct(*prod.columns).alias("product"), no_message))
             .unionByName(sell.select(F.lit(FEED_SELLER).alias("feed"), F.col("message_id").alias("rec"),
-                                     *empty_inv,
-                                     F.lit(None).cast(_struct(spark, SCHEMAS[PRODUCTS])).alias("product"),
-                                     F.struct(*sell.columns).alias("message")))
-            .dropDuplicates(["feed", "rec"]))
+                                     F.lit(None).cast("timestamp").alias("modified_at"), *no_file,
+                                     no_product, F.struct(*sell.columns).alias("message")))
+            .dropDuplicates(["feed", "rec", "modified_at"]))
 
 
 def _struct(spark: SparkSession, ddl: str):
@@ -95,7 +94,8 @@ class InvoiceStreamJob:
         versions = seller_key_filter(extract_sellers(decode_messages(msgs)))
         write_batch(versions.select(*SELLER_VERSION_COLUMNS), self.path("seller_version_log"), batch_id)
 
-        files = batch.where(F.col("feed") == FEED_INVOICE).select(*FILE_KEY, "content")
+        files = batch.where(F.col("feed") == FEED_INVOICE).select(
+            F.col("rec").alias("file_name"), "modified_at", "content")
         parsed = parse_invoices(files).persist()
         write_batch(parsed.select(*FILE_KEY, disposition(F.col("readable")).alias("disposition")),
                     self.path("ledger"), batch_id, ["disposition"])

@@ -30,3 +30,23 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
     return (changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_r"))
             .select(*keys, "_r.*"))
+
+
+def newest_batch(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of the newest batch (or snapshot) written so far."""
+    stored = read_batches(spark, path)
+    if stored is None:
+        return None
+    top = stored.agg(F.max("batch_id")).first()[0]
+    return stored.where(F.col("batch_id") == top).drop("batch_id")
+
+
+def write_snapshot(df: DataFrame, path: str) -> int:
+    """Write ``df`` as the next snapshot of the table at ``path``.  Readers
+    of :func:`newest_batch` switch to it only once it is fully committed,
+    so the table is replaced in one step.  Returns the snapshot number."""
+    stored = read_batches(df.sparkSession, path)
+    top = None if stored is None else stored.agg(F.max("batch_id")).first()[0]
+    version = 0 if top is None else int(top) + 1
+    write_batch(df, path, version)
+    return version

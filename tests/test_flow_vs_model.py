@@ -160,3 +160,12 @@ def test_independent_of_partitioning(spark, small_tables):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     b = rows(Q.top_sales_per_city(spark, small_tables))
     assert a == b
+
+
+def test_backfill_latest(spark, tables, tmp_path):
+    want = _model_env(tables, as_of=False)
+    cols = ["invoiceId", "salesman", "city", "country", "status", "totalAmount", "processedAt"]
+    path = str(tmp_path / "results_latest")
+    Q.invoice_backfill_latest(spark, tables, table_path=path)
+    got = rows(Q.invoice_backfill_latest(spark, tables, table_path=path))
+    assert_same(got, want, FK, cols)
