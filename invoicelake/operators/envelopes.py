@@ -34,8 +34,9 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
               with_document: bool = True, stored: bool = False) -> DataFrame:
     """One envelope per readable file (``parsed`` from ``parse_invoices``).
 
-    Columns: file key, the envelope fields (``raw_data`` as text and
-    ``raw_variant``), the lookup outcome (``seller_ssn``,
+    Columns: file key, the envelope fields (the document as
+    ``raw_variant``; see :func:`with_raw_text` for its text), the lookup
+    outcome (``seller_ssn``,
     ``seller_lookup_status``, ``seller_version``, ``items_found``,
     ``items_not_found``), the flat results values and ``currency``.
     ``with_items=False`` skips the item lookup for reports that only need
@@ -77,9 +78,8 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
            .withColumn("items_not_found", F.when(ok, F.coalesce("items_not_found", F.lit(0)))))
     if with_document:
         out = with_enriched_document(out, "_enriched")
-        out = (out.withColumn("raw_variant", F.when(ok, F.col("_enriched")).otherwise(
+        out = out.withColumn("raw_variant", F.when(ok, F.col("_enriched")).otherwise(
             F.col("content").cast("variant")))
-               .withColumn("raw_data", F.when(ok, F.to_json("raw_variant")).otherwise(F.col("content"))))
     # The flat results row, as the results loader reads the envelope: the
     # seller text from the enriched document, JSON null read as null.
     out = (out
@@ -95,10 +95,17 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
             "status", "total_amount", "original_status", "error_message",
             "invoiceId", "salesman", "city", "country", "totalAmount", "processedAt"]
     if with_document:
-        keep += ["raw_data", "raw_variant"]
+        keep += ["raw_variant"]
     return out.select(*keep)
 
 
+def with_raw_text(env: DataFrame) -> DataFrame:
+    """Adds ``raw_data`` as text: the enriched document as JSON for
+    PROCESSED, the original file text for ERROR."""
+    return env.withColumn("raw_data", F.when(F.col("status") == PROCESSED, F.to_json("raw_variant"))
+                          .otherwise(F.col("content")))
+
+
 def log_records(env: DataFrame) -> DataFrame:
     """Envelope log records: ``key`` (file name), ``modified_at`` and
     ``value``, the JSON object of the non-null envelope fields with

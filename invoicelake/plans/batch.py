@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from invoicelake.operators.enrich import FILE_KEY, lookups_from_versions
+from invoicelake.operators.envelopes import RESULT_COLUMNS as RESULT_FIELDS
 from invoicelake.operators.envelopes import envelopes, log_records, result_rows
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
@@ -36,6 +37,7 @@ from invoicelake.sources.invoice_files import read_invoice_files
 from invoicelake.tables import PRODUCTS, SELLER_MESSAGES, SCHEMAS, read_table
 
 ENRICHER_JOB = "invoice-enricher"
+ENVELOPE_FIELDS = ["original_invoice_id", "processed_at", "total_amount", "original_status", "error_message"]
 JOB_NAMESPACE = "sales"
 
 
@@ -89,7 +91,9 @@ def invoice_batch_run(spark: SparkSession, tables_dir: str, out_root: str | None
         run.path("ledger"), run_id, ["disposition"])
 
     p_hist, s_hist = write_dimensions(spark, tables_dir, run)
-    env = envelopes(parsed, lookups_from_versions(p_hist, s_hist, as_of=True), clock_ms).persist()
+    env = envelopes(parsed, lookups_from_versions(p_hist, s_hist, as_of=True), clock_ms)
+    # Keep only what the log and the results need while both are written.
+    env = env.select(*FILE_KEY, *ENVELOPE_FIELDS, "raw_variant", *RESULT_FIELDS).persist()
     _write_run_partition(log_records(env), run.path("envelope_log"), run_id)
     # The results rows are the envelope log flattened; the envelope frame
     # already holds those values, so the log is not parsed back.

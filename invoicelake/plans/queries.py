@@ -17,7 +17,7 @@ from invoicelake.operators import monitoring as M
 from invoicelake.operators import reports as R
 from invoicelake.operators.enrich import (FILE_KEY, invoices_with_id, item_enrichment, item_rows,
                                           item_summary, seller_columns, seller_enrichment)
-from invoicelake.operators.envelopes import ERROR, PROCESSED, log_records
+from invoicelake.operators.envelopes import ERROR, PROCESSED, log_records, with_raw_text
 from invoicelake.operators.invoices import invoice_parse_view, quarantine, write_ledger
 from invoicelake.operators.products import (product_key_filter, product_version_history,
                                             products_latest_by_sku)
@@ -211,7 +211,7 @@ def invoice_item_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def result_envelope(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS) -> DataFrame:
     """PROCESSED envelopes of invoices with an id."""
-    env = envelope_frame(spark, tables_dir, clock_ms)
+    env = with_raw_text(envelope_frame(spark, tables_dir, clock_ms))
     return env.where(F.col("status") == PROCESSED).select(
         *FILE_KEY, "original_invoice_id", "processed_at", "status", "total_amount", "original_status",
         "error_message", "raw_data")

@@ -106,7 +106,9 @@ class InvoiceStreamJob:
         s_hist = seller_version_history(s_rows.select(*SELLER_VERSION_COLUMNS))
         look = lookups_from_versions(p_hist, s_hist, as_of=True)
         env = envelopes(parsed, look, self.clock_ms)
-        env = env.persist()
+        env = env.select(*FILE_KEY, "original_invoice_id", "processed_at", "total_amount", "original_status",
+                         "error_message", "seller_lookup_status", "seller_version", "items_found",
+                         "raw_variant", *RESULT_COLUMNS[1:]).persist()
         write_batch(env.select(*ENVELOPE_STREAM_COLUMNS), self.path("envelopes"), batch_id)
         write_batch(log_records(env), self.path("envelope_log"), batch_id)
         # The results rows are the envelope log flattened; the envelope

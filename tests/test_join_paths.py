@@ -6,7 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from invoicelake.operators.enrich import build_lookups
-from invoicelake.operators.envelopes import envelopes
+from invoicelake.operators.envelopes import envelopes, with_raw_text
 from invoicelake.operators.lookup import table_bytes
 from invoicelake.plans.frames import DEFAULT_CLOCK_MS, parsed_invoices
 from invoicelake.tables import read_table
@@ -19,7 +19,7 @@ COLS = ["file_name", "modified_at", "status", "seller_lookup_status", "seller_ve
 def _envelopes(spark, tables, as_of, **kw):
     look = build_lookups(read_table(spark, tables, "products"), read_table(spark, tables, "seller_messages"),
                          as_of, **kw)
-    env = envelopes(parsed_invoices(spark, tables), look, DEFAULT_CLOCK_MS)
+    env = with_raw_text(envelopes(parsed_invoices(spark, tables), look, DEFAULT_CLOCK_MS))
     out = {}
     for r in rows(env.select(*COLS)):
         r["raw_data"] = json.loads(r["raw_data"]) if r["status"] == "PROCESSED" else r["raw_data"]
