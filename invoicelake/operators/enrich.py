@@ -25,7 +25,7 @@ from invoicelake.functions import json as J
 from invoicelake.operators.lookup import (DEFAULT_BROADCAST_BYTES, DEFAULT_SALT_BUCKETS,
                                           interval_lookup, materialize, table_bytes)
 from invoicelake.operators.products import product_version_history
-from invoicelake.operators.sellers import seller_version_history, seller_versions
+from invoicelake.operators.sellers import seller_version_history, stored_seller_versions
 
 FILE_KEY = ["file_name", "modified_at"]
 FOUND = "FOUND"
@@ -73,7 +73,7 @@ def build_lookups(products: DataFrame, seller_messages: DataFrame, as_of: bool =
                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
     """Version tables from the raw product rows and landed seller messages."""
     return lookups_from_versions(product_version_history(products),
-                                 seller_version_history(seller_versions(seller_messages)), as_of,
+                                 seller_version_history(stored_seller_versions(seller_messages)), as_of,
                                  broadcast_bytes, salt_buckets)
 
 

@@ -61,6 +61,13 @@ def seller_versions(messages: DataFrame) -> DataFrame:
         ["message_id"])
 
 
+def stored_seller_versions(messages: DataFrame) -> DataFrame:
+    """Seller versions stored once, so jobs reading them in several
+    branches run the XML extraction a single time."""
+    from invoicelake.operators.lookup import materialize
+    return materialize(seller_versions(messages))
+
+
 def seller_message_rejects(messages: DataFrame) -> DataFrame:
     """Every message that does not become a version, with the first reason
     that applies: NULL_BODY, MALFORMED_XML, DOCTYPE or NO_SSN."""

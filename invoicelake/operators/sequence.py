@@ -19,22 +19,27 @@ def running_max(df: DataFrame, order_col: str, value_col: str, out_col: str,
     ``order_col`` is not above this row's (a running maximum in order).
 
     ``order_col`` must be an integer; rows are split into ranges of
-    ``bucket_size`` values, so no task sees more than one range.
+    ``bucket_size`` values, so no task sees more than one range.  The
+    per-range maxima come from the same windowed pass (both branches share
+    one shuffle), and one ordered pass over those maxima gives each range
+    the maximum of the ranges before it.
     """
     bucket = "_rm_bucket"
-    staged = df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_size)))
-    per_bucket = staged.groupBy(bucket).agg(F.max(value_col).alias("_rm_bucket_max"))
-    # One row per bucket: a single ordered pass over them is cheap.
+    w = Window.partitionBy(bucket).orderBy(order_col)
+    windowed = (df.withColumn(bucket, F.floor(F.col(order_col) / F.lit(bucket_size)))
+                .withColumn("_rm_within", F.max(value_col).over(
+                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+                .withColumn("_rm_first", F.lag(F.lit(1)).over(w).isNull())
+                .withColumn("_rm_bucket_max", F.max(value_col).over(Window.partitionBy(bucket))))
+    per_bucket = windowed.where("_rm_first").select(bucket, "_rm_bucket_max")
+    # One row per range: a single ordered pass over them is cheap.
     earlier = per_bucket.select(
         bucket,
         F.max("_rm_bucket_max").over(
             Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)).alias("_rm_before"))
-    within = Window.partitionBy(bucket).orderBy(order_col).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (staged.withColumn("_rm_within", F.max(value_col).over(within))
-            .join(earlier, bucket, "left")
+    return (windowed.join(earlier, bucket, "left")
             .withColumn(out_col, F.greatest("_rm_within", "_rm_before"))
-            .drop(bucket, "_rm_within", "_rm_before"))
+            .drop(bucket, "_rm_within", "_rm_before", "_rm_first", "_rm_bucket_max"))
 
 
 def next_in_sequence(df: DataFrame, keys: list[str], order: list[str], value_col: str,
@@ -45,19 +50,22 @@ def next_in_sequence(df: DataFrame, keys: list[str], order: list[str], value_col
     ``bucket`` must not decrease along ``order`` (a range of the leading
     order column, such as its day).  Rows are windowed per ``(key, bucket)``;
     the last row of a bucket takes the first value of the key's next bucket
-    from a per-bucket summary.
+    from a per-bucket summary, which is taken from the same windowed pass so
+    the input is read once.
     """
     b = "_seq_bucket"
-    staged = df.withColumn(b, bucket)
-    order_struct = F.struct(*[F.col(c) for c in order])
     w = Window.partitionBy(*keys, b).orderBy(*order)
-    staged = staged.withColumn("_seq_next", F.lead(F.struct(F.col(value_col).alias("v"))).over(w))
-    firsts = (staged.groupBy(*keys, b)
-              .agg(F.min_by(F.col(value_col), order_struct).alias("_seq_first")))
+    windowed = (df.withColumn(b, bucket)
+                .withColumn("_seq_next", F.lead(F.struct(F.col(value_col).alias("v"))).over(w))
+                .withColumn("_seq_first_row", F.lag(F.lit(1)).over(w).isNull()))
+    # The first row of each (key, bucket) is marked with lag rather than a
+    # rank filter, which Catalyst would push below the shuffle as a
+    # per-group limit; this way both branches share one shuffle of the input.
+    firsts = windowed.where("_seq_first_row").select(*keys, b, F.col(value_col).alias("_seq_first"))
     following = firsts.select(
         *keys, b,
         F.lead("_seq_first").over(Window.partitionBy(*keys).orderBy(b)).alias("_seq_following"))
-    joined = staged.join(following, keys + [b], "left")
+    joined = windowed.join(following, keys + [b], "left")
     return (joined.withColumn(out_col, F.when(F.col("_seq_next").isNotNull(), F.col("_seq_next.v"))
                               .otherwise(F.col("_seq_following")))
-            .drop(b, "_seq_next", "_seq_following"))
+            .drop(b, "_seq_next", "_seq_following", "_seq_first_row"))

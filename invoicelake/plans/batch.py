@@ -30,7 +30,7 @@ from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
 from invoicelake.operators.products import product_version_history
 from invoicelake.operators.results import append_results
-from invoicelake.operators.sellers import seller_version_history, seller_versions
+from invoicelake.operators.sellers import seller_version_history, stored_seller_versions
 from invoicelake.plans.frames import DEFAULT_CLOCK_MS, DEFAULT_RUN_ID
 from invoicelake.session import configure, run_folder
 from invoicelake.sources.invoice_files import read_invoice_files
@@ -67,7 +67,7 @@ def write_dimensions(spark: SparkSession, tables_dir: str, run: BatchRun) -> tup
     p_hist = spark.read.parquet(run.path("product_versions"))
     (p_hist.where("is_current").select("sku", "id", "name", "category", "price_usd", "stock", "created_at")
      .write.mode("overwrite").parquet(run.path("products_latest")))
-    s_hist = seller_version_history(seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)))
+    s_hist = seller_version_history(stored_seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)))
     s_hist.write.mode("overwrite").parquet(run.path("seller_versions"))
     s_hist = spark.read.parquet(run.path("seller_versions"))
     (s_hist.where("is_current").select("ssn", "message_id", "received_at", "sellerName", "city", "country")

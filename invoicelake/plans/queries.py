@@ -24,7 +24,8 @@ from invoicelake.operators.products import (product_key_filter, product_version_
 from invoicelake.operators.results import append_results, result_flatten, results_scan
 from invoicelake.operators.sellers import (decode_messages, extract_sellers, seller_key_filter,
                                            seller_message_rejects, seller_version_history,
-                                           seller_versions, seller_xml_extract, sellers_latest_by_ssn)
+                                           seller_versions, seller_xml_extract, sellers_latest_by_ssn,
+                                           stored_seller_versions)
 from invoicelake.plans.batch import invoice_batch_run
 from invoicelake.plans.dimensions import product_catalog_sync, seller_registry_sync
 from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, Flow, envelope_frame, lookups,
@@ -145,7 +146,7 @@ def product_version_history_query(spark: SparkSession, tables_dir: str) -> DataF
 
 def seller_version_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each seller version with its validity interval."""
-    return seller_version_history(seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES))).select(
+    return seller_version_history(stored_seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES))).select(
         "ssn", "message_id", "sellerName", "city", "country", "valid_from", "valid_to", "is_current")
 
 
@@ -402,7 +403,7 @@ def invoice_subtotal_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 def seller_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City or country changes between consecutive seller versions."""
     from invoicelake.operators.sellers import seller_moves as moves
-    return moves(seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)))
+    return moves(stored_seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)))
 
 
 # -------------------------------------------------------------- lineage
