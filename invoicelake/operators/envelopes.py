@@ -16,7 +16,6 @@ from invoicelake.functions import json as J
 from invoicelake.operators.enrich import (FILE_KEY, Lookups, invoices_with_id,
                                           item_enrichment, item_rows, item_summary,
                                           seller_enrichment, with_enriched_document)
-from invoicelake.operators.lookup import materialize
 
 PROCESSED = "PROCESSED"
 ERROR = "ERROR"
@@ -31,7 +30,7 @@ RESULT_COLUMNS = ["invoiceId", "salesman", "city", "country", "status", "totalAm
 
 
 def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bool = True,
-              with_document: bool = True, stored: bool = False) -> DataFrame:
+              with_document: bool = True) -> DataFrame:
     """One envelope per readable file (``parsed`` from ``parse_invoices``).
 
     Columns: file key, the envelope fields (the document as
@@ -41,13 +40,12 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
     ``items_not_found``), the flat results values and ``currency``.
     ``with_items=False`` skips the item lookup for reports that only need
     the seller; ``with_document=False`` skips rebuilding the document.
-    ``stored=True`` says ``parsed`` is already stored, so it is read as is.
     """
+    # With items, the parsed files are read by two branches that meet again
+    # by file key.  Both keep the partitioning of the de-duplication shuffle
+    # (Spark reuses that one shuffle), so the documents are never shuffled
+    # again; callers that cache ``parsed`` also avoid parsing twice.
     readable = parsed.where("readable")
-    if with_items and not stored:
-        # The item branch reads the parsed files a second time: store them
-        # once (partitioning kept) rather than parse twice.
-        readable = materialize(readable)
     out = seller_enrichment(readable, lookups)
     if with_items:
         summary = item_summary(item_enrichment(item_rows(invoices_with_id(readable)), lookups),

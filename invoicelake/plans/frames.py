@@ -45,9 +45,10 @@ def envelope_frame(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT
 
 class Flow:
     """The shared inputs of one query: readable invoices and the lookup
-    tables, each built and stored at most once, so a query with several
-    branches (item details and results rows, as-of and latest lookups)
-    neither parses the files nor builds a version table twice."""
+    tables, each built at most once.  The branches of a query (item details
+    and results rows, as-of and latest lookups) all start from the same
+    de-duplication shuffle, which Spark runs once and reuses, so they meet
+    again by file key without shuffling the documents."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS):
         self.spark, self.tables_dir, self.clock_ms = spark, tables_dir, clock_ms
@@ -57,7 +58,7 @@ class Flow:
     @property
     def readable(self) -> DataFrame:
         if self._readable is None:
-            self._readable = readable_invoices(self.spark, self.tables_dir)
+            self._readable = parsed_invoices(self.spark, self.tables_dir).where("readable")
         return self._readable
 
     def lookups(self, as_of: bool = True) -> Lookups:
@@ -67,7 +68,7 @@ class Flow:
 
     def envelopes(self, as_of: bool = True, with_items: bool = True, with_document: bool = True) -> DataFrame:
         return envelopes(self.readable, self.lookups(as_of), self.clock_ms, with_items=with_items,
-                         with_document=with_document, stored=True)
+                         with_document=with_document)
 
     def invoices(self) -> DataFrame:
         """Readable files whose root is an object with ``invoiceId``."""

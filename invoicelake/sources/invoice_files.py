@@ -24,8 +24,8 @@ def invoice_files(listing: DataFrame) -> DataFrame:
     de-duplication state lives in the query's checkpoint, so a file seen
     before a restart is not emitted again.
     """
-    return (listing.where(is_invoice_file(listing["file_name"]))
-            .select("file_name", "modified_at", "content")
+    keep = is_invoice_file(listing["file_name"]) & listing["modified_at"].isNotNull()
+    return (listing.where(keep).select("file_name", "modified_at", "content")
             .dropDuplicates(FILE_KEY))
 
 
