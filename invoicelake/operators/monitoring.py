@@ -84,7 +84,9 @@ def ingest_health_panels(events: DataFrame) -> DataFrame:
                    F.avg("poll_ms").alias("avg_poll_ms"))
               .select(F.col("w.start").alias("window_start"), *TASK, "write_rate", "error_rate",
                       "avg_poll_ms"))
-    return panels.join(task_running_ratio(events).withColumnRenamed("ratio", "running_ratio"), TASK, "left")
+    ratio = task_running_ratio(events).withColumnRenamed("ratio", "running_ratio")
+    return panels.join(ratio, TASK, "left").select(
+        "window_start", *TASK, "write_rate", "error_rate", "avg_poll_ms", "running_ratio")
 
 
 def label_entries(labels):

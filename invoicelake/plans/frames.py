@@ -8,7 +8,6 @@ from invoicelake.operators.enrich import (Lookups, build_lookups, invoices_with_
                                           item_rows)
 from invoicelake.operators.envelopes import envelopes
 from invoicelake.operators.invoices import parse_invoices
-from invoicelake.operators.lookup import materialize
 from invoicelake.session import configure
 from invoicelake.sources.invoice_files import read_invoice_files
 from invoicelake.tables import PRODUCTS, SELLER_MESSAGES, read_table
@@ -24,12 +23,6 @@ def parsed_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_invoices(read_invoice_files(spark, tables_dir))
 
 
-def readable_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed readable files, stored once (partitioning kept) for queries
-    that read them in several branches."""
-    return materialize(parsed_invoices(spark, tables_dir).where("readable"))
-
-
 def lookups(spark: SparkSession, tables_dir: str, as_of: bool = True) -> Lookups:
     return build_lookups(read_table(spark, tables_dir, PRODUCTS),
                          read_table(spark, tables_dir, SELLER_MESSAGES), as_of)
