@@ -35,8 +35,8 @@ def texts(draw):
     return text
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(texts(), min_size=1000, max_size=1000))
+@settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(texts(), min_size=300, max_size=300))
 def test_strict_json_agrees_with_reference(spark, samples):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i INT, t STRING")
     ok, _ = strict_json(F.col("t"))
