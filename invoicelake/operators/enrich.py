@@ -16,7 +16,7 @@ Two time semantics share the code:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,16 +37,40 @@ def _dawn():
     return F.lit("0001-01-01 00:00:00").cast("timestamp")
 
 
-@dataclass
 class Lookups:
-    """Materialised version tables with their measured sizes in bytes."""
+    """Version tables in lookup form with their measured sizes in bytes.
 
-    products: DataFrame
-    product_bytes: int
-    sellers: DataFrame
-    seller_bytes: int
-    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES
-    salt_buckets: int = DEFAULT_SALT_BUCKETS
+    Each table is built, stored and measured on first use, so a job that
+    only looks up sellers never builds the product table.
+    """
+
+    def __init__(self, products: Callable[[], DataFrame], sellers: Callable[[], DataFrame],
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, salt_buckets: int = DEFAULT_SALT_BUCKETS):
+        self._build = {"products": products, "sellers": sellers}
+        self._tables: dict[str, tuple[DataFrame, int]] = {}
+        self.broadcast_bytes, self.salt_buckets = broadcast_bytes, salt_buckets
+
+    def _table(self, name: str) -> tuple[DataFrame, int]:
+        if name not in self._tables:
+            stored = materialize(self._build[name]())
+            self._tables[name] = (stored, table_bytes(stored))
+        return self._tables[name]
+
+    @property
+    def products(self) -> DataFrame:
+        return self._table("products")[0]
+
+    @property
+    def product_bytes(self) -> int:
+        return self._table("products")[1]
+
+    @property
+    def sellers(self) -> DataFrame:
+        return self._table("sellers")[0]
+
+    @property
+    def seller_bytes(self) -> int:
+        return self._table("sellers")[1]
 
 
 def product_lookup_table(history: DataFrame, as_of: bool) -> DataFrame:
@@ -72,19 +96,18 @@ def build_lookups(products: DataFrame, seller_messages: DataFrame, as_of: bool =
                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                   salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
     """Version tables from the raw product rows and landed seller messages."""
-    return lookups_from_versions(product_version_history(products),
-                                 seller_version_history(stored_seller_versions(seller_messages)), as_of,
-                                 broadcast_bytes, salt_buckets)
+    return Lookups(
+        lambda: product_lookup_table(product_version_history(products), as_of),
+        lambda: seller_lookup_table(seller_version_history(stored_seller_versions(seller_messages)), as_of),
+        broadcast_bytes, salt_buckets)
 
 
 def lookups_from_versions(product_history: DataFrame, seller_history: DataFrame, as_of: bool = True,
                           broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
                           salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
-    """Lookups from version histories (materialised here, so counting them
-    and joining them do not compute them twice)."""
-    p = materialize(product_lookup_table(product_history, as_of))
-    s = materialize(seller_lookup_table(seller_history, as_of))
-    return Lookups(p, table_bytes(p), s, table_bytes(s), broadcast_bytes, salt_buckets)
+    """Lookups from version histories."""
+    return Lookups(lambda: product_lookup_table(product_history, as_of),
+                   lambda: seller_lookup_table(seller_history, as_of), broadcast_bytes, salt_buckets)
 
 
 def invoices_with_id(parsed: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ RESULT_COLUMNS = ["invoiceId", "salesman", "city", "country", "status", "totalAm
                   "processedAt"]
 
 
-def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bool = True,
-              with_document: bool = True) -> DataFrame:
+def envelopes(parsed: DataFrame, lookups: Lookups | None, clock_ms: int, with_items: bool = True,
+              with_document: bool = True, with_seller: bool = True) -> DataFrame:
     """One envelope per readable file (``parsed`` from ``parse_invoices``).
 
     Columns: file key, the envelope fields (the document as
@@ -39,14 +39,25 @@ def envelopes(parsed: DataFrame, lookups: Lookups, clock_ms: int, with_items: bo
     ``seller_lookup_status``, ``seller_version``, ``items_found``,
     ``items_not_found``), the flat results values and ``currency``.
     ``with_items=False`` skips the item lookup for reports that only need
-    the seller; ``with_document=False`` skips rebuilding the document.
+    the seller; ``with_document=False`` skips rebuilding the document;
+    ``with_seller=False`` (which implies neither) skips every lookup, for
+    reports on the envelope fields alone (seller columns are then null).
     """
     # With items, the parsed files are read by two branches that meet again
     # by file key.  Both keep the partitioning of the de-duplication shuffle
     # (Spark reuses that one shuffle), so the documents are never shuffled
     # again; callers that cache ``parsed`` also avoid parsing twice.
     readable = parsed.where("readable")
-    out = seller_enrichment(readable, lookups)
+    if not with_seller:
+        with_items = with_document = False
+        nothing = F.lit(None).cast("string")
+        out = readable.select("*", F.lit(False).alias("seller_checked"), nothing.alias("seller_ssn"),
+                              *[F.lit(None).cast("variant").alias(c) for c in ("_own_name", "_own_city",
+                                                                              "_own_country")],
+                              *[nothing.alias(c) for c in ("_s_name", "_s_city", "_s_country",
+                                                           "seller_lookup_status", "seller_version")])
+    else:
+        out = seller_enrichment(readable, lookups)
     if with_items:
         summary = item_summary(item_enrichment(item_rows(invoices_with_id(readable)), lookups),
                                with_document)

@@ -17,7 +17,7 @@ from invoicelake.operators import monitoring as M
 from invoicelake.operators import reports as R
 from invoicelake.operators.enrich import (FILE_KEY, invoices_with_id, item_enrichment, item_rows,
                                           item_summary, seller_columns, seller_enrichment)
-from invoicelake.operators.envelopes import ERROR, PROCESSED, log_records, with_raw_text
+from invoicelake.operators.envelopes import ERROR, PROCESSED, envelopes, log_records, with_raw_text
 from invoicelake.operators.invoices import invoice_parse_view, quarantine, write_ledger
 from invoicelake.operators.products import (product_key_filter, product_version_history,
                                             products_latest_by_sku)
@@ -331,13 +331,17 @@ def sales_by_city_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sales_by_city_currency(_results(spark, tables_dir))
 
 
+def _envelope_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Envelopes without lookups: ids, totals and status only."""
+    return envelopes(parsed_invoices(spark, tables_dir), None, DEFAULT_CLOCK_MS, with_seller=False)
+
+
 def duplicate_invoice_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.duplicate_invoice_ids(envelope_frame(spark, tables_dir, with_items=False, with_document=False))
+    return R.duplicate_invoice_ids(_envelope_fields(spark, tables_dir))
 
 
 def distinct_invoices_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.distinct_invoices_approx(envelope_frame(spark, tables_dir, with_items=False,
-                                                     with_document=False))
+    return R.distinct_invoices_approx(_envelope_fields(spark, tables_dir))
 
 
 def distinct_skus_per_city_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
