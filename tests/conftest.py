@@ -5,8 +5,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from invoicelake.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
@@ -15,6 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from invoicelake.session import build_session
+
     session = build_session("local[4]", app_name="invoicelake-tests", shuffle_partitions=8)
     yield session
     session.stop()

@@ -37,7 +37,7 @@ def texts(draw):
 
 @settings(max_examples=2, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(texts(), min_size=300, max_size=300))
-def test_strict_json_agrees_with_reference(spark, samples):
+def test_strict_json_agrees_with_strict_parser(spark, samples):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(samples)], "i INT, t STRING")
     ok, _ = strict_json(F.col("t"))
     got = {r["i"]: r["ok"] for r in df.select("i", ok.alias("ok")).collect()}
