@@ -155,3 +155,16 @@ def test_log_filter_stream_keeps_each_line_once(spark, small_tables, chunked):
     want = rows(M.log_label_filter(read_table(spark, small_tables, "log_lines")))
     cols = ["ts", "labels", "line"]
     assert multiset(got, cols) == multiset(want, cols)
+
+
+def test_seller_registry_over_batches(spark, small_tables, chunked):
+    from invoicelake.plans.dimensions import seller_registry_sync
+
+    out = tempfile.mkdtemp(prefix="run-registry-")
+    got = rows(seller_registry_sync(spark, chunked, out, os.path.join(out, "ck"), max_files_per_trigger=1))
+    want = rows(Q.sellers_latest_by_ssn_query(spark, small_tables))
+    key = lambda r: (r["ssn"], r["message_id"], r["received_at"], r["sellerName"], r["city"], r["country"])
+    assert sorted(map(key, got), key=repr) == sorted(map(key, want), key=repr)
+    log = spark.read.parquet(os.path.join(out, "version_log"))
+    assert log.select("batch_id").distinct().count() >= 3
+    assert log.count() == Q.seller_key_filter_query(spark, small_tables).count()
