@@ -137,6 +137,12 @@ def test_report_stream_equals_batch(spark, small_tables, chunked):
     want = rows(Q.top_sales_per_city(spark, small_tables))
     assert [(r["city"], round(r["totalAmount"], 4)) for r in got] == [
         (r["city"], round(r["totalAmount"], 4)) for r in want]
+    got = rows(run_report_stream(spark, job.path("results"), ["salesman", "country"],
+                                 os.path.join(out, "report2"), os.path.join(out, "report2-ck"),
+                                 max_files_per_trigger=1))
+    want = rows(Q.top_salesman_country(spark, small_tables))
+    assert [(r["salesman"], r["country"], round(r["totalAmount"], 4)) for r in got] == [
+        (r["salesman"], r["country"], round(r["totalAmount"], 4)) for r in want]
 
 
 def test_rate_stream_counts_repeats_once(spark, small_tables, chunked):
