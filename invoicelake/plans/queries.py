@@ -220,7 +220,7 @@ def result_envelope(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAUL
 
 def error_envelope(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS) -> DataFrame:
     """ERROR envelopes of readable files that are not usable invoices."""
-    env = envelope_frame(spark, tables_dir, clock_ms, with_items=False, with_document=False)
+    env = envelopes(parsed_invoices(spark, tables_dir), None, clock_ms, with_seller=False)
     return env.where(F.col("status") == ERROR).select(
         *FILE_KEY, "status", "error_message", "processed_at", F.col("content").alias("raw_data"),
         "original_invoice_id", "total_amount", "original_status")
