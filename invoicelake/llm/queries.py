@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicelake.llm import decontaminate, language_id, near_dedup, packing, quality
+from invoicelake.llm import (decontaminate, html_text, language_id, lm_score, near_dedup, neighbours, packing, quality,
+                             sharding, url_filter)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -67,3 +68,48 @@ def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 tokens."""
     return packing.pack(read(spark, tables, "documents"), vocabulary_file())
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page, without what surrounds the article."""
+    pages = read(spark, tables, "pages").select("page_id", "url", "html")
+    texts = html_text.main_text(spark, pages, url_filter.host_and_path(F.col("url"))[0])
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+# Rules of the crawl: a host with all its subdomains, and how a path starts.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page may be crawled, by the rules or by its path template."""
+    judged = url_filter.filter_urls(read(spark, tables, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "template")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Forty shards of equal row counts, each a run of the Hilbert curve
+    through source, language and size."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = read(spark, tables, "documents").select(
+        "doc_id", "source", "lang", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    name_order = lambda c: F.conv(F.substring(F.hex(F.encode(F.col(c), "UTF-8")), 1, 12), 16, 10)  # names by their first letters
+    placed = sharding.numbered_along_curve(
+        spark, rows, [name_order("source"), name_order("lang"), F.col("size")], ["text_crc32", "doc_id"])
+    shard, slot = sharding.equal_runs(F.col("position"), rows.count(), 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), shard.alias("shard"), slot.alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"), "source", "lang", "curve")
+
+
+def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each document fits the language of all documents, in total and per word."""
+    documents = read(spark, tables, "documents").select("doc_id", "text")
+    scored = documents.select("doc_id", lm_score.score(F.col("text"), lm_score.fit(documents)).alias("s")).select("doc_id", "s.*")
+    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector among all others."""
+    vectors = read(spark, tables, "embeddings").select("vec_id", "embedding")
+    found = neighbours.search(vectors, vectors.where(F.col("vec_id") % 50 == 0))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
