@@ -236,7 +236,7 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_id", text: str = "text",
-                    threshold: float = 0.8) -> DataFrame:
+                    threshold: float = 0.8, broadcast_rows: int = 2_000_000) -> DataFrame:
     """One row per row of ``documents``: its ``key`` and ``content`` (the hash of its text),
     ``class_id`` (the smallest key of its class), ``n_texts`` (different
     texts in the class) and ``keep``.
@@ -255,22 +255,35 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
     described = stored(describe_texts(documents, key, text), "texts")
     texts = stored(described.where(F.col("signature").isNotNull()).groupBy("copy").agg(F.first("signature").alias("signature"))
                    .withColumn("number", F.monotonically_increasing_id()), "signatures")
+    pairs = stored(plausible_pairs(texts.withColumn("root", F.col("number")), 0, threshold), "pairs-0")
+    # Later looks need only the texts that the first found like any other, and their bags.
+    paired = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct(), "number"), "paired")
+    copies = paired.select("copy")
+    if paired.count() <= broadcast_rows:
+        copies = F.broadcast(copies)
+    bags = stored(described.where(F.col("bag").isNotNull()).select("copy", "bag").join(copies, "copy", "left_semi")
+                  .dropDuplicates(["copy"]).join(paired.select("copy", "number"), "copy").drop("copy"), "bags")
     roots, turn = None, 0
     while True:  # until a further look at all bands, in another order, links no more classes
-        links = stored(_links(texts, described, roots, threshold, turn), f"links-{turn}")
+        side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
+        links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                       .where(overlap("bag_a", "bag_b") >= threshold).select("a", "b"), f"links-{turn}")
         if links.isEmpty():
             break
         if roots is not None:
             links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = connected_components(spark, links, f"{folder}/classes-{turn}")
         turn += 1
-
-    rows = described.select("key", "row", "content", "copy")
-    if roots is None:
-        rows = rows.withColumn("root", F.col("copy"))
-    else:
-        rows = (rows.join(roots.withColumnRenamed("node", "copy"), "copy", "left")
-                .withColumn("root", F.coalesce("root", "copy")))
+        known = (paired.join(roots.withColumnRenamed("node", "number"), "number", "left")
+                 .withColumn("root", F.coalesce("root", "number")))
+        pairs = plausible_pairs(known, turn, threshold)
+
+    numbers = texts.select("copy", F.col("number").alias("root"))
+    if roots is not None:
+        numbers = (texts.select("copy", "number").join(roots.withColumnRenamed("node", "number"), "number", "left")
+                   .select("copy", F.coalesce("root", "number").alias("root")))
+    rows = (described.select("key", "row", "content", "copy").join(numbers, "copy", "left")
+            .withColumn("root", F.coalesce(F.col("root").cast("string"), F.hex("copy"))))  # a text without words has no number
     first = F.min(F.struct(F.col("key").isNull().alias("unnamed"), F.col("key"), F.col("row"))).alias("first")
     classes = (rows.where(F.col("root").isNotNull()).groupBy("root", "copy").agg(first)
                .groupBy("root").agg(F.min("first").alias("first"), F.count("*").alias("n_texts")))
@@ -280,24 +293,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
         F.coalesce("n_texts", F.lit(1)).alias("n_texts"), (alone | (F.col("first.row") == F.col("row"))).alias("keep"))
 
 
-def _links(texts: DataFrame, described: DataFrame, roots: DataFrame | None, threshold: float, turn: int) -> DataFrame:
-    """Verified pairs ``a``, ``b`` of texts that are not in one class yet."""
-    if roots is None:
-        known = texts.withColumn("root", F.col("number"))
-    else:
-        known = (texts.join(roots.withColumnRenamed("node", "copy"), "copy", "left")
-                 .withColumn("root", F.xxhash64(F.coalesce("root", "copy"))))
-    side = lambda name: texts.select(F.col("number").alias(name), F.col("copy").alias(f"copy_{name}"),
-                                     F.col("signature").alias(f"signature_{name}"))
+def plausible_pairs(texts: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of numbered texts of different ``root`` whose signatures allow for ``threshold``."""
     spread = 4 * (threshold * (1 - threshold) / SIZE) ** 0.5  # a true link falls below it once in 30,000
-    plausible = (neighbour_pairs(band_places(known, turn)).join(side("a"), "a").join(side("b"), "b")
-                 .where(agreement("signature_a", "signature_b") >= threshold - spread)
-                 .select("copy_a", "copy_b"))
-    bags = described.where(F.col("bag").isNotNull()).select("copy", "bag")
-    side = lambda name: bags.select(F.col("copy").alias(f"copy_{name}"), F.col("bag").alias(f"bag_{name}"))
-    return (plausible.join(side("a"), "copy_a").join(side("b"), "copy_b")
-            .where(overlap("bag_a", "bag_b") >= threshold)
-            .select(F.col("copy_a").alias("a"), F.col("copy_b").alias("b")).distinct())
+    side = lambda name: texts.select(F.col("number").alias(name), F.col("signature").alias(f"signature_{name}"))
+    return (neighbour_pairs(band_places(texts, turn)).join(side("a"), "a").join(side("b"), "b")
+            .where(agreement("signature_a", "signature_b") >= threshold - spread).select("a", "b"))
 
 
 def keep_one(documents: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
