@@ -263,20 +263,25 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
         copies = F.broadcast(copies)
     bags = stored(described.where(F.col("bag").isNotNull()).select("copy", "bag").join(copies, "copy", "left_semi")
                   .dropDuplicates(["copy"]).join(paired.select("copy", "number"), "copy").drop("copy"), "bags")
+    side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
     roots, turn = None, 0
-    while True:  # until a further look at all bands, in another order, links no more classes
-        side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
-        links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+    while True:
+        # Most texts join their class by their closest partner, so the first looks verify few pairs.
+        chosen = stored(closest_pairs(pairs, 4 ** turn), f"chosen-{turn}")
+        links = stored(chosen.join(side("a"), "a").join(side("b"), "b")
                        .where(overlap("bag_a", "bag_b") >= threshold).select("a", "b"), f"links-{turn}")
-        if links.isEmpty():
-            break
-        if roots is not None:
-            links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        roots = connected_components(spark, links, f"{folder}/classes-{turn}")
+        if not links.isEmpty():
+            if roots is not None:
+                links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+            roots = connected_components(spark, links, f"{folder}/classes-{turn}")
+        elif chosen.count() == pairs.count():
+            break  # a look at all bands found no pair that links two classes
         turn += 1
-        known = (paired.join(roots.withColumnRenamed("node", "number"), "number", "left")
-                 .withColumn("root", F.coalesce("root", "number")))
-        pairs = plausible_pairs(known, turn, threshold)
+        known = paired.withColumn("root", F.col("number"))
+        if roots is not None:
+            known = (paired.join(roots.withColumnRenamed("node", "number"), "number", "left")
+                     .withColumn("root", F.coalesce("root", "number")))
+        pairs = stored(plausible_pairs(known, turn, threshold), f"pairs-{turn}")
 
     numbers = texts.select("copy", F.col("number").alias("root"))
     if roots is not None:
@@ -294,11 +299,21 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
 
 
 def plausible_pairs(texts: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of numbered texts of different ``root`` whose signatures allow for ``threshold``."""
+    """Pairs ``a``, ``b`` of numbered texts of different ``root`` whose signatures
+    allow for ``threshold``, and the similarity they ``suggest``."""
     spread = 4 * (threshold * (1 - threshold) / SIZE) ** 0.5  # a true link falls below it once in 30,000
     side = lambda name: texts.select(F.col("number").alias(name), F.col("signature").alias(f"signature_{name}"))
     return (neighbour_pairs(band_places(texts, turn)).join(side("a"), "a").join(side("b"), "b")
-            .where(agreement("signature_a", "signature_b") >= threshold - spread).select("a", "b"))
+            .select("a", "b", agreement("signature_a", "signature_b").alias("suggests"))
+            .where(F.col("suggests") >= threshold - spread))
+
+
+def closest_pairs(pairs: DataFrame, count: int) -> DataFrame:
+    """The pairs that are among the ``count`` closest of either text.  No text
+    is in more pairs than its bands and their neighbourhoods allow."""
+    nth = lambda own, other: F.row_number().over(Window.partitionBy(own).orderBy(F.desc("suggests"), other))
+    return (pairs.withColumn("of_a", nth("a", "b")).withColumn("of_b", nth("b", "a"))
+            .where(F.least("of_a", "of_b") <= count).select("a", "b"))
 
 
 def keep_one(documents: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
