@@ -98,10 +98,15 @@ def json_text_or_null(v: Column) -> Column:
 
 def json_double(v: Column) -> Column:
     """A JSON value read as a double: numbers as is, numeric text parsed,
-    true 1 and false 0; JSON null, other text, objects and arrays give 0.
-    SQL null only when the value is absent."""
+    true 1 and false 0; JSON null, other text (``NaN`` and infinities too),
+    objects and arrays give 0.  SQL null only when the value is absent."""
     return F.when(v.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.try_variant_get(v, "$", "double"), F.lit(0.0)))
+        finite_or_zero(F.try_variant_get(v, "$", "double")))
+
+
+def finite_or_zero(number: Column) -> Column:
+    """A double column with 0 for null, NaN and infinities."""
+    return F.when(F.abs(number) < F.lit(float("inf")), number).otherwise(F.lit(0.0))
 
 
 def json_long_or_zero(v: Column) -> Column:

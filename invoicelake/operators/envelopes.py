@@ -83,6 +83,8 @@ def envelopes(parsed: DataFrame, lookups: Lookups | None, clock_ms: int, with_it
            .withColumn("error_message", F.when(~ok, error_message))
            .withColumn("currency", F.when(ok, J.json_text_or_null(J.field(doc, "$.currency"))))
            .withColumn("subtotal", F.when(ok, J.json_number(J.field(doc, "$.subtotal"))))
+           .withColumn("seller_lookup_status", F.when(ok, F.col("seller_lookup_status")))
+           .withColumn("seller_version", F.when(ok, F.col("seller_version")))
            .withColumn("items_found", F.when(ok, F.coalesce("items_found", F.lit(0))))
            .withColumn("items_not_found", F.when(ok, F.coalesce("items_not_found", F.lit(0)))))
     if with_document:

@@ -141,7 +141,7 @@ def derivation_edges(events: DataFrame) -> DataFrame:
                         F.col("d.ns").alias("dst_ns"), F.col("d.n").alias("dst")).distinct()
 
 
-def upstream_closure(events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def upstream_closure(events: DataFrame) -> DataFrame:
     """Every (dataset, upstream) pair joined by a path of edges, with the
     fewest edges.  Breadth-first rounds: round k extends the paths found in
     round k-1 by one edge and keeps only pairs not seen before, so each pair
@@ -150,7 +150,7 @@ def upstream_closure(events: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     reach = edges.select("src_ns", "src", "dst_ns", "dst", F.lit(1).alias("distance"))
     reach = materialize(reach)
     frontier = reach
-    for _ in range(max_rounds):
+    while True:
         step = (frontier.alias("f").join(edges.alias("e"),
                                          (F.col("f.dst_ns").eqNullSafe(F.col("e.src_ns")))
                                          & (F.col("f.dst").eqNullSafe(F.col("e.src"))))

@@ -1,7 +1,8 @@
 """Sales and data-quality reports over envelopes and results rows.
 
 Money is summed through DECIMAL(38, 10) and cast back to DOUBLE, so a total
-does not depend on the order in which partitions are combined.  Every
+does not depend on the order in which partitions are combined; amounts too
+large for that are summed as they are.  Every
 aggregation is a plain ``groupBy``, combined map-side before the shuffle, so
 a hot city or seller costs one partial row per task.
 """
@@ -15,12 +16,17 @@ from invoicelake.functions import json as J
 from invoicelake.operators.envelopes import PROCESSED
 
 MONEY_SCALE = 10
+LARGEST_EXACT = 1e15  # leaves room for 10^13 such amounts in a sum
 
 
 def money_sum(c: str | Column) -> Column:
-    """Order-independent sum of a DOUBLE money column."""
+    """Sum of a DOUBLE money column, independent of the order of its rows but
+    for amounts beyond ``LARGEST_EXACT``."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.sum(col.cast(f"decimal(38,{MONEY_SCALE})")).cast("double")
+    ordinary = F.abs(col) < LARGEST_EXACT
+    exact = F.sum(F.when(ordinary, col).cast(f"decimal(38,{MONEY_SCALE})")).cast("double")
+    rest = F.sum(F.when(~ordinary, col))
+    return F.coalesce(exact + rest, exact, rest)
 
 
 def top_sales_per_city(results: DataFrame) -> DataFrame:
@@ -172,9 +178,9 @@ def invoice_subtotal_mismatch(items: DataFrame, env: DataFrame, tolerance: float
     Totals are trusted as sent, so this report is where such invoices show.
     Items without a numeric quantity or price add nothing; an invoice
     without a ``subtotal`` is not checked."""
-    line = F.col("quantity").cast("decimal(38,10)") * F.col("unit_price").cast("decimal(38,10)")
+    line = F.col("quantity").cast("double") * F.col("unit_price").cast("double")
     sums = (items.groupBy("file_name", "modified_at")
-            .agg(F.sum(line).cast("double").alias("items_total"), F.count("*").alias("items")))
+            .agg(money_sum(line).alias("items_total"), F.count("*").alias("items")))
     stated = env.where(F.col("status") == PROCESSED).select(
         "file_name", "modified_at", "original_invoice_id", "subtotal")
     j = stated.join(sums, ["file_name", "modified_at"], "left").withColumn(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
 from invoicelake.functions.once import with_columns_once
+from invoicelake.tables import read_if_written
 
 RESULTS_SCHEMA = ("id BIGINT, invoiceId STRING, salesman STRING, city STRING, country STRING, "
                   "status STRING, totalAmount DOUBLE, processedAt BIGINT")
@@ -15,30 +16,29 @@ RESULT_COLUMNS = ["id", "invoiceId", "salesman", "city", "country", "status", "t
                   "processedAt"]
 
 
-def result_flatten(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Envelope records to flat results rows.  A record whose value is not a
+def result_flatten(records: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Envelope records to flat results rows, with the columns ``keep`` as they are.  A record whose value is not a
     JSON object is skipped; JSON null text reads as null, a missing amount
     or time as 0."""
-    staged = with_columns_once(records.select(value_col), {"_v": F.try_parse_json(F.col(value_col))},
+    staged = with_columns_once(records.select(value_col, *keep), {"_v": F.try_parse_json(F.col(value_col))},
                                drop=[value_col]).where(J.is_object(F.col("_v")))
     seller = "$.raw_data.seller"
     return staged.select(
+        *keep,
         J.json_text_or_null(J.field(F.col("_v"), "$.original_invoice_id")).alias("invoiceId"),
         J.json_text_or_null(J.field(F.col("_v"), f"{seller}.seller_name")).alias("salesman"),
         J.json_text_or_null(J.field(F.col("_v"), f"{seller}.seller_city")).alias("city"),
         J.json_text_or_null(J.field(F.col("_v"), f"{seller}.seller_country")).alias("country"),
         J.json_text_or_null(J.field(F.col("_v"), "$.status")).alias("status"),
-        F.coalesce(F.try_variant_get(F.col("_v"), "$.total_amount", "double"), F.lit(0.0)).alias(
-            "totalAmount"),
+        J.finite_or_zero(F.try_variant_get(F.col("_v"), "$.total_amount", "double")).alias("totalAmount"),
         J.json_long_or_zero(J.field(F.col("_v"), "$.processed_at")).alias("processedAt"))
 
 
 def next_id_base(spark: SparkSession, results_path: str, exclude_run: str | None = None) -> int:
     """One more than the largest stored id (0 for a new table), ignoring
     the rows of ``exclude_run`` so a retried run reuses its own ids."""
-    try:
-        stored = spark.read.schema(RESULTS_SCHEMA + ", run_id STRING").parquet(results_path)
-    except Exception:  # the table does not exist yet
+    stored = read_if_written(lambda: read_results(spark, results_path))
+    if stored is None:
         return 0
     if exclude_run is not None:
         stored = stored.where(F.col("run_id") != exclude_run)

@@ -50,14 +50,13 @@ def product_poll_once(spark: SparkSession, products: DataFrame, root: str) -> in
     return n
 
 
-def product_catalog_sync(spark: SparkSession, tables_dir: str, root: str, max_polls: int = 1000) -> DataFrame:
+def product_catalog_sync(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Poll the catalogue until a poll returns nothing; returns the latest
     table.  A restart resumes from the persisted mark."""
     configure(spark)
     products = read_table(spark, tables_dir, PRODUCTS)
-    for _ in range(max_polls):
-        if product_poll_once(spark, products, root) == 0:
-            break
+    while product_poll_once(spark, products, root):
+        pass
     latest = _newest_snapshot(spark, os.path.join(root, "latest"))
     if latest is None:
         return spark.createDataFrame([], products.schema).select(*PRODUCT_LATEST_COLUMNS)

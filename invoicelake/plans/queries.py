@@ -71,12 +71,16 @@ def invoice_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return invoice_parse_view(parsed_invoices(spark, tables_dir))
 
 
-def product_incremental_source(spark: SparkSession, tables_dir: str, last_id: int | None = None) -> DataFrame:
-    """Rows past ``last_id``; the next mark is persisted."""
+def product_incremental_source(spark: SparkSession, tables_dir: str, last_id: int | None = None,
+                               state: str | None = None) -> DataFrame:
+    """Rows past the mark kept in the folder ``state`` (a new one if not
+    given), or past ``last_id`` if there is none yet; the next mark is added."""
     configure(spark)
-    mark = os.path.join(_folder(spark, "product-poll"), "mark")
-    polled = poll_products(read_table(spark, tables_dir, PRODUCTS), last_id)
-    save_mark(spark, mark, 1, next_mark(polled, last_id))
+    mark = os.path.join(state or _folder(spark, "product-poll"), "mark")
+    polls, seen = load_mark(spark, mark)
+    seen = last_id if seen is None else seen
+    polled = poll_products(read_table(spark, tables_dir, PRODUCTS), seen)
+    save_mark(spark, mark, polls + 1, next_mark(polled, seen))
     return polled.select("id", "sku", "name", "category", "price_usd", "stock", "created_at")
 
 
@@ -88,15 +92,19 @@ def seller_message_source(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      os.path.join(root, "checkpoint"))
 
 
-def record_log_scan(spark: SparkSession, tables_dir: str, start: str | int = "earliest") -> DataFrame:
-    """Invoice files as an ordered record log, read from ``start``; the
-    last position returned is saved."""
+def record_log_scan(spark: SparkSession, tables_dir: str, start: str | int = "earliest",
+                    state: str | None = None) -> DataFrame:
+    """Invoice files as an ordered record log, read from the position kept in the folder
+    ``state``, or from ``start`` if there is none yet; the last position returned is saved."""
     configure(spark)
+    position = os.path.join(state or _folder(spark, "record-log"), "position")
+    saved = load_position(spark, position)
+    start = start if saved == "earliest" else saved
     files = read_invoice_files(spark, tables_dir)
     log = with_positions(files.select("modified_at", "file_name", "content"), ["modified_at", "file_name"])
     scanned = scan_from(log, start).select("position", F.col("file_name").alias("key"),
                                            F.col("content").alias("value"))
-    save_position(spark, os.path.join(_folder(spark, "record-log"), "position"), scanned, start)
+    save_position(spark, position, scanned, start)
     return scanned
 
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicelake.tables import read_if_written
+
 MARK_SCHEMA = "poll BIGINT, last_id BIGINT"
 
 
@@ -49,16 +51,15 @@ def next_mark(polled: DataFrame, last_id: int | None) -> int | None:
 def load_mark(spark: SparkSession, path: str) -> tuple[int, int | None]:
     """``(polls so far, last id)`` from the mark table, ``(0, None)`` when
     there is none yet."""
-    try:
-        row = spark.read.schema(MARK_SCHEMA).json(path).orderBy(F.desc("poll")).first()
-    except Exception:  # no mark written yet
-        return 0, None
+    marks = read_if_written(lambda: spark.read.schema(MARK_SCHEMA).json(path))
+    row = None if marks is None else marks.orderBy(F.desc("poll")).first()
     if row is None:
         return 0, None
     return int(row["poll"]), None if row["last_id"] is None else int(row["last_id"])
 
 
 def save_mark(spark: SparkSession, path: str, poll: int, last_id: int | None) -> None:
-    """Persist the mark after a poll (one small JSON file, replaced)."""
+    """Add the mark of a poll.  Earlier marks stay, so a stop at any moment
+    leaves the newest complete one to resume from."""
     (spark.createDataFrame([(poll, last_id)], MARK_SCHEMA).coalesce(1)
-     .write.mode("overwrite").json(path))
+     .write.mode("append").json(path))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from invoicelake.operators.lookup import materialize
+from invoicelake.tables import read_if_written
 
 POSITION_SCHEMA = "position BIGINT"
 
@@ -44,16 +45,14 @@ def save_position(spark: SparkSession, path: str, scanned: DataFrame, previous:
     was empty) and return it."""
     top = scanned.agg(F.max("position")).first()[0]
     last = (0 if previous == "earliest" else int(previous)) if top is None else int(top)
-    spark.createDataFrame([(last,)], POSITION_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+    spark.createDataFrame([(last,)], POSITION_SCHEMA).coalesce(1).write.mode("append").json(path)
     return last
 
 
 def load_position(spark: SparkSession, path: str) -> str | int:
-    try:
-        row = spark.read.schema(POSITION_SCHEMA).json(path).first()
-    except Exception:  # nothing saved yet
-        return "earliest"
-    return "earliest" if row is None else int(row["position"])
+    saved = read_if_written(lambda: spark.read.schema(POSITION_SCHEMA).json(path))
+    last = None if saved is None else saved.agg(F.max("position")).first()[0]
+    return "earliest" if last is None else int(last)
 
 
 # Reference SQL (DuckDB, tables as views under their names): the invoice

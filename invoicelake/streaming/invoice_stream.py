@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.operators.enrich import FILE_KEY, lookups_from_versions
-from invoicelake.operators.envelopes import envelopes, log_records, result_rows
+from invoicelake.operators.envelopes import envelopes, log_records
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
 from invoicelake.operators.products import PRODUCT_COLUMNS, product_version_history
@@ -113,9 +113,8 @@ class InvoiceStreamJob:
         write_batch(log_records(env), self.path("envelope_log"), batch_id)
         # The results rows are the envelope log flattened; the envelope
         # frame already holds those values.
-        rows = result_rows(env)
         base = _id_base(spark, self.path("results"), batch_id)
-        write_batch(with_ids(rows.select(*RESULT_COLUMNS[1:]), base), self.path("results"), batch_id)
+        write_batch(with_ids(env.select(*RESULT_COLUMNS[1:], *FILE_KEY), base), self.path("results"), batch_id)
         try:
             from invoicelake.plans.batch import ENRICHER_JOB, JOB_NAMESPACE
             readable = parsed.where("readable")

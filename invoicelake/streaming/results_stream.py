@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from invoicelake.functions import json as J
 from invoicelake.operators.reports import money_sum
 from invoicelake.operators.results import RESULT_COLUMNS, result_flatten
-from invoicelake.streaming.tables import read_batches, write_batch
+from invoicelake.streaming.tables import newest_batch, read_batches, write_batch, write_snapshot
 
 LOG_SCHEMA = "key STRING, modified_at TIMESTAMP, value STRING"
 
@@ -35,10 +35,10 @@ def run_result_ingest(spark: SparkSession, log_dir: str, out_root: str, checkpoi
         batch = batch.persist()
         ok = J.is_object(F.try_parse_json(F.col("value")))
         write_batch(batch.where(~ok), skipped, batch_id)
-        rows = result_flatten(batch)
+        rows = result_flatten(batch.withColumnRenamed("key", "file_name"), keep=("file_name", "modified_at"))
         base = _id_base(spark, results, batch_id)
         staged = rows.select((F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("id"),
-                             *RESULT_COLUMNS[1:])
+                             *RESULT_COLUMNS[1:], "file_name", "modified_at")
         write_batch(staged, results, batch_id)
         batch.unpersist()
 
@@ -53,25 +53,27 @@ def run_result_ingest(spark: SparkSession, log_dir: str, out_root: str, checkpoi
 
 
 RESULTS_STREAM_SCHEMA = ("id BIGINT, invoiceId STRING, salesman STRING, city STRING, country STRING, "
-                         "status STRING, totalAmount DOUBLE, processedAt BIGINT")
+                         "status STRING, totalAmount DOUBLE, processedAt BIGINT, "
+                         "file_name STRING, modified_at TIMESTAMP")
 
 
 def run_report_stream(spark: SparkSession, results_dir: str, keys: list[str], out_dir: str,
                       checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``sum(totalAmount)`` per ``keys`` current as results rows
-    arrive.  The aggregation state is checkpointed; each trigger replaces
-    the whole report.  Returns the final report, largest total first."""
+    arrive.  Each invoice file counts once, also if its batch is written again
+    after a stop.  The state is checkpointed; each trigger adds a snapshot of
+    the whole report.  Returns the newest, largest total first."""
     reader = spark.readStream.schema(RESULTS_STREAM_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    agg = (reader.option("recursiveFileLookup", "true").parquet(results_dir)
-           .groupBy(*keys).agg(money_sum("totalAmount").alias("totalAmount")))
+    agg = (reader.option("recursiveFileLookup", "true").option("ignoreMissingFiles", "true").parquet(results_dir)
+           .dropDuplicates(["file_name", "modified_at"]).groupBy(*keys).agg(money_sum("totalAmount").alias("totalAmount")))
 
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        write_snapshot(batch, out_dir)
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(replace)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     order = [F.desc("totalAmount")] + [F.asc_nulls_last(k) for k in keys]
-    return spark.read.parquet(out_dir).select(*keys, "totalAmount").orderBy(*order)
+    return newest_batch(spark, out_dir).select(*keys, "totalAmount").orderBy(*order)

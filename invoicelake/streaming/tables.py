@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from invoicelake.tables import read_if_written
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Write one micro-batch's rows as partition ``batch_id``; a replay of
@@ -16,13 +18,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """All batches written so far, or None before the first one."""
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema + ", batch_id BIGINT")
-        return reader.parquet(path)
-    except Exception:  # nothing written yet
-        return None
+    reader = spark.read.schema(schema + ", batch_id BIGINT") if schema else spark.read
+    return read_if_written(lambda: reader.parquet(path))
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from invoicelake.session import configure
@@ -60,3 +63,14 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
+
+
+def read_if_written(read: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``read`` opens, or None if nothing has been written there yet.
+    Any other failure of the storage is raised."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -40,7 +40,7 @@ def test_salted_plan_has_no_broadcast(spark, small_tables):
                          broadcast_bytes=0, salt_buckets=4)
     env = envelopes(parsed_invoices(spark, small_tables), look, DEFAULT_CLOCK_MS)
     plan = env._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" not in plan or "_lk_salt" in plan
+    assert "_lk_salt" in plan and "SortMergeJoin" in plan
 
 
 def test_table_bytes_grows_with_rows(spark):
