@@ -184,7 +184,7 @@ def band_places(texts: DataFrame, turn: int) -> DataFrame:
             .mapInArrow(place, "band bigint, rank bigint, number bigint, root bigint, probe bigint"))
 
 
-def neighbour_pairs(places: DataFrame, reach: int = 32, enough: int = 4) -> DataFrame:
+def neighbour_pairs(places: DataFrame, reach: int = 32, enough: int = 2) -> DataFrame:
     """Pairs ``a``, ``b`` of texts of different classes that share a band.
 
     The places are sorted by band and rank across all tasks.  Each text is held against the

@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """64-bit hashes of words, remembered up to a bounded number of words."""
 
-    def __init__(self, remembered: int = 400_000):
+    def __init__(self, remembered: int = 100_000):
         super().__init__()
         self.remembered = remembered
 
