@@ -11,7 +11,7 @@ order of time and only until every slot has one, so that a signature costs
 little more than one random number for each run of words.
 
 Copies with the same words are folded first.  Signatures are cut into bands;
-in every band that several texts share, each of them is compared with two of
+in every band that several texts share, each of them is compared with one of
 them, not with all.  Pairs that the signatures make plausible are
 verified by the exact overlap of their bags, and verified links are joined
 into classes.
@@ -160,7 +160,8 @@ def describe_texts(documents: DataFrame, key: str, text: str, remembered: int =
 
 def band_places(texts: DataFrame, turn: int) -> DataFrame:
     """Per numbered text and band: the ``band`` (a hash of its slots), a ``rank``
-    that orders the texts of a band at random, and a ``probe`` of 16 other slots."""
+    that orders the texts of a band at random, and a ``probe`` of 16 other slots.
+    Order and probe change from turn to turn."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +175,7 @@ def band_places(texts: DataFrame, turn: int) -> DataFrame:
                 for i in range(first, first + width):
                     band = mix(band * ODD + slots[:, i] + GOLDEN)
                 probe = np.zeros(len(number), dtype=np.uint64)
-                for i in range(first + width, first + width + 16):
+                for i in range(first + width + 16 * turn, first + width + 16 * turn + 16):
                     probe = (probe << np.uint64(4)) | (slots[:, i % SIZE] & np.uint64(15))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x.view(np.int64)) for x in (band, rank, number, root, probe)],
@@ -184,35 +185,46 @@ def band_places(texts: DataFrame, turn: int) -> DataFrame:
             .mapInArrow(place, "band bigint, rank bigint, number bigint, root bigint, probe bigint"))
 
 
-def neighbour_pairs(places: DataFrame, reach: int = 32, enough: int = 2) -> DataFrame:
+def nearest_before(places: np.ndarray, seen: int, reach: int) -> np.ndarray:
+    """Per place from ``seen`` on, the place among the ``reach`` before it in its band that is of
+    another class and whose probe differs least, if in no more than half of its slots.
+
+    ``places`` has the rows band, number, root and probe, sorted by band; the result is pairs of numbers.
+    """
+    band, number, root, probe = places
+    fewest, partner = np.full(len(band), 9), np.zeros(len(band), dtype=np.int64)
+    alike = np.arange(seen, len(band))
+    for away in range(1, reach + 1):
+        alike = alike[alike >= away]
+        alike = alike[band[alike] == band[alike - away]]
+        if not len(alike):
+            break
+        other = alike[root[alike] != root[alike - away]]
+        differ = (probe[other] ^ probe[other - away]).view(np.uint64)
+        differ |= differ >> np.uint64(2)
+        differ |= differ >> np.uint64(1)
+        slots = np.bitwise_count(differ & np.uint64(0x1111111111111111))
+        nearer = slots < fewest[other]
+        fewest[other[nearer]], partner[other[nearer]] = slots[nearer], other[nearer] - away
+    chosen = np.flatnonzero(fewest < 9)
+    return np.sort(np.stack([number[chosen], number[partner[chosen]]]), axis=0)
+
+
+def neighbour_pairs(places: DataFrame, reach: int = 32) -> DataFrame:
     """Pairs ``a``, ``b`` of texts of different classes that share a band.
 
-    The places are sorted by band and rank across all tasks.  Each text is held against the
-    ``reach`` texts before it in its band and paired with the ``enough`` nearest whose
-    probes agree in half of the slots.  So a band that a third of all texts share costs
-    no more a text than a small one, and its texts are spread over many tasks.
+    The places are sorted by band and rank across all tasks, and each text is paired with the
+    nearest of the ``reach`` texts before it in its band.  So a band that a third of all texts
+    share costs no more a text than a small one, and its texts are spread over many tasks.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = np.zeros((4, 0), dtype=np.int64)
         for batch in batches:
-            rows = np.stack([batch.column(i).to_numpy() for i in range(4)])
-            old, rows = tail.shape[1], np.concatenate([tail, rows], axis=1)
-            band, number, root, probe = rows
-            partners, found = np.zeros(len(band), dtype=np.int64), []
-            for away in range(1, min(reach, len(band) - 1) + 1):
-                later = np.flatnonzero(band[away:] == band[:-away]) + away
-                later = later[(later >= old) & (root[later] != root[later - away]) & (partners[later] < enough)]
-                differ = (probe[later] ^ probe[later - away]).view(np.uint64)
-                differ |= differ >> np.uint64(2)
-                differ |= differ >> np.uint64(1)
-                later = later[np.bitwise_count(differ & np.uint64(0x1111111111111111)) <= 8]
-                partners[later] += 1
-                found.append(np.sort(np.stack([number[later], number[later - away]]), axis=0))
+            rows = np.concatenate([tail, np.stack([batch.column(i).to_numpy() for i in range(4)])], axis=1)
+            pairs = np.unique(nearest_before(rows, tail.shape[1], reach), axis=1)
             tail = rows[:, -reach:]
-            if found:
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
     return (places.repartitionByRange("band", "rank").sortWithinPartitions("band", "rank")
             .select("band", "number", "root", "probe").mapInArrow(pair, "a bigint, b bigint").distinct())
@@ -266,15 +278,15 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
     side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
     roots, turn = None, 0
     while True:
-        # Most texts join their class by their closest partner, so the first looks verify few pairs.
-        chosen = stored(closest_pairs(pairs, 4 ** turn), f"chosen-{turn}")
+        # Most texts join their class by their closest partner, so the first look verifies no others.
+        chosen = pairs if turn else closest_pairs(pairs)
         links = stored(chosen.join(side("a"), "a").join(side("b"), "b")
                        .where(overlap("bag_a", "bag_b") >= threshold).select("a", "b"), f"links-{turn}")
         if not links.isEmpty():
             if roots is not None:
                 links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
             roots = connected_components(spark, links, f"{folder}/classes-{turn}")
-        elif chosen.count() == pairs.count():
+        elif turn:
             break  # a look at all bands found no pair that links two classes
         turn += 1
         known = paired.withColumn("root", F.col("number"))
@@ -308,12 +320,12 @@ def plausible_pairs(texts: DataFrame, turn: int, threshold: float) -> DataFrame:
             .where(F.col("suggests") >= threshold - spread))
 
 
-def closest_pairs(pairs: DataFrame, count: int) -> DataFrame:
-    """The pairs that are among the ``count`` closest of either text.  No text
-    is in more pairs than its bands and their neighbourhoods allow."""
+def closest_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs that are the closest of either text.  No text is in more
+    pairs than its bands and their neighbourhoods allow."""
     nth = lambda own, other: F.row_number().over(Window.partitionBy(own).orderBy(F.desc("suggests"), other))
     return (pairs.withColumn("of_a", nth("a", "b")).withColumn("of_b", nth("b", "a"))
-            .where(F.least("of_a", "of_b") <= count).select("a", "b"))
+            .where((F.col("of_a") == 1) | (F.col("of_b") == 1)).select("a", "b"))
 
 
 def keep_one(documents: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
