@@ -117,6 +117,25 @@ def run_summary(events: DataFrame) -> DataFrame:
                         .otherwise(F.lit("OPEN"))))
 
 
+def stale_runs(events: DataFrame, limit: str = "3 minutes", as_of: datetime | None = None) -> DataFrame:
+    """Runs without a COMPLETE within ``limit`` of their first START, as known
+    at ``as_of`` (the latest event if not given), with how many their job has."""
+    run, job = ["job_namespace", "job_name", "run_id"], ["job_namespace", "job_name"]
+    now = F.lit(as_of or events.agg(F.max("event_time")).first()[0]).cast("timestamp")
+    known = distinct_events(events.where(F.col("event_time") <= now))
+    at, deadline = F.col("event_time"), F.col("started_at") + F.expr(f"INTERVAL {limit}")
+    due = (known.groupBy(*run).agg(F.min(F.when(F.col("event_type") == "START", at)).alias("started_at"),
+                                   F.max(at).alias("last_event_at"),
+                                   F.count_if(F.col("event_type") == "RUNNING").alias("records"))
+           .where(deadline < now))
+    ends = (known.where(F.col("event_type") == "COMPLETE").select(*run, "event_time").join(due, run)
+            .where(at >= F.col("started_at")).groupBy(*run).agg(
+                F.bool_or(at <= deadline).alias("in_time"), F.min(F.when(at > deadline, at)).alias("completed_at")))
+    stale = due.join(ends, run, "left").where(~F.coalesce("in_time", F.lit(False))).drop("in_time")
+    return stale.join(stale.groupBy(*job).agg(F.count("*").alias("job_stale_runs")), job).select(
+        *run, "started_at", "last_event_at", "records", "completed_at", "job_stale_runs")
+
+
 def schema_changes(events: DataFrame) -> DataFrame:
     """Each distinct field list declared for a dataset, when first and last
     seen, and by how many events."""
@@ -260,3 +279,21 @@ hops AS (
 SELECT dataset_namespace, dataset_name, job_namespace, job_name, min(hops)::INTEGER AS hops
 FROM hops GROUP BY ALL
 """
+
+LINEAGE_STALE_RUNS_SQL = f"""
+WITH e AS ({_DISTINCT_EVENTS_SQL}),
+r AS (SELECT job_namespace, job_name, run_id, min(event_time) FILTER (WHERE event_type = 'START') AS started_at,
+             max(event_time) AS last_event_at, count(*) FILTER (WHERE event_type = 'RUNNING') AS records
+      FROM e GROUP BY job_namespace, job_name, run_id),
+late AS (SELECT *, started_at + INTERVAL 3 MINUTE AS deadline FROM r
+         WHERE started_at + INTERVAL 3 MINUTE < (SELECT max(event_time) FROM e)),
+c AS (SELECT * FROM e WHERE event_type = 'COMPLETE'),
+stale AS (SELECT * FROM late l WHERE NOT EXISTS (
+            SELECT 1 FROM c WHERE c.run_id = l.run_id AND c.job_name = l.job_name AND c.job_namespace = l.job_namespace
+                              AND c.event_time BETWEEN l.started_at AND l.deadline))
+SELECT job_namespace, job_name, run_id, started_at, last_event_at, records,
+       (SELECT min(c.event_time) FROM c WHERE c.run_id = s.run_id AND c.job_name = s.job_name
+          AND c.job_namespace = s.job_namespace AND c.event_time > s.deadline) AS completed_at,
+       count(*) OVER (PARTITION BY job_namespace, job_name) AS job_stale_runs
+FROM stale s
+"""

@@ -116,6 +116,18 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(F.col("line").contains("\n"), F.lit(False))).alias("multiline")))
 
 
+def error_log_signatures(lines: DataFrame) -> DataFrame:
+    """Recurring errors: first lines of ERROR log texts with every number
+    written as ``#``, per container."""
+    label = lambda name: F.try_element_at("labels", F.lit(name))
+    errors = distinct_log_lines(lines.where((label("level") == "ERROR") & (F.col("line") != "")))
+    signature = F.regexp_replace(F.substring_index("line", "\n", 1), "[0-9]+", "#")
+    return (errors.groupBy(label("container").alias("container"), signature.alias("signature"))
+            .agg(F.count("*").alias("occurrences"), F.count_if(F.col("line").contains("\n")).alias("with_trace"),
+                 F.count_distinct(label("node")).alias("nodes"), F.min("ts").alias("first_seen"),
+                 F.max("ts").alias("last_seen")))
+
+
 # Reference SQL (DuckDB, tables as views under their names) stating what
 # the panel jobs return; tests compare the jobs with them.
 
@@ -180,3 +192,11 @@ SELECT date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, labels['container'] AS
 FROM (SELECT DISTINCT ts, labels, line FROM log_lines)
 GROUP BY ALL
 """
+
+ERROR_LOG_SIGNATURES_SQL = """
+SELECT labels['container'] AS container, regexp_replace(split_part(line, chr(10), 1), '[0-9]+', '#', 'g') AS signature,
+       count(*) AS occurrences, count(*) FILTER (WHERE contains(line, chr(10))) AS with_trace,
+       count(DISTINCT labels['node']) AS nodes, min(ts) AS first_seen, max(ts) AS last_seen
+FROM (SELECT DISTINCT ts, labels, line FROM log_lines WHERE labels['level'] = 'ERROR' AND line <> '')
+GROUP BY ALL
+"""

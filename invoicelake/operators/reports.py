@@ -9,7 +9,7 @@ a hot city or seller costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
@@ -54,6 +54,33 @@ def sales_by_city_currency(env: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("invoices"), money_sum("totalAmount").alias("totalAmount")))
 
 
+def daily_rates(rates: DataFrame) -> DataFrame:
+    """US dollars for one unit of a ``currency`` from ``from_day`` until before
+    ``until_day`` (null: for good): the last published usable rate of each day, kept until the next."""
+    last = F.max_by("usd_per_unit", F.struct("published_at", "rate_id")).cast("double").alias("rate")
+    daily = (rates.where((F.col("usd_per_unit") > 0) & (F.col("currency") != "USD"))
+             .groupBy("currency", F.col("rate_date").alias("from_day")).agg(last))
+    return daily.withColumn("until_day", F.lead("from_day").over(Window.partitionBy("currency").orderBy("from_day")))
+
+
+def sales_by_city_converted(env: DataFrame, rates: DataFrame) -> DataFrame:
+    """PROCESSED rows per city with their total in US dollars at the rate of
+    their arrival day; rows without a known rate are counted as ``unconverted``.
+
+    Sales are summed per city, currency and day first, so rates meet sums, not invoices.
+    """
+    sales = (env.where(F.col("status") == PROCESSED)
+             .groupBy("city", F.col("currency").alias("sold_in"), F.to_date("modified_at").alias("day"))
+             .agg(F.count("*").alias("n"), money_sum("totalAmount").alias("amount")))
+    valid = ((F.col("sold_in") == F.col("currency")) & (F.col("day") >= F.col("from_day"))
+             & (F.col("until_day").isNull() | (F.col("day") < F.col("until_day"))))
+    rate = F.when(F.col("sold_in") == "USD", F.lit(1.0)).otherwise(F.col("rate"))
+    return (sales.join(daily_rates(rates), valid, "left").withColumn("rate", rate).groupBy("city")
+            .agg(F.sum("n").alias("invoices"),
+                 F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("n"))), F.lit(0)).alias("unconverted"),
+                 F.coalesce(F.sum(F.col("amount") * F.col("rate")), F.lit(0.0)).alias("total_usd")))
+
+
 def duplicate_invoice_ids(env: DataFrame) -> DataFrame:
     """Invoice ids held by two or more PROCESSED envelopes."""
     return (env.where(F.col("status") == PROCESSED).groupBy(F.col("original_invoice_id").alias("invoice_id"))

@@ -39,7 +39,7 @@ from invoicelake.streaming.monitoring_stream import run_log_filter_stream, run_r
 from invoicelake.streaming.tables import newest_batch, write_snapshot
 from invoicelake.streaming.results_stream import run_report_stream, run_result_ingest
 from invoicelake.streaming.sources import run_seller_message_source
-from invoicelake.tables import (INGEST_EVENTS, LINEAGE_EVENTS, LOG_LINES, PRODUCTS, SELLER_MESSAGES,
+from invoicelake.tables import (EXCHANGE_RATES, INGEST_EVENTS, LINEAGE_EVENTS, LOG_LINES, PRODUCTS, SELLER_MESSAGES,
                                 read_table)
 
 
@@ -339,6 +339,10 @@ def sales_by_city_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.sales_by_city_currency(_results(spark, tables_dir))
 
 
+def sales_by_city_converted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.sales_by_city_converted(_results(spark, tables_dir), read_table(spark, tables_dir, EXCHANGE_RATES))
+
+
 def _envelope_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Envelopes without lookups: ids, totals and status only."""
     return envelopes(parsed_invoices(spark, tables_dir), None, DEFAULT_CLOCK_MS, with_seller=False)
@@ -438,6 +442,10 @@ def lineage_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.run_summary(_lineage(spark, tables_dir))
 
 
+def lineage_stale_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.stale_runs(_lineage(spark, tables_dir))
+
+
 def lineage_schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.schema_changes(_lineage(spark, tables_dir))
 
@@ -507,3 +515,7 @@ def log_label_filter_stream(spark: SparkSession, tables_dir: str, label: str = "
 
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.log_level_counts(read_table(spark, tables_dir, LOG_LINES))
+
+
+def error_log_signatures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.error_log_signatures(read_table(spark, tables_dir, LOG_LINES))

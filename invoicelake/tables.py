@@ -17,6 +17,7 @@ SELLER_MESSAGES = "seller_messages"
 INGEST_EVENTS = "ingest_events"
 LOG_LINES = "log_lines"
 LINEAGE_EVENTS = "lineage_events"
+EXCHANGE_RATES = "exchange_rates"
 
 # Schemas of the raw inputs, used by the streaming readers.
 SCHEMAS = {
@@ -34,6 +35,8 @@ SCHEMAS = {
         "fields: ARRAY<STRUCT<name: STRING, type: STRING>>>>, "
         "outputs ARRAY<STRUCT<namespace: STRING, name: STRING, "
         "fields: ARRAY<STRUCT<name: STRING, type: STRING>>>>"),
+    EXCHANGE_RATES: ("rate_id BIGINT, currency STRING, rate_date DATE, published_at TIMESTAMP, "
+                     "usd_per_unit DECIMAL(18,8)"),
 }
 
 

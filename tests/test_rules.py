@@ -1,6 +1,5 @@
 """Hand-built invoices, products and seller messages covering each rule of
-the flow, including the cases the original service was tested with.  All
-names, numbers and messages below are made up for the tests."""
+the flow.  All names, numbers and messages below are made up for the tests."""
 
 import json
 import os
@@ -32,14 +31,12 @@ def soap(ssn, name, city, country, prefix="tns"):
 
 INVOICES = [
     # (file, minutes after T0, content)
-    ("inv-001.json", 1, {"invoiceId": "INV-001", "total": 100.50, "status": "PENDING"}),
-    ("inv-002.json", 2, {"invoiceId": "INV-002", "total": 200, "items": [{"itemId": "SKU-100", "quantity": 1}]}),
-    ("inv-003.json", 3, {"invoiceId": "INV-003", "total": 50, "items": [{"itemId": "SKU-UNKNOWN"}]}),
-    ("inv-004.json", 4, {"invoiceId": "INV-004", "total": 300, "seller": {"ssn": "123-45-6789"}}),
-    ("inv-005.json", 5, {"invoiceId": "INV-005", "total": 3450.75, "seller": {"ssn": "999-88-7777"}}),
-    ("inv-006.json", 6, {"invoiceId": "INV-006", "total": 100, "seller": {"ssn": "000-00-0000"}}),
-    ("inv-007.json", 7, {"invoiceId": "INV-007", "total": 500, "status": "APPROVED",
-                         "items": [{"itemId": "SKU-200"}], "seller": {"ssn": "321-54-9876"}}),
+    ("no-parties.json", 1, {"invoiceId": "B-17", "total": 18.25, "status": "draft"}),
+    ("mixed-basket.json", 2, {"invoiceId": "B-18", "total": 64,
+                              "items": [{"itemId": "TEA-01", "quantity": 3}, {"itemId": "TEA-99", "quantity": 1}]}),
+    ("seller-and-cup.json", 3, {"invoiceId": "B-19", "total": 71.4, "seller": {"ssn": "411-20-3003", "vat": "none"},
+                                "items": [{"itemId": "CUP-07"}]}),
+    ("rejected-seller.json", 4, {"invoiceId": "B-20", "seller": {"ssn": "411-20-3001"}}),
     ("not-json.json", 8, "this is not json"),
     ("twice.json", 9, json.dumps(json.dumps({"invoiceId": "TWICE", "total": 1}))),
     ("thrice.json", 10, json.dumps(json.dumps(json.dumps({"invoiceId": "THRICE"})))),
@@ -49,9 +46,9 @@ INVOICES = [
     ("empty.json", 14, ""),
     ("null.json", 15, "null"),
     ("trailing.json", 16, '{"invoiceId": "T"} junk'),
-    ("items-odd.json", 17, {"invoiceId": "ODD", "items": [5, {"noItem": 1}, {"itemId": " SKU-100"},
-                                                          {"itemId": "SKU-100", "product_name": "own"}]}),
-    ("items-object.json", 18, {"invoiceId": "OBJ", "items": {"itemId": "SKU-100"}}),
+    ("items-odd.json", 17, {"invoiceId": "ODD", "items": [5, {"noItem": 1}, {"itemId": " TEA-01"},
+                                                          {"itemId": "TEA-01", "product_name": "own"}]}),
+    ("items-object.json", 18, {"invoiceId": "OBJ", "items": {"itemId": "TEA-01"}}),
     ("seller-string.json", 19, {"invoiceId": "SS", "seller": "someone"}),
     ("seller-city.json", 20, {"invoiceId": "SC", "seller": {"ssn": "555-00-0000", "seller_city": "Keep"},
                               "extra": {"x": [1, 2]}}),
@@ -70,19 +67,16 @@ INVOICES = [
 ]
 
 PRODUCTS = [
-    (1, "SKU-100", "Widget", "Electronics"),
-    (2, "SKU-200", "Gadget", "Hardware"),
+    (1, "TEA-01", "Green tea", "drinks"),
+    (2, "CUP-07", "Cup with lid", "kitchen"),
     (3, "   ", "Blank", "none"),
     (4, "\t", "Tab", "none"),
-    (5, " SKU-300", "Padded", "padded"),
+    (5, " TEA-02", "Padded", "padded"),
 ]
 
 SELLERS = [
-    ("m1", -60, json.dumps({"ssn": "123-45-6789", "sellerName": "Alice Johnson", "city": "New York",
-                            "country": "US"}).encode()),
-    ("m2", -60, soap("999-88-7777", "Klaus Weber", "Vienna", "AT")),
-    ("m3", -60, json.dumps({"ssn": "321-54-9876", "sellerName": "Diana Tanaka", "city": "Tokyo",
-                            "country": "JP"}).encode()),
+    ("m1", -60, json.dumps({"ssn": "411-20-3001", "sellerName": "Ines Prado", "city": "Porto"}).encode()),
+    ("m2", -60, soap("411-20-3003", "Mika Aalto", "Turku", "FI")),
     ("m4", 35, soap("777-00-0001", "Vee", "First", "XX")),
     ("m5", 45, soap("777-00-0001", "Vee", None, "XX")),
     ("m6", -60, soap("", "Nobody", "Nowhere", "NN")),
@@ -127,7 +121,7 @@ def test_quarantine_and_parse(spark, rule_tables):
     q = by_file(rows(Q.invoice_file_quarantine(spark, rule_tables)))
     assert "skip-me.JSON" not in q and "skip-me.json.tmp" not in q
     assert len([r for r in rows(Q.invoice_file_quarantine(spark, rule_tables))
-                if r["file_name"] == "inv-001.json"]) == 1
+                if r["file_name"] == "no-parties.json"]) == 1
     for name in ("not-json.json", "empty.json", "trailing.json"):
         assert q[name]["disposition"] == "error"
     for name in ("twice.json", "thrice.json", "bad-inner.json", "empty-object.json", "array.json", "null.json"):
@@ -152,32 +146,30 @@ def test_error_envelopes(spark, rule_tables):
 
 def test_processed_envelopes(spark, rule_tables):
     env = by_file(rows(Q.result_envelope(spark, rule_tables)))
-    one = env["inv-001.json"]
-    assert (one["status"], one["total_amount"], one["original_status"]) == ("PROCESSED", 100.5, "PENDING")
+    plain = env["no-parties.json"]
+    assert (plain["status"], plain["total_amount"], plain["original_status"]) == ("PROCESSED", 18.25, "draft")
+    assert json.loads(plain["raw_data"]) == {"invoiceId": "B-17", "total": 18.25, "status": "draft"}
     assert env["null-id.json"]["total_amount"] == 12.5
     assert env["junk-total.json"]["total_amount"] == 0.0
     assert env["null-total.json"]["total_amount"] == 0.0
-    assert env["inv-004.json"]["original_status"] is None
-    doc = json.loads(env["inv-002.json"]["raw_data"])
-    assert doc["items"][0] == {"itemId": "SKU-100", "quantity": 1, "product_lookup_status": "FOUND",
-                               "product_name": "Widget", "product_category": "Electronics"}
-    doc = json.loads(env["inv-003.json"]["raw_data"])
-    assert doc["items"][0] == {"itemId": "SKU-UNKNOWN", "product_lookup_status": "NOT_FOUND"}
-    doc = json.loads(env["inv-005.json"]["raw_data"])
-    assert doc["seller"] == {"ssn": "999-88-7777", "seller_lookup_status": "FOUND", "seller_name": "Klaus Weber",
-                             "seller_city": "Vienna", "seller_country": "AT"}
+    assert env["mixed-basket.json"]["original_status"] is None
+    assert json.loads(env["mixed-basket.json"]["raw_data"])["items"] == [
+        {"itemId": "TEA-01", "quantity": 3, "product_lookup_status": "FOUND", "product_name": "Green tea",
+         "product_category": "drinks"},
+        {"itemId": "TEA-99", "quantity": 1, "product_lookup_status": "NOT_FOUND"}]
+    doc = json.loads(env["seller-and-cup.json"]["raw_data"])
+    assert doc["seller"] == {"ssn": "411-20-3003", "vat": "none", "seller_lookup_status": "FOUND",
+                             "seller_name": "Mika Aalto", "seller_city": "Turku", "seller_country": "FI"}
+    assert doc["items"][0]["product_name"] == "Cup with lid"
     # JSON seller messages are rejected by default.
-    assert json.loads(env["inv-004.json"]["raw_data"])["seller"]["seller_lookup_status"] == "NOT_FOUND"
-    doc = json.loads(env["inv-007.json"]["raw_data"])
-    assert doc["items"][0]["product_name"] == "Gadget" and doc["seller"]["seller_lookup_status"] == "NOT_FOUND"
-    assert json.loads(env["inv-006.json"]["raw_data"])["seller"] == {"ssn": "000-00-0000",
-                                                                     "seller_lookup_status": "NOT_FOUND"}
+    assert json.loads(env["rejected-seller.json"]["raw_data"])["seller"] == {
+        "ssn": "411-20-3001", "seller_lookup_status": "NOT_FOUND"}
     doc = json.loads(env["items-odd.json"]["raw_data"])
     assert doc["items"][0] == 5 and doc["items"][1] == {"noItem": 1}
     assert doc["items"][2]["product_lookup_status"] == "NOT_FOUND"
-    assert doc["items"][3] == {"itemId": "SKU-100", "product_name": "Widget", "product_category": "Electronics",
+    assert doc["items"][3] == {"itemId": "TEA-01", "product_name": "Green tea", "product_category": "drinks",
                                "product_lookup_status": "FOUND"}
-    assert json.loads(env["items-object.json"]["raw_data"])["items"] == {"itemId": "SKU-100"}
+    assert json.loads(env["items-object.json"]["raw_data"])["items"] == {"itemId": "TEA-01"}
     assert json.loads(env["seller-string.json"]["raw_data"])["seller"] == "someone"
     doc = json.loads(env["seller-city.json"]["raw_data"])
     assert doc["seller"]["seller_city"] == "Keep" and doc["extra"] == {"x": [1, 2]}
@@ -216,16 +208,16 @@ def test_results_and_reports(spark, rule_tables):
 
 def test_products_rules(spark, rule_tables):
     kept = {r["sku"] for r in rows(Q.product_key_filter_query(spark, rule_tables))}
-    assert kept == {"SKU-100", "SKU-200", " SKU-300"}
+    assert kept == {"TEA-01", "CUP-07", " TEA-02"}
 
 
 def test_seller_rules(spark, rule_tables):
     rej = {r["message_id"]: r["reason"] for r in rows(Q.seller_message_rejects_query(spark, rule_tables))}
-    assert rej == {"m1": "MALFORMED_XML", "m3": "MALFORMED_XML", "m6": "NO_SSN", "m7": "DOCTYPE",
+    assert rej == {"m1": "MALFORMED_XML", "m6": "NO_SSN", "m7": "DOCTYPE",
                    "m10": "NULL_BODY"}
     with_json = {r["message_id"]: r for r in rows(seller_xml_extract(
         decode_messages(read_table(spark, rule_tables, "seller_messages")), accept_json=True))}
-    assert with_json["m1"]["ok"] and with_json["m1"]["sellerName"] == "Alice Johnson"
+    assert with_json["m1"]["ok"] and with_json["m1"]["sellerName"] == "Ines Prado"
 
 
 @pytest.mark.parametrize("text,expected", [
