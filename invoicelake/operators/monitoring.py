@@ -7,7 +7,7 @@ scrape copies and count once.  Windows are one minute long and start every
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from invoicelake.operators.sequence import next_in_sequence
@@ -116,6 +116,28 @@ def log_level_counts(lines: DataFrame) -> DataFrame:
                  F.count_if(F.coalesce(F.col("line").contains("\n"), F.lit(False))).alias("multiline")))
 
 
+def task_outages(events: DataFrame) -> DataFrame:
+    """Each unbroken stretch of polls in which a task was not RUNNING.
+
+    The polls of an outage share the task's next RUNNING poll, which ends it.  That poll is looked for
+    within the day first and then among the first ones of later days, so that no window holds
+    more than a task's day.
+    """
+    polls = distinct_polls(events).select(*TASK, "ts", "errors", "state", F.to_date("ts").alias("day"))
+    running = F.min(F.when(F.col("state") == "RUNNING", F.col("ts")))
+    after = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(1, Window.unboundedFollowing)
+    days = polls.groupBy(*TASK, "day").agg(running.alias("first_running"))
+    later = days.select(*TASK, "day", F.min("first_running").over(after(TASK, "day")).alias("later"))
+    down = (polls.withColumn("same_day", running.over(after(TASK + ["day"], "ts"))).where(F.col("state") != "RUNNING")
+            .join(later, TASK + ["day"]).withColumn("ended_at", F.coalesce("same_day", "later")))
+    return (down.groupBy(*TASK, "ended_at")
+            .agg(F.min("ts").alias("started_at"), F.count("*").alias("polls"), F.sum("errors").alias("errors"),
+                 F.array_sort(F.collect_set("state")).alias("states"))
+            .select(*TASK, "started_at", "ended_at",
+                    ((F.unix_micros("ended_at") - F.unix_micros("started_at")) / 1e6).alias("seconds"),
+                    "polls", "errors", "states"))
+
+
 def error_log_signatures(lines: DataFrame) -> DataFrame:
     """Recurring errors: first lines of ERROR log texts with every number
     written as ``#``, per container."""
@@ -200,3 +222,13 @@ SELECT labels['container'] AS container, regexp_replace(split_part(line, chr(10)
 FROM (SELECT DISTINCT ts, labels, line FROM log_lines WHERE labels['level'] = 'ERROR' AND line <> '')
 GROUP BY ALL
 """
+
+TASK_OUTAGES_SQL = f"""
+WITH n AS (
+  SELECT *, min(CASE WHEN state = 'RUNNING' THEN ts END) OVER (
+    PARTITION BY connector, task ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ended_at
+  FROM ({_DISTINCT_POLLS_SQL}))
+SELECT connector, task, min(ts) AS started_at, ended_at, (epoch_us(ended_at) - epoch_us(min(ts))) / 1e6 AS seconds,
+       count(*) AS polls, sum(errors)::BIGINT AS errors, list_sort(list(DISTINCT state)) AS states
+FROM n WHERE state <> 'RUNNING' GROUP BY connector, task, ended_at
+"""

@@ -485,6 +485,10 @@ def poll_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.poll_time_percentiles(_polls(spark, tables_dir))
 
 
+def task_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return M.task_outages(_polls(spark, tables_dir))
+
+
 def ingest_health_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The health board, written as the panel table of this refresh."""
     path = os.path.join(_folder(spark, "ingest-panels"), "panels")

@@ -36,6 +36,7 @@ CASES = [
     ("log_label_filter_stream", Q.log_label_filter_stream, MS.LOG_LABEL_FILTER_SQL),
     ("log_level_counts", Q.log_level_counts, MS.LOG_LEVEL_COUNTS_SQL),
     ("lineage_run_summary", Q.lineage_run_summary, LS.LINEAGE_RUN_SUMMARY_SQL),
+    ("task_outages", Q.task_outages, MS.TASK_OUTAGES_SQL),
     ("error_log_signatures", Q.error_log_signatures, MS.ERROR_LOG_SIGNATURES_SQL),
     ("lineage_stale_runs", Q.lineage_stale_runs, LS.LINEAGE_STALE_RUNS_SQL),
     ("lineage_dataset_edges", Q.lineage_dataset_edges, LS.LINEAGE_DATASET_EDGES_SQL),
