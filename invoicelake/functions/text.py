@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An invoice file is a name ending exactly in ".json" (case-sensitive).
-INVOICE_FILE_PATTERN = r"(?s)\A.*\.json\z"
+# An invoice file is a one-line name ending exactly in ".json" (case-sensitive).
+INVOICE_FILE_PATTERN = r"\A.*\.json\z"
 
 
 def is_invoice_file(name: Column) -> Column:

@@ -383,7 +383,7 @@ def invoice_backfill_latest(spark: SparkSession, tables_dir: str, clock_ms: int
     """Results re-enriched against the latest tables, written as the next
     snapshot of the corrected results table (``table_path``, a new folder
     by default); readers of the newest snapshot switch in one step."""
-    env = envelope_frame(spark, tables_dir, clock_ms, as_of=False, with_document=False)
+    env = envelope_frame(spark, tables_dir, clock_ms, as_of=False, with_items=False, with_document=False)
     rows = env.select(*FILE_KEY, "invoiceId", "salesman", "city", "country", "status", "totalAmount",
                       "processedAt")
     path = table_path or os.path.join(_folder(spark, "invoice-backfill"), "results_latest")
