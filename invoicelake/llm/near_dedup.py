@@ -14,7 +14,8 @@ Copies with the same words are folded first.  Signatures are cut into bands;
 in every band that several texts share, each of them is compared with one of
 them, not with all.  Pairs that the signatures make plausible are
 verified by the exact overlap of their bags, and verified links are joined
-into classes.
+into classes.  Further looks compare the texts with others of their bands, no pair
+twice, until one finds no link between two classes.
 """
 
 from __future__ import annotations
@@ -189,7 +190,8 @@ def nearest_before(places: np.ndarray, seen: int, reach: int) -> np.ndarray:
     """Per place from ``seen`` on, the place among the ``reach`` before it in its band that is of
     another class and whose probe differs least, if in no more than half of its slots.
 
-    ``places`` has the rows band, number, root and probe, sorted by band; the result is pairs of numbers.
+    ``places`` has the rows band, number, root and probe, sorted by band; the result has the rows
+    number, the partner's class, slots that differ and the partner's number.
     """
     band, number, root, probe = places
     fewest, partner = np.full(len(band), 9), np.zeros(len(band), dtype=np.int64)
@@ -207,7 +209,8 @@ def nearest_before(places: np.ndarray, seen: int, reach: int) -> np.ndarray:
         nearer = slots < fewest[other]
         fewest[other[nearer]], partner[other[nearer]] = slots[nearer], other[nearer] - away
     chosen = np.flatnonzero(fewest < 9)
-    return np.sort(np.stack([number[chosen], number[partner[chosen]]]), axis=0)
+    found = partner[chosen]
+    return np.stack([number[chosen], root[found], fewest[chosen], number[found]])
 
 
 def neighbour_pairs(places: DataFrame, reach: int = 32) -> DataFrame:
@@ -216,18 +219,22 @@ def neighbour_pairs(places: DataFrame, reach: int = 32) -> DataFrame:
     The places are sorted by band and rank across all tasks, and each text is paired with the
     nearest of the ``reach`` texts before it in its band.  So a band that a third of all texts
     share costs no more a text than a small one, and its texts are spread over many tasks.
+    Of the partners that a text finds in one class, the nearest stands for the class.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail = np.zeros((4, 0), dtype=np.int64)
         for batch in batches:
             rows = np.concatenate([tail, np.stack([batch.column(i).to_numpy() for i in range(4)])], axis=1)
-            pairs = np.unique(nearest_before(rows, tail.shape[1], reach), axis=1)
+            found = nearest_before(rows, tail.shape[1], reach)
             tail = rows[:, -reach:]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["text", "class", "differ", "partner"])
 
-    return (places.repartitionByRange("band", "rank").sortWithinPartitions("band", "rank")
-            .select("band", "number", "root", "probe").mapInArrow(pair, "a bigint, b bigint").distinct())
+    found = (places.repartitionByRange("band", "rank").sortWithinPartitions("band", "rank")
+             .select("band", "number", "root", "probe")
+             .mapInArrow(pair, "text bigint, class bigint, differ bigint, partner bigint"))
+    nearest = found.groupBy("text", "class").agg(F.min(F.struct("differ", "partner"))["partner"].alias("partner"))
+    return nearest.select(F.least("text", "partner").alias("a"), F.greatest("text", "partner").alias("b")).distinct()
 
 
 @F.arrow_udf(DoubleType())
@@ -267,7 +274,9 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
     described = stored(describe_texts(documents, key, text), "texts")
     texts = stored(described.where(F.col("signature").isNotNull()).groupBy("copy").agg(F.first("signature").alias("signature"))
                    .withColumn("number", F.monotonically_increasing_id()), "signatures")
-    pairs = stored(plausible_pairs(texts.withColumn("root", F.col("number")), 0, threshold), "pairs-0")
+    least = threshold - 4 * (threshold * (1 - threshold) / SIZE) ** 0.5  # a true link suggests less once in 30,000
+    compared = stored(compare(neighbour_pairs(band_places(texts.withColumn("root", F.col("number")), 0)), texts), "pairs-0")
+    pairs = compared.where(F.col("suggests") >= least)
     # Later looks need only the texts that the first found like any other, and their bags.
     paired = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct(), "number"), "paired")
     copies = paired.select("copy")
@@ -276,11 +285,12 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
     bags = stored(described.where(F.col("bag").isNotNull()).select("copy", "bag").join(copies, "copy", "left_semi")
                   .dropDuplicates(["copy"]).join(paired.select("copy", "number"), "copy").drop("copy"), "bags")
     side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
+    # Most texts join their class by their closest partner, so the first look verifies no others.
+    pairs = stored(closest_pairs(pairs), "closest")
+    settled = compared.where(F.col("suggests") < least).select("a", "b").unionByName(pairs)
     roots, turn = None, 0
     while True:
-        # Most texts join their class by their closest partner, so the first look verifies no others.
-        chosen = pairs if turn else closest_pairs(pairs)
-        links = stored(chosen.join(side("a"), "a").join(side("b"), "b")
+        links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
                        .where(overlap("bag_a", "bag_b") >= threshold).select("a", "b"), f"links-{turn}")
         if not links.isEmpty():
             if roots is not None:
@@ -293,7 +303,10 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
         if roots is not None:
             known = (paired.join(roots.withColumnRenamed("node", "number"), "number", "left")
                      .withColumn("root", F.coalesce("root", "number")))
-        pairs = stored(plausible_pairs(known, turn, threshold), f"pairs-{turn}")
+        fresh = neighbour_pairs(band_places(known, turn)).join(settled, ["a", "b"], "left_anti")
+        compared = stored(compare(fresh, paired), f"pairs-{turn}")
+        pairs = compared.where(F.col("suggests") >= least).select("a", "b")
+        settled = settled.unionByName(compared.select("a", "b"))
 
     numbers = texts.select("copy", F.col("number").alias("root"))
     if roots is not None:
@@ -310,14 +323,11 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
         F.coalesce("n_texts", F.lit(1)).alias("n_texts"), (alone | (F.col("first.row") == F.col("row"))).alias("keep"))
 
 
-def plausible_pairs(texts: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of numbered texts of different ``root`` whose signatures
-    allow for ``threshold``, and the similarity they ``suggest``."""
-    spread = 4 * (threshold * (1 - threshold) / SIZE) ** 0.5  # a true link falls below it once in 30,000
+def compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of numbered texts and the similarity that their signatures ``suggest``."""
     side = lambda name: texts.select(F.col("number").alias(name), F.col("signature").alias(f"signature_{name}"))
-    return (neighbour_pairs(band_places(texts, turn)).join(side("a"), "a").join(side("b"), "b")
-            .select("a", "b", agreement("signature_a", "signature_b").alias("suggests"))
-            .where(F.col("suggests") >= threshold - spread))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .select("a", "b", agreement("signature_a", "signature_b").alias("suggests")))
 
 
 def closest_pairs(pairs: DataFrame) -> DataFrame:
