@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
-from invoicelake.operators.lookup import (DEFAULT_BROADCAST_BYTES, DEFAULT_SALT_BUCKETS,
+from invoicelake.operators.lookup import (DEFAULT_BROADCAST_BYTES, DEFAULT_HOT_PROBES, DEFAULT_SALT_BUCKETS,
                                           interval_lookup, materialize, table_bytes)
 from invoicelake.operators.products import product_version_history
 from invoicelake.operators.sellers import seller_version_history, stored_seller_versions
@@ -45,10 +45,11 @@ class Lookups:
     """
 
     def __init__(self, products: Callable[[], DataFrame], sellers: Callable[[], DataFrame],
-                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, salt_buckets: int = DEFAULT_SALT_BUCKETS):
+                 broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                 hot_probes: int = DEFAULT_HOT_PROBES):
         self._build = {"products": products, "sellers": sellers}
         self._tables: dict[str, tuple[DataFrame, int]] = {}
-        self.broadcast_bytes, self.salt_buckets = broadcast_bytes, salt_buckets
+        self.broadcast_bytes, self.salt_buckets, self.hot_probes = broadcast_bytes, salt_buckets, hot_probes
 
     def _table(self, name: str) -> tuple[DataFrame, int]:
         if name not in self._tables:
@@ -94,20 +95,20 @@ def seller_lookup_table(history: DataFrame, as_of: bool) -> DataFrame:
 
 def build_lookups(products: DataFrame, seller_messages: DataFrame, as_of: bool = True,
                   broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                  salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
+                  salt_buckets: int = DEFAULT_SALT_BUCKETS, hot_probes: int = DEFAULT_HOT_PROBES) -> Lookups:
     """Version tables from the raw product rows and landed seller messages."""
     return Lookups(
         lambda: product_lookup_table(product_version_history(products), as_of),
         lambda: seller_lookup_table(seller_version_history(stored_seller_versions(seller_messages)), as_of),
-        broadcast_bytes, salt_buckets)
+        broadcast_bytes, salt_buckets, hot_probes)
 
 
 def lookups_from_versions(product_history: DataFrame, seller_history: DataFrame, as_of: bool = True,
                           broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                          salt_buckets: int = DEFAULT_SALT_BUCKETS) -> Lookups:
+                          salt_buckets: int = DEFAULT_SALT_BUCKETS, hot_probes: int = DEFAULT_HOT_PROBES) -> Lookups:
     """Lookups from version histories."""
     return Lookups(lambda: product_lookup_table(product_history, as_of),
-                   lambda: seller_lookup_table(seller_history, as_of), broadcast_bytes, salt_buckets)
+                   lambda: seller_lookup_table(seller_history, as_of), broadcast_bytes, salt_buckets, hot_probes)
 
 
 def invoices_with_id(parsed: DataFrame) -> DataFrame:
@@ -138,12 +139,12 @@ def seller_enrichment(invoices: DataFrame, lookups: Lookups) -> DataFrame:
     if lookups.seller_bytes <= lookups.broadcast_bytes:
         looked = interval_lookup(rows, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
                                  FILE_KEY, lookups.broadcast_bytes, lookups.salt_buckets,
-                                 lookups.seller_bytes)
+                                 lookups.seller_bytes, lookups.hot_probes)
     else:
         probes = rows.select(*FILE_KEY, "seller_ssn").where(F.col("seller_ssn").isNotNull())
         found = interval_lookup(probes, lookups.sellers, F.col("seller_ssn"), "ssn", F.col("modified_at"),
                                 FILE_KEY, lookups.broadcast_bytes, lookups.salt_buckets,
-                                lookups.seller_bytes).drop("seller_ssn")
+                                lookups.seller_bytes, lookups.hot_probes).drop("seller_ssn")
         looked = rows.join(found, FILE_KEY, "left").withColumn(
             "_lk_found", F.coalesce("_lk_found", F.lit(False)))
     status = F.when(F.col("seller_checked"),
@@ -182,7 +183,7 @@ def item_enrichment(items: DataFrame, lookups: Lookups) -> DataFrame:
     category text."""
     looked = interval_lookup(items, lookups.products, F.col("item_id"), "sku", F.col("modified_at"),
                              FILE_KEY + ["pos"], lookups.broadcast_bytes, lookups.salt_buckets,
-                             lookups.product_bytes)
+                             lookups.product_bytes, lookups.hot_probes)
     el = F.col("element")
     status = F.when(F.col("has_item"),
                     F.when(F.col("_lk_found"), F.lit(FOUND)).otherwise(F.lit(NOT_FOUND)))

@@ -7,10 +7,10 @@ at most one version and a left join never drops or multiplies a probe.
 Join strategy: the version table is materialised (which also cuts its
 lineage) and measured: its row count and the bytes of its values.  A table
 within ``broadcast_bytes`` is broadcast, so the probes are never shuffled.  Beyond that the join is a sort-merge join
-on ``(key, salt)``: probes get a salt from a hash of their identity and the
-versions are copied once per salt, so one hot key is spread over
-``salt_buckets`` tasks instead of one.  Versions are far fewer than probes,
-which makes the copies cheap.
+on ``(key, salt)``: the probes of each key are counted, and those of a key with more than
+``hot_probes`` get a salt from a hash of their identity.  Only the versions of such keys are
+copied, once per salt, so a hot key is spread over ``salt_buckets`` tasks and the others
+cost no more than in a plain join.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from invoicelake.session import shared_root
 
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 DEFAULT_SALT_BUCKETS = 32
+DEFAULT_HOT_PROBES = 1_000_000
 # Per-row overhead assumed on top of the value bytes (row header, offsets).
 ROW_OVERHEAD_BYTES = 64
 
@@ -64,9 +65,24 @@ def table_bytes(df: DataFrame) -> int:
     return int(value or 0)
 
 
+def hot_keys(probes: DataFrame, key: str, hot_probes: int) -> DataFrame:
+    """``hot_key``: the keys of more than ``hot_probes`` probes.  There is at most one for
+    every ``hot_probes`` probes, which keeps the table small enough to broadcast."""
+    counts = probes.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key")).count()
+    return materialize(counts.where(F.col("count") > hot_probes).select("hot_key"))
+
+
+def salted_versions(versions: DataFrame, key: str, hot: DataFrame, salt_buckets: int) -> DataFrame:
+    """The versions with ``_lk_vsalt``: one copy per salt for a hot key, one row with salt 0 for any other."""
+    last = F.when(F.col("hot_key").isNotNull(), salt_buckets - 1).otherwise(0)
+    return (versions.join(F.broadcast(hot), F.col(key) == F.col("hot_key"), "left")
+            .withColumn("_lk_vsalt", F.explode(F.sequence(F.lit(0), last))).drop("hot_key"))
+
+
 def interval_lookup(probes: DataFrame, versions: DataFrame, probe_key: Column, version_key: str,
                     at: Column, salt_of: list[str], broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS, measured: int | None = None) -> DataFrame:
+                    salt_buckets: int = DEFAULT_SALT_BUCKETS, measured: int | None = None,
+                    hot_probes: int = DEFAULT_HOT_PROBES) -> DataFrame:
     """Left-join every probe to the version of its key valid at ``at``.
 
     ``versions`` needs ``version_key``, ``valid_from`` and ``valid_to``; its
@@ -85,10 +101,11 @@ def interval_lookup(probes: DataFrame, versions: DataFrame, probe_key: Column, v
         cond = (F.col(pk) == F.col("_lk_vkey")) & in_range
         out = p.join(v, cond, "left")
     else:
+        hot = hot_keys(p.select(pk), pk, hot_probes)
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_of]), F.lit(salt_buckets)).cast("int")
-        p = p.withColumn("_lk_salt", salt)
-        v = (versions.withColumnRenamed(version_key, "_lk_vkey")
-             .withColumn("_lk_vsalt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))))
+        p = (p.join(F.broadcast(hot.withColumnRenamed("hot_key", "_lk_hot")), F.col(pk) == F.col("_lk_hot"), "left")
+             .withColumn("_lk_salt", F.when(F.col("_lk_hot").isNotNull(), salt).otherwise(0)).drop("_lk_hot"))
+        v = salted_versions(versions.withColumnRenamed(version_key, "_lk_vkey"), "_lk_vkey", hot, salt_buckets)
         cond = ((F.col(pk) == F.col("_lk_vkey")) & (F.col("_lk_salt") == F.col("_lk_vsalt"))
                 & in_range)
         out = p.join(v, cond, "left").drop("_lk_salt", "_lk_vsalt")
