@@ -58,7 +58,8 @@ def read_landed_messages(spark: SparkSession, folder: str, pattern: str = "*") -
 def stream_landed_messages(spark: SparkSession, folder: str, pattern: str = "*",
                            max_files_per_trigger: int | None = None) -> DataFrame:
     configure(spark)
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", pattern)
+    reader = (spark.readStream.format("binaryFile").option("pathGlobFilter", pattern)
+              .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _messages(reader.load(folder))

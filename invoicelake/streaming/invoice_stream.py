@@ -24,6 +24,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from invoicelake.operators.enrich import FILE_KEY, lookups_from_versions
 from invoicelake.operators.envelopes import envelopes, log_records
@@ -47,14 +48,12 @@ ENVELOPE_STREAM_COLUMNS = ["file_name", "modified_at", "original_invoice_id", "s
                            "seller_version", "items_found"]
 
 
-def _feeds(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def _feeds(listing: DataFrame, prod: DataFrame, sell: DataFrame) -> DataFrame:
     """The three feeds as one stream of tagged records, each record once:
     invoice files by ``(file_name, modified_at)``, product rows by ``id``
     and messages by ``message_id``."""
-    listing = read_table_stream(spark, tables_dir, INVOICE_FILES, max_files_per_trigger)
+    spark = listing.sparkSession
     inv = listing.where(is_invoice_file(F.col("file_name")))
-    prod = read_table_stream(spark, tables_dir, PRODUCTS, max_files_per_trigger)
-    sell = read_table_stream(spark, tables_dir, SELLER_MESSAGES, max_files_per_trigger)
     no_product = F.lit(None).cast(_struct(spark, SCHEMAS[PRODUCTS])).alias("product")
     no_message = F.lit(None).cast(_struct(spark, SCHEMAS[SELLER_MESSAGES])).alias("message")
     no_file = [F.lit(None).cast("string").alias("content")]
@@ -100,8 +99,9 @@ class InvoiceStreamJob:
         write_batch(parsed.select(*FILE_KEY, disposition(F.col("readable")).alias("disposition")),
                     self.path("ledger"), batch_id, ["disposition"])
 
-        p_rows = read_batches(spark, self.path("product_rows"))
-        s_rows = read_batches(spark, self.path("seller_version_log"))
+        # Before the first product or seller has come, the batch's own empty rows stand in.
+        p_rows, s_rows = (own if (stored := read_batches(spark, self.path(name))) is None else stored
+                          for name, own in (("product_rows", products), ("seller_version_log", versions)))
         p_hist = product_version_history(p_rows.select(*PRODUCT_COLUMNS))
         s_hist = seller_version_history(s_rows.select(*SELLER_VERSION_COLUMNS))
         look = lookups_from_versions(p_hist, s_hist, as_of=True)
@@ -138,15 +138,25 @@ def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def start_invoice_stream(job: InvoiceStreamJob, listing: DataFrame, products: DataFrame, messages: DataFrame,
+                         checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
+    """Start ``job`` on any three streams with the columns of the invoice listing,
+    the product rows and the seller messages.  With ``every`` (such as ``"10 seconds"``) it
+    looks for new records at that interval until it is stopped; without, it
+    ends when it has processed everything available."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (_feeds(listing, products, messages).writeStream.foreachBatch(job.process)
+            .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
+
+
 def run_invoice_stream(spark: SparkSession, tables_dir: str, out_root: str, checkpoint_dir: str,
                        clock_ms: int = DEFAULT_CLOCK_MS, max_files_per_trigger: int | None = None) -> InvoiceStreamJob:
     """Process everything available (``availableNow``) and stop; running it
     again with the same checkpoint resumes after the last committed batch."""
     job = InvoiceStreamJob(spark, out_root, clock_ms)
-    query = (_feeds(spark, tables_dir, max_files_per_trigger).writeStream
-             .foreachBatch(job.process).option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    listing, products, messages = (read_table_stream(spark, tables_dir, name, max_files_per_trigger)
+                                   for name in (INVOICE_FILES, PRODUCTS, SELLER_MESSAGES))
+    start_invoice_stream(job, listing, products, messages, checkpoint_dir).awaitTermination()
     return job
 
 

@@ -5,8 +5,11 @@ import tempfile
 
 from invoicelake.operators.invoices import parse_invoices
 from invoicelake.operators.sellers import seller_versions
-from invoicelake.sources.folders import (read_drop_folder, read_landed_messages, stream_drop_folder)
+from invoicelake.sources.folders import (read_drop_folder, read_landed_messages, stream_drop_folder,
+                                         stream_landed_messages)
 from invoicelake.sources.invoice_files import invoice_files
+from invoicelake.streaming.invoice_stream import InvoiceStreamJob, start_invoice_stream, stream_results
+from invoicelake.tables import PRODUCTS, SCHEMAS
 from tests.helpers import rows
 
 
@@ -60,3 +63,23 @@ def test_landed_messages(spark):
         f.write(b"<r><ssn>2</ssn><city>K\xf8ge</city></r>")
     got = {r["ssn"]: r for r in rows(seller_versions(read_landed_messages(spark, folder)))}
     assert got["1"]["city"] == "Oslo" and got["2"]["city"] == "K�ge"
+
+
+def test_flow_runs_on_folders_until_stopped(spark):
+    invoices, messages, products, out, state = (tempfile.mkdtemp(prefix="run-flow-") for _ in range(5))
+    # Made-up invoice and seller for the test.
+    _drop(messages, "1.xml", "<SubmitSellerRequest><ssn>111-22-3333</ssn><sellerName>Ida</sellerName><city>Bergen</city>"
+          "<country>Norway</country></SubmitSellerRequest>", 1_767_225_600)
+    _drop(invoices, "a.json", '{"invoiceId": "A-1", "total": 5, "seller": {"ssn": "111-22-3333"}, "items": []}', 1_767_225_660)
+    job = InvoiceStreamJob(spark, out)
+    query = start_invoice_stream(job, stream_drop_folder(spark, invoices), spark.readStream.schema(SCHEMAS[PRODUCTS]).parquet(products),
+                                 stream_landed_messages(spark, messages), state, every="1 second")
+    try:
+        query.processAllAvailable()
+        _drop(invoices, "b.json", '{"invoiceId": "B-1", "total": 7, "seller": {"ssn": "111-22-3333"}}', 1_767_225_720)
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = {r["invoiceId"]: (r["city"], r["totalAmount"]) for r in rows(stream_results(spark, job))}
+    assert got == {"A-1": ("Bergen", 5.0), "B-1": ("Bergen", 7.0)}
