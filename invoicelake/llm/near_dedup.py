@@ -10,12 +10,11 @@ arrival counts if its weight lies below the count.  Arrivals are drawn in
 order of time and only until every slot has one, so that a signature costs
 little more than one random number for each run of words.
 
-Copies with the same words are folded first.  Signatures are cut into bands;
-in every band that several texts share, each of them is compared with one of
-them, not with all.  Pairs that the signatures make plausible are
-verified by the exact overlap of their bags, and verified links are joined
-into classes.  Further looks compare the texts with others of their bands, no pair
-twice, until one finds no link between two classes.
+Copies with the same words are folded first.  Signatures are cut into bands.
+A first look compares each text with one other of each of its bands: pairs that the
+signatures make plausible are verified by the exact overlap of their bags, and
+verified links are joined into classes.  That settles most bands.  In every band that
+still holds several classes, all texts are then compared with each other by their bags.
 """
 
 from __future__ import annotations
@@ -35,7 +34,7 @@ from invoicelake.session import run_folder
 
 SHINGLE = 5
 SIZE = 128
-BANDS = [(5, 25), (12, 10), (24, 5)]  # slots in a band, and how many such bands; together they cover all slots
+BANDS = [(5, 25), (12, 10), (24, 5)]  # slots in a band, and how many such bands; a wide band holds a whole narrow one
 GOLDEN, ODD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -159,10 +158,9 @@ def describe_texts(documents: DataFrame, key: str, text: str, remembered: int =
     return described.select("of.key", F.monotonically_increasing_id().alias("row"), "of.content", "copy", "signature", "bag")
 
 
-def band_places(texts: DataFrame, turn: int) -> DataFrame:
+def band_places(texts: DataFrame, bands: list[tuple[int, int]]) -> DataFrame:
     """Per numbered text and band: the ``band`` (a hash of its slots), a ``rank``
-    that orders the texts of a band at random, and a ``probe`` of 16 other slots.
-    Order and probe change from turn to turn."""
+    that orders the texts of a band at random, and a ``probe`` of 16 other slots."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,13 +168,13 @@ def band_places(texts: DataFrame, turn: int) -> DataFrame:
                 continue
             number, root = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (0, 1))
             slots = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(number), -1).astype(np.uint64)
-            rank = mix(number.astype(np.uint64) * ODD + np.uint64(turn))
-            for n, (width, first) in enumerate((w, i * w) for w, count in BANDS for i in range(count)):
+            rank = mix(number.astype(np.uint64) * ODD)
+            for n, (width, first) in enumerate((w, i * w) for w, count in bands for i in range(count)):
                 band = np.full(len(number), n, dtype=np.uint64)
                 for i in range(first, first + width):
                     band = mix(band * ODD + slots[:, i] + GOLDEN)
                 probe = np.zeros(len(number), dtype=np.uint64)
-                for i in range(first + width + 16 * turn, first + width + 16 * turn + 16):
+                for i in range(first + width, first + width + 16):
                     probe = (probe << np.uint64(4)) | (slots[:, i % SIZE] & np.uint64(15))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x.view(np.int64)) for x in (band, rank, number, root, probe)],
@@ -275,38 +273,36 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, key: str = "doc_i
     texts = stored(described.where(F.col("signature").isNotNull()).groupBy("copy").agg(F.first("signature").alias("signature"))
                    .withColumn("number", F.monotonically_increasing_id()), "signatures")
     least = threshold - 4 * (threshold * (1 - threshold) / SIZE) ** 0.5  # a true link suggests less once in 30,000
-    compared = stored(compare(neighbour_pairs(band_places(texts.withColumn("root", F.col("number")), 0)), texts), "pairs-0")
+    compared = stored(compare(neighbour_pairs(band_places(texts.withColumn("root", F.col("number")), BANDS)), texts), "pairs")
     pairs = compared.where(F.col("suggests") >= least)
-    # Later looks need only the texts that the first found like any other, and their bags.
-    paired = stored(texts.join(pairs.select(F.explode(F.array("a", "b")).alias("number")).distinct(), "number"), "paired")
-    copies = paired.select("copy")
-    if paired.count() <= broadcast_rows:
-        copies = F.broadcast(copies)
-    bags = stored(described.where(F.col("bag").isNotNull()).select("copy", "bag").join(copies, "copy", "left_semi")
-                  .dropDuplicates(["copy"]).join(paired.select("copy", "number"), "copy").drop("copy"), "bags")
-    side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
     # Most texts join their class by their closest partner, so the first look verifies no others.
     pairs = stored(closest_pairs(pairs), "closest")
-    settled = compared.where(F.col("suggests") < least).select("a", "b").unionByName(pairs)
-    roots, turn = None, 0
-    while True:
-        links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
-                       .where(overlap("bag_a", "bag_b") >= threshold).select("a", "b"), f"links-{turn}")
-        if not links.isEmpty():
-            if roots is not None:
-                links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-            roots = connected_components(spark, links, f"{folder}/classes-{turn}")
-        elif turn:
-            break  # a look at all bands found no pair that links two classes
-        turn += 1
-        known = paired.withColumn("root", F.col("number"))
+
+    def with_bags(rows: DataFrame, name: str) -> DataFrame:
+        """The ``number`` and ``bag`` of the texts numbered in ``rows``."""
+        wanted = stored(texts.select("copy", "number").join(rows.select("number").distinct(), "number"), f"{name}-wanted")
+        copies = F.broadcast(wanted.select("copy")) if wanted.count() <= broadcast_rows else wanted.select("copy")
+        return stored(described.where(F.col("bag").isNotNull()).select("copy", "bag").join(copies, "copy", "left_semi")
+                      .dropDuplicates(["copy"]).join(wanted, "copy").drop("copy"), name)
+
+    bags = with_bags(pairs.select(F.explode(F.array("a", "b")).alias("number")), "bags")
+    side = lambda name: bags.select(F.col("number").alias(name), F.col("bag").alias(f"bag_{name}"))
+    links = stored(pairs.join(side("a"), "a").join(side("b"), "b")
+                   .where(overlap("bag_a", "bag_b") >= threshold).select("a", "b"), "links")
+    roots = None if links.isEmpty() else connected_components(spark, links, f"{folder}/classes")
+
+    known = texts.withColumn("root", F.col("number"))
+    if roots is not None:
+        known = (texts.join(roots.withColumnRenamed("node", "number"), "number", "left")
+                 .withColumn("root", F.coalesce("root", "number")))
+    places = band_places(known, BANDS[:1]).select("band", "rank", "number", "root")
+    mixed = stored(mixed_bands(places), "mixed")
+    places = stored(places.join(F.broadcast(mixed) if mixed.count() <= broadcast_rows else mixed, "band"), "places")
+    more = stored(links_between_classes(places, with_bags(places, "mixed-bags"), threshold), "more-links")
+    if not more.isEmpty():
         if roots is not None:
-            known = (paired.join(roots.withColumnRenamed("node", "number"), "number", "left")
-                     .withColumn("root", F.coalesce("root", "number")))
-        fresh = neighbour_pairs(band_places(known, turn)).join(settled, ["a", "b"], "left_anti")
-        compared = stored(compare(fresh, paired), f"pairs-{turn}")
-        pairs = compared.where(F.col("suggests") >= least).select("a", "b")
-        settled = settled.unionByName(compared.select("a", "b"))
+            more = more.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        roots = connected_components(spark, more, f"{folder}/all-classes")
 
     numbers = texts.select("copy", F.col("number").alias("root"))
     if roots is not None:
@@ -338,6 +334,100 @@ def closest_pairs(pairs: DataFrame) -> DataFrame:
             .where((F.col("of_a") == 1) | (F.col("of_b") == 1)).select("a", "b"))
 
 
+def mixed_bands(places: DataFrame, part: int = 1000) -> DataFrame:
+    """The ``band`` of texts of different classes, and in how many ``parts`` of about ``part`` texts
+    it is dealt.  Of bands with the same texts, one."""
+    return (places.groupBy("band").agg(F.count("*").alias("texts"), F.bit_xor(F.xxhash64("number")).alias("same"),
+                                       F.min("root").alias("lowest"), F.max("root").alias("highest"))
+            .where(F.col("lowest") < F.col("highest")).groupBy("texts", "same").agg(F.min("band").alias("band"))
+            .select("band", F.ceil(F.col("texts") / part).cast("int").alias("parts")))
+
+
+def shared_numbers(bags: list[np.ndarray]) -> np.ndarray:
+    """How many numbers each two bags share."""
+    n = len(bags)
+    number, owner = np.concatenate(bags), np.repeat(np.arange(n), [len(b) for b in bags])
+    order = np.argsort(number, kind="stable")
+    number, owner = number[order], owner[order]
+    new = np.concatenate([[True], number[1:] != number[:-1]])
+    held = np.diff(np.append(np.flatnonzero(new), len(number)))  # by how many bags
+    common = held > max(8, n // 16)
+    own = np.repeat(common, held)
+    # numbers in few bags: count the pairs of their bags
+    column, row = np.cumsum(new)[~own], owner[~own]
+    shared, at, away = np.zeros(n * n, dtype=np.float32), np.arange(len(row)), 1
+    while len(at := at[at >= away]) and len(at := at[column[at] == column[at - away]]):
+        np.add.at(shared, row[at] * n + row[at - away], np.float32(1))
+        away += 1
+    shared = shared.reshape(n, n)
+    shared += shared.T.copy()
+    # numbers in many bags: multiply the tables of which bag holds which number
+    column, row = np.repeat(np.cumsum(common) - 1, held)[own], owner[own]
+    for low in range(0, int(common.sum()), 1024):
+        inside = slice(*np.searchsorted(column, [low, low + 1024]))
+        table = np.zeros((n, 1024), dtype=np.float32)
+        table[row[inside], column[inside] - low] = 1
+        shared += table @ table.T
+    return shared
+
+
+def spanning_links(bags: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
+    """Links between similar bags, as few as join all that a chain of similar bags joins."""
+    sizes, shared = np.array([len(b) for b in bags]), shared_numbers(bags)
+    alike = shared / (sizes[:, None] + sizes - shared.astype(np.float64)) >= threshold
+    unseen, links = np.ones(len(bags), dtype=bool), []
+    for start in range(len(bags)):
+        waiting = [start] if unseen[start] else []
+        unseen[start] = False
+        while waiting:
+            own = waiting.pop()
+            found = np.flatnonzero(alike[own] & unseen)
+            unseen[found] = False
+            links += [(own, other) for other in found]
+            waiting.extend(found)
+    return links
+
+
+def links_between_classes(places: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that join all similar texts of different classes that share a band.
+
+    Every two parts of a band meet in one group, so each text is compared with all others of its
+    bands, whatever their size, and no group is larger than two parts.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(rows: pa.RecordBatch) -> list[tuple[int, int]]:
+            number, root = rows.column(1).to_numpy(), rows.column(2).to_numpy()
+            if (root == root[0]).all():
+                return []
+            own = [np.frombuffer(b, np.uint32) for b in rows.column(3).to_pylist()]
+            return [(number[a], number[b]) for a, b in spanning_links(own, threshold) if root[a] != root[b]]
+
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rest = batch if rest is None else pa.concat_batches([rest, batch])
+            group = rest.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(group[1:] != group[:-1]) + 1).tolist()]
+            found = [pair for a, b in zip(edges, edges[1:]) for pair in linked(rest.slice(a, b - a))]
+            rest = rest.slice(edges[-1])
+            yield as_links(found)
+        if rest is not None:
+            yield as_links(linked(rest))
+
+    def as_links(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x) for x in np.array(found, dtype=np.int64).reshape(-1, 2).T.copy()], ["a", "b"])
+
+    own, other = F.pmod("rank", "parts").cast("int"), F.col("other")
+    meetings = (places.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                .where((F.col("parts") == 1) | (other != own))
+                .select(F.xxhash64("band", F.least(own, other), F.greatest(own, other)).alias("group"), "number", "root"))
+    return (meetings.join(bags, "number").select("group", "number", "root", "bag")
+            .repartition("group").sortWithinPartitions("group").mapInArrow(link, "a bigint, b bigint").distinct())
+
+
 def keep_one(documents: DataFrame, classes: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``documents`` that ``near_duplicates`` marks to keep, with
     all their columns; of rows equal in key and text, one."""

@@ -89,6 +89,17 @@ def test_near_duplicate_classes_equal_brute_force(spark, small_tables):
     assert found == {i: find(i) for i in bags}
 
 
+def test_similar_texts_are_found_among_many_nearly_similar_ones(spark):
+    """A third of the texts or more share a band, and all but a few pairs are just not similar enough."""
+    rng = random.Random(5)
+    draw = lambda n: [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+    boilerplate, texts, pairs = draw(400), 2000, 8
+    both = [draw(9) for _ in range(texts)]
+    rows = [(i, " ".join(boilerplate + both[i % texts] + draw(44)), "en", "s", 0) for i in range(texts + pairs)]
+    found = {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {i: i % texts for i in range(texts + pairs)}
+
+
 def test_one_row_of_each_class_stays(spark, odd_documents):
     classes = near_dedup.near_duplicates(spark, odd_documents)
     assert classes.count() == odd_documents.count()
