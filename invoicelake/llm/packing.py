@@ -12,6 +12,8 @@ Each task packs its own rows, so no row moves between tasks.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -27,10 +29,12 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 def load_vocabulary(path: str) -> tiktoken.Encoding:
     """A byte-level BPE vocabulary from a file of ranks: a token in base64 and its id in each line.
-    Names of special tokens in a text are ordinary text."""
+    The tokenizer's JSON file of the same name, beside it, has the special tokens."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as described:
+        special = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenSequences:
@@ -82,9 +86,9 @@ def pack(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str =
     """One row a piece of a document: ``key``, ``piece``, ``start``, ``length``,
     ``ids_crc32``, ``sequence_id``, ``offset`` and, if asked for, the ``ids`` (little-endian, 32 bits each).
 
-    A document is the ids of its text by the ``vocabulary`` file and the id ``end``; a null text counts
-    as empty.  Repeated rows are packed each.  A sequence holds its pieces without
-    gaps and belongs to one task.  A task leaves at most ``open_sequences`` sequences
+    A document is the ids of its text by the ``vocabulary`` file and the id ``end``; the name of a special
+    token in a text is that token.  A null text counts as empty.
+    Repeated rows are packed each.  A sequence holds its pieces without gaps and belongs to one task.  A task leaves at most ``open_sequences`` sequences
     with room, however much it packs.
     """
     kind = documents.schema[key].dataType.simpleString()
@@ -95,7 +99,7 @@ def pack(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str =
         for batch in batches:
             found, ids = [], []
             for row, content in enumerate(batch.column(1).to_pylist()):
-                coded = encoding.encode_to_numpy(content or "", disallowed_special=()).astype("<u4").tobytes() + closing
+                coded = encoding.encode_to_numpy(content or "", allowed_special="all").astype("<u4").tobytes() + closing
                 for piece, (start, size) in enumerate(pieces(len(coded) // 4, length)):
                     own = coded[4 * start:4 * (start + size)]
                     found.append((row, piece, start, size, zlib.crc32(own)))

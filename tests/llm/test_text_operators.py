@@ -110,7 +110,6 @@ def test_one_row_of_each_class_stays(spark, odd_documents):
 
 def test_pieces_hold_the_ids_of_the_tokenizer(spark, odd_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     odd = odd_documents.where("doc_id in (1, 3, 4, 7)").unionByName(odd_documents.limit(1).withColumns(
         {"doc_id": F.lit(99).cast("bigint"), "text": F.lit("  a\n\n b's <|endoftext|> é　x 12!  ")}))
     texts = {r["doc_id"]: r["text"] for r in odd.collect()}
