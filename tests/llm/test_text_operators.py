@@ -100,6 +100,18 @@ def test_similar_texts_are_found_among_many_nearly_similar_ones(spark):
     assert found == {i: i % texts for i in range(texts + pairs)}
 
 
+def test_texts_without_a_partner_in_the_first_look_are_still_compared(spark, odd_documents, monkeypatch):
+    first_look, looks = near_dedup.neighbour_pairs, []
+
+    def finds_nothing_at_first(places):
+        looks.append(places)
+        return first_look(places).limit(0) if len(looks) == 1 else first_look(places)
+
+    monkeypatch.setattr(near_dedup, "neighbour_pairs", finds_nothing_at_first)
+    found = near_dedup.near_duplicates(spark, odd_documents.where("doc_id in (1, 2, 10)"))
+    assert {r["doc_id"]: r["class_id"] for r in found.collect()} == {1: 1, 2: 1, 10: 10}
+
+
 def test_one_row_of_each_class_stays(spark, odd_documents):
     classes = near_dedup.near_duplicates(spark, odd_documents)
     assert classes.count() == odd_documents.count()
