@@ -75,7 +75,9 @@ def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     whose length differs from the query's.
     """
     rows, asked = usable(vectors, key, vector), usable(queries, key, vector)
-    chosen = (rows.withColumn("draw", F.xxhash64("id")).orderBy("draw", "id").limit(pivots).collect())
+    drawn = rows.withColumn("draw", F.xxhash64("vector"))  # equal vectors are one pivot
+    draws = [r["draw"] for r in drawn.select("draw").distinct().orderBy("draw").limit(pivots).collect()]
+    chosen = drawn.where(F.col("draw").isin(draws)).dropDuplicates(["draw"]).orderBy("draw").collect()
     found = None
     waiting: list[tuple[int, list[float]]] = []
     for row in asked.toLocalIterator():
@@ -103,16 +105,27 @@ def _nearest_in_shards(rows: DataFrame, queries: list, pivots: list, count: int,
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], vectors[order]
         (asked, wanted), own_pivots = shared.value[0][vectors.shape[1]], shared.value[1][vectors.shape[1]]
-        norms = np.linalg.norm(vectors, axis=1)
-        index = PermutationIndex(vectors / norms[:, None], own_pivots if len(own_pivots) else unit(vectors[:1]), places)
         most = max(least, int(np.ceil(compared * len(ids))))
+        # Equal vectors are indexed once; each has its smallest ids, one more than asked for as the query may be among them.
+        same: dict[bytes, list[int]] = {}
+        for row, v in enumerate(vectors):
+            own = same.setdefault(v.tobytes(), [])
+            if len(own) <= count:
+                own.append(row)
+        holders = list(same.values())
+        holder_ids, vectors = [ids[own] for own in holders], vectors[[own[0] for own in holders]]
+        first_ids, norms = np.array([own[0] for own in holder_ids]), np.linalg.norm(vectors, axis=1)
+        index = PermutationIndex(vectors / norms[:, None], own_pivots if len(own_pivots) else unit(vectors[:1]), places)
         out = []
         for query, v in zip(asked, wanted):
             near = index.nearest(v / np.linalg.norm(v), most)
-            near = near[ids[near] != query]
             score = (vectors[near] * v).sum(axis=1) / (norms[near] * np.linalg.norm(v))  # alike for equal vectors
-            best = np.lexsort((ids[near], -score))[:count]
-            out.append((np.full(len(best), query), ids[near][best], score[best]))
+            best = np.lexsort((first_ids[near], -score))[:count + 1]
+            found = [holder_ids[i] for i in near[best]]
+            found, score = np.concatenate(found), np.repeat(score[best], [len(own) for own in found])
+            found, score = found[found != query], score[found != query]
+            best = np.lexsort((found, -score))[:count]
+            out.append((np.full(len(best), query), found[best], score[best]))
         columns = [np.concatenate(c) for c in zip(*out)]
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
 

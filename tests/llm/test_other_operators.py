@@ -61,3 +61,15 @@ def test_neighbours_found_against_brute_force(spark):
         if query == 100:
             assert own == [101, 102, 103, 104, 105]
     assert len(found) == 300 and hits / 300 >= 0.9
+
+
+def test_copies_of_one_vector_do_not_hide_the_neighbours_of_others(spark):
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=(6000, 16))
+    vectors[:2000] = vectors[0]
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    asked = 2000 + np.argsort(-(units[2000:] @ units[0]))[100:400:10]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id BIGINT, embedding ARRAY<DOUBLE>").coalesce(1)
+    found = neighbours.search(frame, frame.where(F.col("vec_id").isin(asked.tolist())), least=1).collect()
+    exact = {(q, i) for q in asked.tolist() for i in [i for i in np.argsort(-(units @ units[q]), kind="stable") if i != q][:5]}
+    assert len(exact & {(r["query_id"], r["id"]) for r in found}) >= 0.9 * len(exact)
