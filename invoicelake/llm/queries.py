@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.llm import (decontaminate, html_text, language_id, lm_score, near_dedup, neighbours, packing, quality,
-                             sharding, url_filter)
+                             sharding, token_alignment, token_counts, url_filter)
 
 
 def read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -25,8 +25,8 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string")) % folds
 
 
-def vocabulary_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def vocabulary_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -113,3 +113,17 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     vectors = read(spark, tables, "embeddings").select("vec_id", "embedding")
     found = neighbours.search(vectors, vectors.where(F.col("vec_id") % 50 == 0))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """The tokens of every document, whether it exceeds a context of 4,096, and how many characters fit in it."""
+    documents = read(spark, tables, "documents")
+    counted = documents.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+                               token_counts.token_budget(F.col("text"), vocabulary_file("piece_bpe_32k.model"), 4096).alias("counts"))
+    return counted.select("doc_id", "n_bytes", "counts.n_tokens", (F.col("counts.n_tokens") > 4096).alias("over_limit"), "counts.n_fitting")
+
+
+def document_token_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, weighed by how widespread each link is."""
+    return token_alignment.align_tokens(spark, read(spark, tables, "documents"), vocabulary_file("byte_bpe_50k.json"),
+                                        vocabulary_file("piece_bpe_32k.model"))
