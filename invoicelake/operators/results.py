@@ -20,7 +20,7 @@ def result_flatten(records: DataFrame, value_col: str = "value", keep: tuple[str
     """Envelope records to flat results rows, with the columns ``keep`` as they are.  A record whose value is not a
     JSON object is skipped; JSON null text reads as null, a missing amount
     or time as 0."""
-    staged = with_columns_once(records.select(value_col, *keep), {"_v": F.try_parse_json(F.col(value_col))},
+    staged = with_columns_once(records.select(value_col, *keep), {"_v": J.strict_json(F.col(value_col))[1]},
                                drop=[value_col]).where(J.is_object(F.col("_v")))
     seller = "$.raw_data.seller"
     return staged.select(

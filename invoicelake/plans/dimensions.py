@@ -1,10 +1,9 @@
 """Keeping the product and seller lookup tables current.
 
-Both jobs append new versions to a version log and rewrite the latest
-table from the previous latest table plus the new versions only, so the
-work per poll or micro-batch grows with what arrived, not with history.
-Each latest table is a new snapshot folder per poll or batch; readers take
-the newest, so a reader never sees a half-written table.
+Both jobs append new versions to a version log and merge them into the latest
+table, of which only the buckets of the new keys are rewritten.  So the work per
+poll or micro-batch grows with what arrived, not with history, and a reader
+never sees a half-written table (see :mod:`invoicelake.streaming.keyed_table`).
 """
 
 from __future__ import annotations
@@ -12,27 +11,31 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from invoicelake.operators.products import PRODUCT_COLUMNS, product_key_filter, products_latest_by_sku
-from invoicelake.operators.sellers import (SELLER_VERSION_COLUMNS, decode_messages, extract_sellers,
-                                           seller_key_filter, sellers_latest_by_ssn)
+from invoicelake.operators.products import product_key_filter, products_latest_by_sku
+from invoicelake.operators.sellers import decode_messages, extract_sellers, seller_key_filter, sellers_latest_by_ssn
 from invoicelake.session import configure
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
-from invoicelake.streaming.tables import newest_batch, read_batches, write_batch
+from invoicelake.streaming.keyed_table import KeyedTable
+from invoicelake.streaming.tables import write_batch
 from invoicelake.tables import PRODUCTS, SELLER_MESSAGES, read_table, read_table_stream
 
-PRODUCT_LATEST_COLUMNS = ["sku", "id", "name", "category", "price_usd", "stock", "created_at"]
-SELLER_LATEST_COLUMNS = ["ssn", "message_id", "received_at", "sellerName", "city", "country"]
+PRODUCT_LATEST_SCHEMA = ("sku STRING, id BIGINT, name STRING, category STRING, price_usd DECIMAL(12,2), stock INT, "
+                         "created_at TIMESTAMP_NTZ")
+SELLER_LATEST_SCHEMA = "ssn STRING, message_id STRING, received_at TIMESTAMP, sellerName STRING, city STRING, country STRING"
 
 
-def _newest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    return newest_batch(spark, path)
+def latest_products(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(root, "latest"), PRODUCT_LATEST_SCHEMA, "sku")
+
+
+def latest_sellers(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, os.path.join(root, "latest"), SELLER_LATEST_SCHEMA, "ssn")
 
 
 def product_poll_once(spark: SparkSession, products: DataFrame, root: str) -> int:
     """One poll: read rows past the mark, append the kept ones to the
-    version log, rewrite the latest table and persist the new mark.
+    version log, merge them into the latest table and persist the new mark.
     Returns the number of rows polled."""
     polls, last_id = load_mark(spark, os.path.join(root, "mark"))
     polled = poll_products(products, last_id).persist()
@@ -40,11 +43,7 @@ def product_poll_once(spark: SparkSession, products: DataFrame, root: str) -> in
     if n:
         poll = polls + 1
         write_batch(product_key_filter(polled), os.path.join(root, "version_log"), poll)
-        latest_path = os.path.join(root, "latest")
-        previous = _newest_snapshot(spark, latest_path)
-        fresh = product_key_filter(polled).select(*PRODUCT_COLUMNS)
-        merged = fresh if previous is None else fresh.unionByName(previous.select(*PRODUCT_COLUMNS))
-        write_batch(products_latest_by_sku(merged).select(*PRODUCT_LATEST_COLUMNS), latest_path, poll)
+        latest_products(spark, root).merge(product_key_filter(polled), products_latest_by_sku, poll)
         save_mark(spark, os.path.join(root, "mark"), poll, next_mark(polled, last_id))
     polled.unpersist()
     return n
@@ -57,10 +56,7 @@ def product_catalog_sync(spark: SparkSession, tables_dir: str, root: str) -> Dat
     products = read_table(spark, tables_dir, PRODUCTS)
     while product_poll_once(spark, products, root):
         pass
-    latest = _newest_snapshot(spark, os.path.join(root, "latest"))
-    if latest is None:
-        return spark.createDataFrame([], products.schema).select(*PRODUCT_LATEST_COLUMNS)
-    return latest.select(*PRODUCT_LATEST_COLUMNS)
+    return latest_products(spark, root).read()
 
 
 def seller_registry_sync(spark: SparkSession, tables_dir: str, root: str, checkpoint_dir: str,
@@ -71,27 +67,15 @@ def seller_registry_sync(spark: SparkSession, tables_dir: str, root: str, checkp
     stopping the stream."""
     configure(spark)
     raw = read_table_stream(spark, tables_dir, SELLER_MESSAGES, max_files_per_trigger)
-    log_path, latest_path = os.path.join(root, "version_log"), os.path.join(root, "latest")
+    log_path, latest = os.path.join(root, "version_log"), latest_sellers(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         versions = seller_key_filter(extract_sellers(decode_messages(batch))).persist()
         write_batch(versions, log_path, batch_id)
-        previous = read_batches(spark, latest_path)
-        if previous is not None:
-            previous = previous.where(F.col("batch_id") < batch_id)
-            top = previous.agg(F.max("batch_id")).first()[0]
-            previous = None if top is None else previous.where(F.col("batch_id") == top)
-        fresh = versions.select(*SELLER_VERSION_COLUMNS)
-        if previous is not None:
-            fresh = fresh.unionByName(previous.select(*SELLER_LATEST_COLUMNS), allowMissingColumns=True)
-        write_batch(sellers_latest_by_ssn(fresh).select(*SELLER_LATEST_COLUMNS), latest_path, batch_id)
+        latest.merge(versions, sellers_latest_by_ssn, batch_id)
         versions.unpersist()
 
     query = (raw.dropDuplicates(["message_id"]).writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
-    latest = _newest_snapshot(spark, latest_path)
-    if latest is None:
-        return spark.createDataFrame([], "ssn STRING, message_id STRING, received_at TIMESTAMP, "
-                                         "sellerName STRING, city STRING, country STRING")
-    return latest.select(*SELLER_LATEST_COLUMNS)
+    return latest.read()

@@ -21,7 +21,7 @@ from invoicelake.operators.envelopes import ERROR, PROCESSED, envelopes, log_rec
 from invoicelake.operators.invoices import invoice_parse_view, quarantine, write_ledger
 from invoicelake.operators.products import (product_key_filter, product_version_history,
                                             products_latest_by_sku)
-from invoicelake.operators.results import append_results, result_flatten, results_scan
+from invoicelake.operators.results import RESULT_COLUMNS, RESULTS_SCHEMA, append_results, result_flatten, results_scan
 from invoicelake.operators.sellers import (decode_messages, extract_sellers, seller_key_filter,
                                            seller_message_rejects, seller_version_history,
                                            seller_versions, seller_xml_extract, sellers_latest_by_ssn,
@@ -31,15 +31,17 @@ from invoicelake.plans.dimensions import product_catalog_sync, seller_registry_s
 from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, Flow, envelope_frame, lookups,
                                       parsed_invoices)
 from invoicelake.session import configure, run_folder
-from invoicelake.sources.invoice_files import read_invoice_files, run_invoice_file_source
+from invoicelake.sources.invoice_files import invoice_files, read_invoice_files, run_invoice_file_source
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
-from invoicelake.sources.record_log import load_position, save_position, scan_from, with_positions
+from invoicelake.sources.record_log import index_new_records, load_position, save_position, scan_from
 from invoicelake.streaming.invoice_stream import run_invoice_stream, stream_envelopes, stream_results
 from invoicelake.streaming.monitoring_stream import run_log_filter_stream, run_rate_stream
-from invoicelake.streaming.tables import newest_batch, write_snapshot
+from invoicelake.streaming.processing_order import run_in_processing_order
+from invoicelake.streaming.register import sync_invoice_register
+from invoicelake.streaming.tables import newest_snapshot, read_batches, write_snapshot
 from invoicelake.streaming.results_stream import run_report_stream, run_result_ingest
 from invoicelake.streaming.sources import run_seller_message_source
-from invoicelake.tables import (EXCHANGE_RATES, INGEST_EVENTS, LINEAGE_EVENTS, LOG_LINES, PRODUCTS, SELLER_MESSAGES,
+from invoicelake.tables import (EXCHANGE_RATES, INGEST_EVENTS, INVOICE_FILES, LINEAGE_EVENTS, LOG_LINES, PRODUCTS, SELLER_MESSAGES,
                                 read_table)
 
 
@@ -63,7 +65,7 @@ def invoice_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     path = os.path.join(_folder(spark, "invoice-quarantine"), "ledger")
     write_ledger(quarantine(read_invoice_files(spark, tables_dir)), path)
-    return spark.read.parquet(path).select("file_name", "modified_at", "disposition")
+    return spark.read.schema("file_name STRING, modified_at TIMESTAMP, disposition STRING").parquet(path)
 
 
 def invoice_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,17 +97,20 @@ def seller_message_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_log_scan(spark: SparkSession, tables_dir: str, start: str | int = "earliest",
                     state: str | None = None) -> DataFrame:
     """Invoice files as an ordered record log, read from the position kept in the folder
-    ``state``, or from ``start`` if there is none yet; the last position returned is saved."""
+    ``state``, or from ``start`` if there is none yet; the last position returned is saved.
+    Scans with the same ``state`` return each file once, also one that turns up late."""
     configure(spark)
-    position = os.path.join(state or _folder(spark, "record-log"), "position")
+    state = state or _folder(spark, "record-log")
+    position = os.path.join(state, "position")
     saved = load_position(spark, position)
     start = start if saved == "earliest" else saved
-    files = read_invoice_files(spark, tables_dir)
-    log = with_positions(files.select("modified_at", "file_name", "content"), ["modified_at", "file_name"])
-    scanned = scan_from(log, start).select("position", F.col("file_name").alias("key"),
-                                           F.col("content").alias("value"))
-    save_position(spark, position, scanned, start)
-    return scanned
+    listing = read_table(spark, tables_dir, INVOICE_FILES)
+    index = index_new_records(invoice_files(listing), ["modified_at", "file_name"], os.path.join(state, "index"))
+    wanted = scan_from(index, start)
+    save_position(spark, position, wanted, start)
+    # Only the texts of the wanted files are read on.
+    return invoice_files(listing.join(wanted, FILE_KEY, "left_semi")).join(wanted, FILE_KEY).select(
+        "position", F.col("file_name").alias("key"), F.col("content").alias("value"))
 
 
 # ------------------------------------------------------ parse and dimensions
@@ -242,7 +247,8 @@ def result_log_sink(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAUL
     records = log_records(envelope_frame(spark, tables_dir, clock_ms))
     (records.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
-    return spark.read.parquet(path).where(F.col("run_id") == run_id).select("key", "modified_at", "value")
+    stored = spark.read.schema("key STRING, modified_at TIMESTAMP, value STRING, run_id STRING").parquet(path)
+    return stored.where(F.col("run_id") == run_id).drop("run_id")
 
 
 def result_flatten_query(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS) -> DataFrame:
@@ -279,9 +285,16 @@ def invoice_enrichment_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def enrichment_by_processing_order(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices enriched with the versions the stream had stored when each
-    invoice was processed, the feeds being delivered in arrival order."""
-    return invoice_enrichment_stream(spark, tables_dir)
+    """Invoices enriched with the versions that were stored when each was
+    handled, whatever the times of both."""
+    root = _folder(spark, "processing-order")
+    return run_in_processing_order(spark, tables_dir, root, os.path.join(root, "checkpoint"))
+
+
+def invoice_register_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for each invoice as last sent, kept current as files arrive."""
+    root = _folder(spark, "invoice-register")
+    return sync_invoice_register(spark, tables_dir, root, os.path.join(root, "checkpoint"))
 
 
 def invoice_stream_processing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,8 +310,7 @@ def result_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     log_dir = os.path.join(root, "envelope_log")
     log_records(envelope_frame(spark, tables_dir)).write.mode("overwrite").parquet(log_dir)
     results = run_result_ingest(spark, log_dir, root, os.path.join(root, "checkpoint"))
-    return spark.read.parquet(results).select("id", "invoiceId", "salesman", "city", "country", "status",
-                                              "totalAmount", "processedAt")
+    return read_batches(spark, results, RESULTS_SCHEMA).select(*RESULT_COLUMNS)
 
 
 # -------------------------------------------------------------- reports
@@ -388,7 +400,7 @@ def invoice_backfill_latest(spark: SparkSession, tables_dir: str, clock_ms: int
                       "processedAt")
     path = table_path or os.path.join(_folder(spark, "invoice-backfill"), "results_latest")
     write_snapshot(rows, path)
-    return newest_batch(spark, path)
+    return newest_snapshot(spark, path)
 
 
 def product_miss_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Record logs: ordered records read from the earliest one or from a saved
 position.
 
-Positions are the 1-based rank of a record in log order.  They are computed
-without a single-partition window: the records are range-sorted and
+A record gets its position once, when a scan first sees it, and an index of the
+records' keys keeps it: the first scan numbers them from 1 in log order, a later one goes
+on from the last position.  So a record that turns up late, with a time between
+others, comes with the next scan, and no record comes twice.
+
+Ranks are computed without a single-partition window: the keys are range-sorted and
 materialised, each partition counts its rows, and a partition's offset is
 the sum of the counts before it (one row per partition).
 """
@@ -33,6 +37,20 @@ def with_positions(records: DataFrame, order: list[str]) -> DataFrame:
             .drop("_mid", "_part", "_row", "_off"))
 
 
+def index_new_records(records: DataFrame, order: list[str], path: str) -> DataFrame:
+    """Give the next positions to the records that the index at ``path`` doesn't hold, and return the whole
+    index: the columns ``order``, which name a record and are never null, and ``position``."""
+    spark = records.sparkSession
+    schema = ", ".join([f"{name} {records.schema[name].dataType.simpleString()}" for name in order] + [POSITION_SCHEMA])
+    read = lambda: spark.read.schema(schema).parquet(path)
+    known, new, last = read_if_written(read), records.select(*order).distinct(), 0
+    if known is not None:
+        new = new.join(known, order, "left_anti")
+        last = known.agg(F.max("position")).first()[0] or 0
+    with_positions(new, order).select(*order, (F.col("position") + last).alias("position")).write.mode("append").parquet(path)
+    return read()
+
+
 def scan_from(log: DataFrame, start: str | int = "earliest") -> DataFrame:
     """Records after a saved position (all of them for ``'earliest'``)."""
     if start == "earliest":

@@ -31,7 +31,7 @@ from invoicelake.operators.envelopes import envelopes, log_records
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
 from invoicelake.operators.products import PRODUCT_COLUMNS, product_version_history
-from invoicelake.operators.results import RESULT_COLUMNS, with_ids
+from invoicelake.operators.results import RESULT_COLUMNS, RESULTS_SCHEMA, with_ids
 from invoicelake.operators.sellers import (SELLER_VERSION_COLUMNS, decode_messages, extract_sellers,
                                            seller_key_filter, seller_version_history)
 from invoicelake.plans.frames import DEFAULT_CLOCK_MS
@@ -46,9 +46,12 @@ FEED_INVOICE, FEED_PRODUCT, FEED_SELLER = "invoice", "product", "seller"
 ENVELOPE_STREAM_COLUMNS = ["file_name", "modified_at", "original_invoice_id", "status", "total_amount",
                            "original_status", "error_message", "seller_lookup_status",
                            "seller_version", "items_found"]
+ENVELOPE_STREAM_SCHEMA = ("file_name STRING, modified_at TIMESTAMP, original_invoice_id STRING, status STRING, total_amount DOUBLE, "
+                          "original_status STRING, error_message STRING, seller_lookup_status STRING, seller_version STRING, "
+                          "items_found INT")
 
 
-def _feeds(listing: DataFrame, prod: DataFrame, sell: DataFrame) -> DataFrame:
+def tagged_feeds(listing: DataFrame, prod: DataFrame, sell: DataFrame) -> DataFrame:
     """The three feeds as one stream of tagged records, each record once:
     invoice files by ``(file_name, modified_at)``, product rows by ``id``
     and messages by ``message_id``."""
@@ -145,7 +148,7 @@ def start_invoice_stream(job: InvoiceStreamJob, listing: DataFrame, products: Da
     looks for new records at that interval until it is stopped; without, it
     ends when it has processed everything available."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (_feeds(listing, products, messages).writeStream.foreachBatch(job.process)
+    return (tagged_feeds(listing, products, messages).writeStream.foreachBatch(job.process)
             .option("checkpointLocation", checkpoint_dir).trigger(**trigger).start())
 
 
@@ -161,8 +164,8 @@ def run_invoice_stream(spark: SparkSession, tables_dir: str, out_root: str, chec
 
 
 def stream_envelopes(spark: SparkSession, job: InvoiceStreamJob) -> DataFrame:
-    return read_batches(spark, job.path("envelopes")).select(*ENVELOPE_STREAM_COLUMNS)
+    return read_batches(spark, job.path("envelopes"), ENVELOPE_STREAM_SCHEMA).select(*ENVELOPE_STREAM_COLUMNS)
 
 
 def stream_results(spark: SparkSession, job: InvoiceStreamJob) -> DataFrame:
-    return read_batches(spark, job.path("results")).select(*RESULT_COLUMNS)
+    return read_batches(spark, job.path("results"), RESULTS_SCHEMA).select(*RESULT_COLUMNS)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from invoicelake.functions import json as J
 from invoicelake.operators.reports import money_sum
 from invoicelake.operators.results import RESULT_COLUMNS, result_flatten
-from invoicelake.streaming.tables import newest_batch, read_batches, write_batch, write_snapshot
+from invoicelake.streaming.tables import newest_snapshot, read_batches, write_batch, write_snapshot
+from invoicelake.tables import read_if_written
 
 LOG_SCHEMA = "key STRING, modified_at TIMESTAMP, value STRING"
 
@@ -33,7 +34,7 @@ def run_result_ingest(spark: SparkSession, log_dir: str, out_root: str, checkpoi
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        ok = J.is_object(F.try_parse_json(F.col("value")))
+        ok = F.coalesce(J.is_object(J.strict_json(F.col("value"))[1]), F.lit(False))
         write_batch(batch.where(~ok), skipped, batch_id)
         rows = result_flatten(batch.withColumnRenamed("key", "file_name"), keep=("file_name", "modified_at"))
         base = _id_base(spark, results, batch_id)
@@ -63,6 +64,8 @@ def run_report_stream(spark: SparkSession, results_dir: str, keys: list[str], ou
     arrive.  Each invoice file counts once, also if its batch is written again
     after a stop.  The state is checkpointed; each trigger adds a snapshot of
     the whole report.  Returns the newest, largest total first."""
+    if read_if_written(lambda: spark.read.schema(RESULTS_STREAM_SCHEMA).parquet(results_dir)) is None:
+        write_batch(spark.createDataFrame([], RESULTS_STREAM_SCHEMA), results_dir, 0)  # no result has been stored yet
     reader = spark.readStream.schema(RESULTS_STREAM_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -76,4 +79,7 @@ def run_report_stream(spark: SparkSession, results_dir: str, keys: list[str], ou
              .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     query.awaitTermination()
     order = [F.desc("totalAmount")] + [F.asc_nulls_last(k) for k in keys]
-    return newest_batch(spark, out_dir).select(*keys, "totalAmount").orderBy(*order)
+    report = newest_snapshot(spark, out_dir)
+    if report is None:
+        report = spark.createDataFrame([], agg.schema)
+    return report.select(*keys, "totalAmount").orderBy(*order)

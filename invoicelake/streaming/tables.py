@@ -1,9 +1,12 @@
-"""Batch-partitioned tables written from ``foreachBatch``."""
+"""Batch-partitioned tables written from ``foreachBatch``, and tables replaced as a whole."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from invoicelake.tables import read_if_written
 
@@ -17,9 +20,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str]
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """All batches written so far, or None before the first one."""
-    reader = spark.read.schema(schema + ", batch_id BIGINT") if schema else spark.read
-    return read_if_written(lambda: reader.parquet(path))
+    """All batches written so far.  Before the first row an empty table with the columns
+    of ``schema``, or None without it."""
+    if schema is None:
+        return read_if_written(lambda: spark.read.parquet(path))
+    schema += ", batch_id BIGINT"
+    stored = read_if_written(lambda: spark.read.schema(schema).parquet(path))
+    return spark.createDataFrame([], schema) if stored is None else stored
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -29,21 +36,32 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
             .select(*keys, "_r.*"))
 
 
-def newest_batch(spark: SparkSession, path: str) -> DataFrame | None:
-    """The rows of the newest batch (or snapshot) written so far."""
-    stored = read_batches(spark, path)
-    if stored is None:
+def _last_snapshot(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The number and schema of the last whole snapshot."""
+    listed = read_if_written(lambda: spark.read.schema("version BIGINT, columns STRING").json(f"{path}-snapshots"))
+    return None if listed is None else listed.agg(F.max(F.struct("version", "columns"))).first()[0]
+
+
+def newest_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of the newest snapshot, which may be none; None before the first."""
+    last = _last_snapshot(spark, path)
+    if last is None:
         return None
-    top = stored.agg(F.max("batch_id")).first()[0]
-    return stored.where(F.col("batch_id") == top).drop("batch_id")
+    version, columns = last
+    schema = T.StructType.fromJson(json.loads(columns))
+    stored = read_if_written(lambda: spark.read.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())])).parquet(path))
+    return spark.createDataFrame([], schema) if stored is None else stored.where(F.col("batch_id") == version).drop("batch_id")
 
 
 def write_snapshot(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the next snapshot of the table at ``path``.  Readers
-    of :func:`newest_batch` switch to it only once it is fully committed,
-    so the table is replaced in one step.  Returns the snapshot number."""
-    stored = read_batches(df.sparkSession, path)
-    top = None if stored is None else stored.agg(F.max("batch_id")).first()[0]
-    version = 0 if top is None else int(top) + 1
+    """Write ``df`` as the next snapshot of the table at ``path``, also if it has no rows.
+    Its number is listed beside the table once all rows are written, so readers of
+    :func:`newest_snapshot` switch in one step, and a stop midway changes nothing for them.
+    Returns the snapshot's number."""
+    spark = df.sparkSession
+    last = _last_snapshot(spark, path)
+    version = 0 if last is None else last[0] + 1
     write_batch(df, path, version)
+    spark.createDataFrame([(version, df.schema.json())], "version BIGINT, columns STRING").coalesce(1).write.mode("append").json(
+        f"{path}-snapshots")
     return version
