@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +38,20 @@ def load_vocabulary(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Ids of texts by a vocabulary file (see :func:`load_vocabulary`)."""
+
+    def __init__(self, path: str):
+        self.fast, self.described, self.patient = load_vocabulary(path), f"{os.path.splitext(path)[0]}.json", None
+
+    def ids(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern search gives up on about a million blanks in a row; this one doesn't
+            self.patient = self.patient or Tokenizer.from_file(self.described)
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids)
+
+
 class OpenSequences:
     """At most ``most`` unfinished sequences, found by their free space."""
 
@@ -95,11 +110,11 @@ def pack(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str =
     closing = np.array([end], dtype="<u4").tobytes()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, space = load_vocabulary(vocabulary), OpenSequences(length, open_sequences)
+        encoder, space = Encoder(vocabulary), OpenSequences(length, open_sequences)
         for batch in batches:
             found, ids = [], []
             for row, content in enumerate(batch.column(1).to_pylist()):
-                coded = encoding.encode_to_numpy(content or "", allowed_special="all").astype("<u4").tobytes() + closing
+                coded = encoder.ids(content or "").astype("<u4").tobytes() + closing
                 for piece, (start, size) in enumerate(pieces(len(coded) // 4, length)):
                     own = coded[4 * start:4 * (start + size)]
                     found.append((row, piece, start, size, zlib.crc32(own)))

@@ -142,6 +142,12 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, odd_documents):
         assert end <= 2048
 
 
+def test_a_million_blanks_are_encoded():
+    text = "a" + " " * 2_000_000 + "b"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert packing.Encoder(queries.vocabulary_file()).ids(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_held_out_accuracy(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents = queries.read(spark, tables, "documents").select("doc_id", "lang")
