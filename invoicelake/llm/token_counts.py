@@ -16,7 +16,7 @@ its words, with the tokens before the word added.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -44,7 +44,7 @@ class PrefixTables:
         self.encode = SentencePieceProcessor(model_proto=described.SerializeToString()).encode
         names = [p.piece for p in described.pieces if p.type == p.NORMAL]
         self.ids = {name: ids for name, ids in zip(names, self.encode(names, num_threads=1)) if len(ids) == 1}
-        self.openings = {name[:n] for name in names for n in range(1, len(name))}
+        self.longest = max(map(len, self.ids))
         if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names):
             self.words = re.compile(r"(?s).+")
         elif any("\n" in name for name in names):
@@ -52,6 +52,7 @@ class PrefixTables:
         else:
             self.words = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
         self.remembered, self.tables, self.neighbours = remembered, {}, {}
+        self.previous = "", [0], [""]
 
     def _ids(self, token: str) -> list[int]:
         """The id of a token, or for a character without its own those of its bytes."""
@@ -72,22 +73,46 @@ class PrefixTables:
         known = self.tables.get(word)
         if known is not None:
             return known
-        counts, last = [0] * (len(word) + 1), [""] * (len(word) + 1)
-        for begin in range(len(word)):
-            before = last[begin]
-            for end in range(begin + 1, len(word) + 1):
+        previous, counts, last = self.previous
+        shared = 0  # the counts of a common start are those of the word before
+        for own, other in zip(word, previous):
+            if own != other:
+                break
+            shared += 1
+        counts, last = counts[:shared + 1], last[:shared + 1]
+        ids, neighbours, longest = self.ids, self.neighbours, self.longest
+        for end in range(shared + 1, len(word) + 1):
+            for begin in range(end - longest if end > longest else 0, end):
                 token = word[begin:end]
-                own = self.ids.get(token)
-                if (own or end == begin + 1) and not last[end] and (not before or self._stay_apart(before, token)):
-                    counts[end], last[end] = counts[begin] + len(own or self._ids(token)), token
-                if token not in self.openings:
-                    break
+                if token in ids or begin == end - 1:
+                    before = last[begin]
+                    apart = not before or neighbours.get((before, token))
+                    if apart or apart is None and self._stay_apart(before, token):
+                        counts.append(counts[begin] + len(ids.get(token) or self._ids(token)))
+                        last.append(token)
+                        break
+        self.previous = word, counts, last
         if len(word) <= 64:
             if len(self.tables) >= self.remembered:
                 self.tables.clear()
             self.tables[word] = counts
         return counts
 
+    def learn(self, texts: list[str]) -> None:
+        """Have the tables of these texts' words at hand.  In alphabetical order each word goes on from the one before."""
+        new = {word for text in texts for word in self.words.findall(self.start + text.replace(" ", SPACE))}
+        for word in sorted(new.difference(self.tables)):
+            self.table(word)
+
+    def of_texts(self, texts: list[str], ask: Callable, at_once: int = 1000) -> list:
+        """What ``ask``, one of the two methods below, says of each text."""
+        found = []
+        for start in range(0, len(texts), at_once):
+            own = texts[start:start + at_once]
+            self.learn(own)
+            found += map(ask, own)
+        return found
+
     def of_words(self, text: str) -> list[list[int]]:
         """The tables of a text's words, the first with the space that the tokenizer puts before a text."""
         return list(map(self.table, self.words.findall(self.start + text.replace(" ", SPACE)))) if text else []
@@ -127,7 +152,7 @@ def prefix_token_counts(text: Column, model: str) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = load_tables(model)
         for texts in batches:
-            yield pa.array([tables.every_prefix(t) for t in texts.to_pylist()], pa.list_(pa.int32()))
+            yield pa.array(tables.of_texts(texts.to_pylist(), tables.every_prefix), pa.list_(pa.int32()))
 
     return count(F.coalesce(text, F.lit("")))
 
@@ -152,7 +177,7 @@ def token_budget(text: Column, model: str, budget: int) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tables = load_tables(model)
         for texts in batches:
-            found = [tables.total_and_fitting(t, budget) for t in texts.to_pylist()]
+            found = tables.of_texts(texts.to_pylist(), lambda text: tables.total_and_fitting(text, budget))
             yield pa.array([{"n_tokens": n, "n_fitting": fitting} for n, fitting in found], kind)
 
     return count(F.coalesce(text, F.lit("")))
