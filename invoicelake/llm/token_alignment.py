@@ -22,7 +22,6 @@ import hashlib
 import json
 import re
 from array import array
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -87,6 +86,7 @@ class Aligner:
         pieces_by_id = map(self.right.id_to_piece, range(self.right.get_piece_size()))
         self.right_bytes = [bytes([int(name[1:-1], 16)]) if self.right.is_byte(i) else name.replace("▁", " ").encode()
                             for i, name in enumerate(pieces_by_id)]
+        self.names = list(map(str, range(max(max(self.left_bytes) + 1, len(self.right_bytes)))))
         self.remembered, self.words, self.older = remembered, {}, {}
 
     def align(self, word: str, encoding, found) -> Alignment | None:
@@ -99,24 +99,34 @@ class Aligner:
         if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
             return None
         if not word.isascii():
-            byte_at = list(accumulate((len(c.encode()) for c in word), initial=0))
+            byte_at = list(accumulate([1 if c < "\x80" else len(c.encode()) for c in word], initial=0))
             a_ends = token_ends([begin for begin, _ in spans], a_ends, list(map(len, a_bytes)), byte_at)
             b_ends = token_ends([p.begin for p in found], b_ends, list(map(len, b_bytes)), None)
-        groups, pairs, counts, i, j = [], [], [], 0, 0
-        for end in sorted({*a_ends}.intersection(b_ends)):
-            end_i, end_j = bisect_right(a_ends, end, i), bisect_right(b_ends, end, j)
-            own_a, own_b = a[i:end_i], b[j:end_j]
-            groups.append(f"{','.join(map(str, own_a))}|{','.join(map(str, own_b))}")
-            if len(own_a) * len(own_b) <= 100:
-                own = [x << 32 | y for x in own_a for y in own_b]
-                pairs += own
-                counts += [1] * len(own)
+        names, groups, pairs, counts = self.names, [], [], []
+        i = j = first_i = first_j = 0
+        while i < len(a) and j < len(b):
+            behind = a_ends[i] - b_ends[j]
+            i, j = i + (behind <= 0), j + (behind >= 0)
+            if behind:
+                continue
+            if i - first_i == j - first_j == 1:  # most groups
+                x, y = a[first_i], b[first_j]
+                groups.append(f"{names[x]}|{names[y]}")
+                pairs.append(x << 32 | y)
+                counts.append(1)
             else:
-                own_b = Counter(own_b)
-                for x, n in Counter(own_a).items():
-                    pairs += [x << 32 | y for y in own_b]
-                    counts += [n * m for m in own_b.values()]
-            i, j = end_i, end_j
+                own_a, own_b = a[first_i:i], b[first_j:j]
+                groups.append(f"{','.join([names[x] for x in own_a])}|{','.join([names[y] for y in own_b])}")
+                if len(own_a) * len(own_b) <= 100:
+                    own = [x << 32 | y for x in own_a for y in own_b]
+                    pairs += own
+                    counts += [1] * len(own)
+                else:
+                    own_b = Counter(own_b)
+                    for x, n in Counter(own_a).items():
+                        pairs += [x << 32 | y for y in own_b]
+                        counts += [n * m for m in own_b.values()]
+            first_i, first_j = i, j
         return len(a), len(b), len(groups), sum(counts), ";".join(groups), array("q", pairs).tobytes(), array("q", counts).tobytes()
 
     def learn(self, words: set[str]) -> None:
