@@ -54,21 +54,22 @@ def with_ids(rows: DataFrame, base: int) -> DataFrame:
                        *[c for c in rows.columns if c != "id"])
 
 
-def append_results(rows: DataFrame, results_path: str, run_id: str) -> DataFrame:
-    """Append ``rows`` (the seven result values) to the results table under
+def append_results(rows: DataFrame, results_path: str, run_id: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Append ``rows`` (the seven result values, and the text columns ``keep``) to the results table under
     ``run_id``.  The table is partitioned by run, and a run overwrites only
     its own partition, so a retried append stores no extra rows.  Returns
     the appended rows as stored."""
     spark = rows.sparkSession
     base = next_id_base(spark, results_path, exclude_run=run_id)
-    staged = with_ids(rows.select(*RESULT_COLUMNS[1:]), base).withColumn("run_id", F.lit(run_id))
+    staged = with_ids(rows.select(*RESULT_COLUMNS[1:], *keep), base).withColumn("run_id", F.lit(run_id))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(results_path))
-    return read_results(spark, results_path).where(F.col("run_id") == run_id).select(*RESULT_COLUMNS)
+    return read_results(spark, results_path, keep).where(F.col("run_id") == run_id).select(*RESULT_COLUMNS, *keep)
 
 
-def read_results(spark: SparkSession, results_path: str) -> DataFrame:
-    return spark.read.schema(RESULTS_SCHEMA + ", run_id STRING").parquet(results_path)
+def read_results(spark: SparkSession, results_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    columns = [RESULTS_SCHEMA, *(f"{name} STRING" for name in keep), "run_id STRING"]
+    return spark.read.schema(", ".join(columns)).parquet(results_path)
 
 
 def results_scan(spark: SparkSession, results_path: str) -> DataFrame:

@@ -8,6 +8,7 @@ below a new run folder in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from invoicelake.operators.envelopes import ERROR, PROCESSED, envelopes, log_rec
 from invoicelake.operators.invoices import invoice_parse_view, quarantine, write_ledger
 from invoicelake.operators.products import (product_key_filter, product_version_history,
                                             products_latest_by_sku)
+from invoicelake.operators.receivables import receivables_aging as open_receivables
+from invoicelake.operators.receivables import seller_sales_reconciliation as reconcile_sales
 from invoicelake.operators.results import RESULT_COLUMNS, RESULTS_SCHEMA, append_results, result_flatten, results_scan
 from invoicelake.operators.sellers import (decode_messages, extract_sellers, seller_key_filter,
                                            seller_message_rejects, seller_version_history,
@@ -30,6 +33,7 @@ from invoicelake.plans.batch import invoice_batch_run
 from invoicelake.plans.dimensions import product_catalog_sync, seller_registry_sync
 from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, Flow, envelope_frame, lookups,
                                       parsed_invoices)
+from invoicelake.plans.results_load import load_events, load_results
 from invoicelake.session import configure, run_folder
 from invoicelake.sources.invoice_files import invoice_files, read_invoice_files, run_invoice_file_source
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
@@ -264,6 +268,13 @@ def result_table_append(spark: SparkSession, tables_dir: str, clock_ms: int = DE
     return append_results(rows, path, run_id)
 
 
+def result_load_lineage(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT_RUN_ID) -> DataFrame:
+    """Lineage events of one run of the results loader: one for each stored row, a START and a COMPLETE."""
+    root = _folder(spark, "results-load")
+    load_results(spark, result_log_sink(spark, tables_dir), root, run_id)
+    return load_events(spark.read.parquet(os.path.join(root, "lineage")))
+
+
 def results_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row stored by a full batch run."""
     run, _ = invoice_batch_run(spark, tables_dir)
@@ -421,6 +432,16 @@ def seller_asof_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.seller_asof_drift(asof, latest)
 
 
+def receivables_aging(spark: SparkSession, tables_dir: str, as_of: date | None = None) -> DataFrame:
+    """What each seller is still owed, by currency and days overdue."""
+    return open_receivables(invoice_register_sync(spark, tables_dir), as_of)
+
+
+def seller_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales reported by sellers beside those invoiced, by seller and currency."""
+    return reconcile_sales(seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)), invoice_register_sync(spark, tables_dir))
+
+
 def invoice_subtotal_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices whose stated subtotal disagrees with their items."""
     flow = Flow(spark, tables_dir)
