@@ -43,6 +43,8 @@ ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb b
                         "cookies disqus footer menu modal nav navbar navigation newsletter notice pagination popup promo "
                         "promotion related share sidebar social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE = frozenset(["article", "main"])
+WHOLE_PAGE = frozenset(["html", "body"])  # whatever their names say, they hold the main text too
+DEEPEST = 200
 # A start tag that ends an open element of the same kind.
 REPEATS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
@@ -94,21 +96,26 @@ class Node:
         return node
 
 
-def is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def is_aside(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element lies beside the main text: 2 by its kind, 1 only by a name it carries, 0 if it doesn't."""
     if tag in ASIDE or tag == "header" and not in_article:
-        return True
-    if tag in ARTICLE or "=" not in attributes:
-        return False
-    return any(word in ASIDE_NAMES for found in NAMES.findall(attributes)
-               for word in re.split(r"[^a-z0-9]+", "".join(found).lower()))
+        return 2
+    if tag in ARTICLE or tag in WHOLE_PAGE or "=" not in attributes:
+        return 0
+    return int(any(word in ASIDE_NAMES for found in NAMES.findall(attributes)
+                   for word in re.split(r"[^a-z0-9]+", "".join(found).lower())))
 
 
 def read_page(html: str) -> Node:
     """The tree of a page.  ``texts`` of a node are pairs of a number in page order
-    and the text of a block, with character references decoded and white space made single."""
+    and the text of a block, with character references decoded and white space made single.
+
+    The first article of a page is its main text also inside an element whose name suggests otherwise.
+    Elements more than ``DEEPEST`` levels deep count as part of the one that holds them."""
     root = Node("page")
     # open elements: tag, node, whether in an article, whether beside the main text
-    stack = [("", root, False, False)]
+    stack = [("", root, False, 0)]
+    has_article = False
     pieces: list[str] = []
     blocks = 0
 
@@ -150,8 +157,10 @@ def read_page(html: str) -> Node:
         if tag in EMPTY:
             continue
         aside = aside or is_aside(tag, found["attributes"], in_article)
-        in_article = in_article or tag in ARTICLE
-        node = parent if aside else parent.child(f"{tag}{'*' if in_article else ''}")
+        if tag in ARTICLE:
+            aside = aside if has_article or aside == 2 else 0
+            in_article = has_article = True
+        node = parent if aside or len(stack) > DEEPEST else parent.child(f"{tag}{'*' if in_article else ''}")
         stack.append((tag, node, in_article, aside))
     if not stack[-1][3]:
         pieces.append(html[at:])

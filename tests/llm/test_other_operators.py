@@ -1,6 +1,7 @@
 """Operators on pages, vectors and metadata, on rows made up for the tests."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from invoicelake.llm import html_text, neighbours, sharding, url_filter
@@ -73,3 +74,11 @@ def test_copies_of_one_vector_do_not_hide_the_neighbours_of_others(spark):
     found = neighbours.search(frame, frame.where(F.col("vec_id").isin(asked.tolist())), least=1).collect()
     exact = {(q, i) for q in asked.tolist() for i in [i for i in np.argsort(-(units @ units[q]), kind="stable") if i != q][:5]}
     assert len(exact & {(r["query_id"], r["id"]) for r in found}) >= 0.9 * len(exact)
+
+
+@pytest.mark.parametrize("around", ['<body class="single-post no-sidebar">{}</body>', '<div class="widget-text">{}</div>', "<div>" * 3000 + "{}"])
+def test_an_article_is_found_whatever_lies_around_it(around):
+    page = html_text.read_page(around.format("<article><p>Text</p></article>") + '<div class="related"><article>Other</article></div>')
+    wrapper = html_text.Wrapper()
+    wrapper.learn(page)
+    assert wrapper.extract(page) == "Text"
