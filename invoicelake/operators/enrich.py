@@ -165,12 +165,12 @@ def seller_columns(enriched: DataFrame) -> DataFrame:
         "seller_version")
 
 
-def item_rows(invoices: DataFrame) -> DataFrame:
+def item_rows(invoices: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of an ``items`` array: file key, ``pos``,
-    ``element`` (VARIANT), ``has_item`` and ``item_id``.  Invoices whose
-    ``items`` is absent, empty or not an array give no rows."""
+    ``element`` (VARIANT), ``has_item`` and ``item_id``, and the columns ``keep`` of the
+    invoice.  Invoices whose ``items`` is absent, empty or not an array give no rows."""
     items = J.as_array(J.field(F.col("doc"), "$.items"))
-    exploded = invoices.select(*FILE_KEY, "invoice_id", F.posexplode(items).alias("pos", "element"))
+    exploded = invoices.select(*FILE_KEY, "invoice_id", *keep, F.posexplode(items).alias("pos", "element"))
     item = J.field(F.col("element"), "$.itemId")
     return (exploded.withColumn("has_item", item.isNotNull())
             .withColumn("item_id", F.when(item.isNotNull(), J.json_text(item))))

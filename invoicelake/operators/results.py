@@ -1,8 +1,14 @@
-"""The results table: flattening envelope records, generating ids and
-appending without duplicates on retry."""
+"""The results table: flattening envelope records, generating ids,
+appending without duplicates on retry, and replacing the whole table.
+
+A rebuilt table is written to a folder of its own, which is then listed beside the table.
+Reads and appends go to the folder listed last, so they switch in one step.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +20,8 @@ RESULTS_SCHEMA = ("id BIGINT, invoiceId STRING, salesman STRING, city STRING, co
                   "status STRING, totalAmount DOUBLE, processedAt BIGINT")
 RESULT_COLUMNS = ["id", "invoiceId", "salesman", "city", "country", "status", "totalAmount",
                   "processedAt"]
+REBUILT_SCHEMA = "version BIGINT, folder STRING"
+MOST_PARTITIONS_BITS = 22  # of one append: four million
 
 
 def result_flatten(records: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -47,13 +55,38 @@ def next_id_base(spark: SparkSession, results_path: str, exclude_run: str | None
 
 
 def with_ids(rows: DataFrame, base: int) -> DataFrame:
-    """Adds a unique BIGINT ``id`` above ``base`` without a shuffle: Spark's
-    per-partition id (partition index in the high bits, row number in the
-    low bits) offset by ``base``.  Deterministic for a stable input."""
-    return rows.select((F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("id"),
+    """Adds a unique BIGINT ``id`` of at least ``base`` without a shuffle.  Deterministic for a stable input.
+
+    Spark numbers the rows of partition p from p * 2^33.  Here the row number comes first and the partition
+    second, so ids grow with the rows of the largest partition, and millions of appends fit in a BIGINT.
+    """
+    own = F.monotonically_increasing_id()
+    row, partition = own.bitwiseAND(F.lit((1 << 33) - 1)), F.shiftright(own, 33)
+    return rows.select((F.lit(base).cast("bigint") + F.shiftleft(row, MOST_PARTITIONS_BITS) + partition).alias("id"),
                        *[c for c in rows.columns if c != "id"])
 
 
+def current_results(spark: SparkSession, results_path: str) -> str:
+    """The folder that holds the rows of the results table at ``results_path`` now."""
+    listed = read_if_written(lambda: spark.read.schema(REBUILT_SCHEMA).json(f"{results_path}-rebuilt"))
+    last = None if listed is None else listed.agg(F.max(F.struct("version", "folder")).alias("last")).first()["last"]
+    return results_path if last is None else f"{results_path}-{last['folder']}"
+
+
+def replace_results(rows: DataFrame, results_path: str) -> None:
+    """Put ``rows`` (the seven result values and their ``run_id``) in the place of the whole results table, with new ids.
+
+    Readers see the table before or the one after.  A stop midway changes nothing for them, and the next call
+    starts over in a new folder.
+    """
+    spark = rows.sparkSession
+    listed = read_if_written(lambda: spark.read.schema(REBUILT_SCHEMA).json(f"{results_path}-rebuilt"))
+    version = 1 if listed is None else (listed.agg(F.max("version")).first()[0] or 0) + 1
+    folder = uuid.uuid4().hex[:12]
+    with_ids(rows.select(*RESULT_COLUMNS[1:], "run_id"), 0).write.partitionBy("run_id").parquet(f"{results_path}-{folder}")
+    spark.createDataFrame([(version, folder)], REBUILT_SCHEMA).coalesce(1).write.mode("append").json(f"{results_path}-rebuilt")
+
+
 def append_results(rows: DataFrame, results_path: str, run_id: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Append ``rows`` (the seven result values, and the text columns ``keep``) to the results table under
     ``run_id``.  The table is partitioned by run, and a run overwrites only
@@ -63,13 +96,13 @@ def append_results(rows: DataFrame, results_path: str, run_id: str, keep: tuple[
     base = next_id_base(spark, results_path, exclude_run=run_id)
     staged = with_ids(rows.select(*RESULT_COLUMNS[1:], *keep), base).withColumn("run_id", F.lit(run_id))
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(results_path))
+     .partitionBy("run_id").parquet(current_results(spark, results_path)))
     return read_results(spark, results_path, keep).where(F.col("run_id") == run_id).select(*RESULT_COLUMNS, *keep)
 
 
 def read_results(spark: SparkSession, results_path: str, keep: tuple[str, ...] = ()) -> DataFrame:
     columns = [RESULTS_SCHEMA, *(f"{name} STRING" for name in keep), "run_id STRING"]
-    return spark.read.schema(", ".join(columns)).parquet(results_path)
+    return spark.read.schema(", ".join(columns)).parquet(current_results(spark, results_path))
 
 
 def results_scan(spark: SparkSession, results_path: str) -> DataFrame:

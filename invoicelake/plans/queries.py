@@ -8,6 +8,7 @@ below a new run folder in the session's shared checkpoint folder.
 from __future__ import annotations
 
 import os
+import secrets
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,11 @@ from invoicelake.operators.enrich import (FILE_KEY, invoices_with_id, item_enric
                                           item_summary, seller_columns, seller_enrichment)
 from invoicelake.operators.envelopes import ERROR, PROCESSED, envelopes, log_records, with_raw_text
 from invoicelake.operators.invoices import invoice_parse_view, quarantine, write_ledger
+from invoicelake.operators import product_sales as S
+from invoicelake.operators.numbering import missing_invoice_numbers as gaps_in_numbering
 from invoicelake.operators.products import (product_key_filter, product_version_history,
                                             products_latest_by_sku)
+from invoicelake.operators.pseudonyms import pseudonymised
 from invoicelake.operators.receivables import receivables_aging as open_receivables
 from invoicelake.operators.receivables import seller_sales_reconciliation as reconcile_sales
 from invoicelake.operators.results import RESULT_COLUMNS, RESULTS_SCHEMA, append_results, result_flatten, results_scan
@@ -33,7 +37,7 @@ from invoicelake.plans.batch import invoice_batch_run
 from invoicelake.plans.dimensions import product_catalog_sync, seller_registry_sync
 from invoicelake.plans.frames import (DEFAULT_CLOCK_MS, DEFAULT_RUN_ID, Flow, envelope_frame, lookups,
                                       parsed_invoices)
-from invoicelake.plans.results_load import load_events, load_results
+from invoicelake.plans.results_load import load_events, load_results, rebuild_results
 from invoicelake.session import configure, run_folder
 from invoicelake.sources.invoice_files import invoice_files, read_invoice_files, run_invoice_file_source
 from invoicelake.sources.products import load_mark, next_mark, poll_products, save_mark
@@ -41,12 +45,13 @@ from invoicelake.sources.record_log import index_new_records, load_position, sav
 from invoicelake.streaming.invoice_stream import run_invoice_stream, stream_envelopes, stream_results
 from invoicelake.streaming.monitoring_stream import run_log_filter_stream, run_rate_stream
 from invoicelake.streaming.processing_order import run_in_processing_order
+from invoicelake.streaming.product_changes import sync_product_changes
 from invoicelake.streaming.register import sync_invoice_register
 from invoicelake.streaming.tables import newest_snapshot, read_batches, write_snapshot
 from invoicelake.streaming.results_stream import run_report_stream, run_result_ingest
 from invoicelake.streaming.sources import run_seller_message_source
-from invoicelake.tables import (EXCHANGE_RATES, INGEST_EVENTS, INVOICE_FILES, LINEAGE_EVENTS, LOG_LINES, PRODUCTS, SELLER_MESSAGES,
-                                read_table)
+from invoicelake.tables import (EXCHANGE_RATES, INGEST_EVENTS, INVOICE_FILES, LINEAGE_EVENTS, LOG_LINES, PRODUCT_CHANGES, PRODUCTS,
+                                SELLER_MESSAGES, read_table)
 
 
 def _folder(spark: SparkSession, job: str) -> str:
@@ -275,6 +280,12 @@ def result_load_lineage(spark: SparkSession, tables_dir: str, run_id: str = DEFA
     return load_events(spark.read.parquet(os.path.join(root, "lineage")))
 
 
+def result_log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results table rebuilt from the envelope log that a batch run left."""
+    run, _ = invoice_batch_run(spark, tables_dir)
+    return rebuild_results(spark, run.path("envelope_log"), run.path("results"))
+
+
 def results_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row stored by a full batch run."""
     run, _ = invoice_batch_run(spark, tables_dir)
@@ -442,6 +453,61 @@ def seller_sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
     return reconcile_sales(seller_versions(read_table(spark, tables_dir, SELLER_MESSAGES)), invoice_register_sync(spark, tables_dir))
 
 
+def product_change_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products of the catalogue database as its change log left them, deleted ones excepted."""
+    root = _folder(spark, "product-changes")
+    return sync_product_changes(spark, tables_dir, root, os.path.join(root, "checkpoint"))
+
+
+def missing_invoice_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps in the invoice numbering, so that lost invoices can be asked for again."""
+    return gaps_in_numbering(invoice_register_sync(spark, tables_dir))
+
+
+def invoices_pseudonymised(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Invoices for analysis, with tokens in place of personal numbers and addresses, written as a table.
+
+    Give the same ``secret`` to runs whose tokens should agree; without one, a run takes a new random secret."""
+    path = os.path.join(_folder(spark, "invoices-pseudonymised"), "invoices")
+    pseudonymised(invoices_with_id(parsed_invoices(spark, tables_dir)), secret or secrets.token_hex(32)).write.parquet(path)
+    return spark.read.schema("file_name STRING, modified_at TIMESTAMP, invoice_id STRING, seller_token STRING, buyer_token STRING, "
+                             "document STRING").parquet(path)
+
+
+def _sold_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.sold_items(invoices_with_id(parsed_invoices(spark, tables_dir)))
+
+
+def sales_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and revenue of each product and currency."""
+    latest = products_latest_by_sku(product_key_filter(read_table(spark, tables_dir, PRODUCTS)))
+    return S.sales_by_product(_sold_items(spark, tables_dir), latest)
+
+
+def stock_cover(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """How many days the stock of each product lasts at its sales of the last ``days``."""
+    versions = product_version_history(read_table(spark, tables_dir, PRODUCTS))
+    return S.stock_cover(_sold_items(spark, tables_dir), invoice_register_sync(spark, tables_dir), versions, days)
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that stand on the same invoice, each invoice as last sent."""
+    return S.products_bought_together(S.of_register(_sold_items(spark, tables_dir), invoice_register_sync(spark, tables_dir)))
+
+
+def seller_price_realisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each seller charged against the list prices at the time."""
+    versions = product_version_history(read_table(spark, tables_dir, PRODUCTS))
+    return S.seller_price_realisation(_sold_items(spark, tables_dir), invoice_register_sync(spark, tables_dir), versions,
+                                      read_table(spark, tables_dir, EXCHANGE_RATES))
+
+
+def sales_after_withdrawal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items sold although their product had been withdrawn from the catalogue."""
+    items = S.of_register(_sold_items(spark, tables_dir), invoice_register_sync(spark, tables_dir))
+    return S.sales_after_withdrawal(items, read_table(spark, tables_dir, PRODUCT_CHANGES))
+
+
 def invoice_subtotal_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoices whose stated subtotal disagrees with their items."""
     flow = Flow(spark, tables_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
 from invoicelake.operators.reports import money_sum
-from invoicelake.operators.results import RESULT_COLUMNS, result_flatten
+from invoicelake.operators.results import RESULT_COLUMNS, result_flatten, with_ids
 from invoicelake.streaming.tables import newest_snapshot, read_batches, write_batch, write_snapshot
 from invoicelake.tables import read_if_written
 
@@ -38,9 +38,7 @@ def run_result_ingest(spark: SparkSession, log_dir: str, out_root: str, checkpoi
         write_batch(batch.where(~ok), skipped, batch_id)
         rows = result_flatten(batch.withColumnRenamed("key", "file_name"), keep=("file_name", "modified_at"))
         base = _id_base(spark, results, batch_id)
-        staged = rows.select((F.lit(base).cast("bigint") + F.monotonically_increasing_id()).alias("id"),
-                             *RESULT_COLUMNS[1:], "file_name", "modified_at")
-        write_batch(staged, results, batch_id)
+        write_batch(with_ids(rows.select(*RESULT_COLUMNS[1:], "file_name", "modified_at"), base), results, batch_id)
         batch.unpersist()
 
     reader = spark.readStream.schema(LOG_SCHEMA)

@@ -18,6 +18,7 @@ INGEST_EVENTS = "ingest_events"
 LOG_LINES = "log_lines"
 LINEAGE_EVENTS = "lineage_events"
 EXCHANGE_RATES = "exchange_rates"
+PRODUCT_CHANGES = "product_changes"
 
 # Schemas of the raw inputs, used by the streaming readers.
 SCHEMAS = {
@@ -37,6 +38,8 @@ SCHEMAS = {
         "fields: ARRAY<STRUCT<name: STRING, type: STRING>>>>"),
     EXCHANGE_RATES: ("rate_id BIGINT, currency STRING, rate_date DATE, published_at TIMESTAMP, "
                      "usd_per_unit DECIMAL(18,8)"),
+    PRODUCT_CHANGES: ("change_id BIGINT, committed_at TIMESTAMP, product_id BIGINT, "
+                      "after STRUCT<sku: STRING, name: STRING, category: STRING, price_usd: DECIMAL(12,2), stock: INT>"),
 }
 
 
