@@ -51,7 +51,7 @@ from invoicelake.streaming.tables import newest_snapshot, read_batches, write_sn
 from invoicelake.streaming.results_stream import run_report_stream, run_result_ingest
 from invoicelake.streaming.sources import run_seller_message_source
 from invoicelake.tables import (EXCHANGE_RATES, INGEST_EVENTS, INVOICE_FILES, LINEAGE_EVENTS, LOG_LINES, PRODUCT_CHANGES, PRODUCTS,
-                                SELLER_MESSAGES, read_table)
+                                SCHEMAS, SELLER_MESSAGES, read_table)
 
 
 def _folder(spark: SparkSession, job: str) -> str:
@@ -588,10 +588,14 @@ def task_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.task_outages(_polls(spark, tables_dir))
 
 
-def ingest_health_panels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The health board, written as the panel table of this refresh."""
+def ingest_health_panels(spark: SparkSession, tables_dir: str, streams: tuple[str, ...] = ()) -> DataFrame:
+    """The health board, written as the panel table of this refresh.  ``streams`` are the folders of
+    invoice streams, whose ingest events are shown beside those of the connectors."""
+    polls = _polls(spark, tables_dir)
+    for root in streams:
+        polls = polls.unionByName(read_batches(spark, os.path.join(root, "ingest_events"), SCHEMAS[INGEST_EVENTS]).drop("batch_id"))
     path = os.path.join(_folder(spark, "ingest-panels"), "panels")
-    M.ingest_health_panels(_polls(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    M.ingest_health_panels(polls).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -10,7 +10,9 @@ late record is dropped).  Each micro-batch, in ``foreachBatch``:
 2. quarantines its invoice files into the ledger;
 3. enriches its readable invoices against every version stored so far,
    as of each invoice's arrival;
-4. appends envelopes, envelope log records, results rows and lineage.
+4. appends envelopes, envelope log records, results rows and lineage;
+5. records its own progress as an ingest event, so that the health board can show
+   the enrichment beside the connectors.
 
 Feeds are delivered in arrival order, so every version an invoice may see
 is stored by the time the invoice is processed, and the outcome does not
@@ -21,6 +23,8 @@ batch's own partition, so a replayed batch adds nothing twice.
 from __future__ import annotations
 
 import os
+import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +42,11 @@ from invoicelake.plans.frames import DEFAULT_CLOCK_MS
 from invoicelake.session import configure
 from invoicelake.functions.text import is_invoice_file
 from invoicelake.streaming.tables import read_batches, write_batch
-from invoicelake.tables import (INVOICE_FILES, PRODUCTS, SCHEMAS, SELLER_MESSAGES,
+from invoicelake.tables import (INGEST_EVENTS, INVOICE_FILES, PRODUCTS, SCHEMAS, SELLER_MESSAGES,
                                 read_table_stream)
 
 FEED_INVOICE, FEED_PRODUCT, FEED_SELLER = "invoice", "product", "seller"
+STREAM_CONNECTOR = "invoice-enricher"
 
 ENVELOPE_STREAM_COLUMNS = ["file_name", "modified_at", "original_invoice_id", "status", "total_amount",
                            "original_status", "error_message", "seller_lookup_status",
@@ -87,7 +92,7 @@ class InvoiceStreamJob:
         return os.path.join(self.root, name)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
+        spark, started = self.spark, time.monotonic()
         configure(spark)
         batch = batch.persist()
         products = batch.where(F.col("feed") == FEED_PRODUCT).select("product.*")
@@ -128,11 +133,21 @@ class InvoiceStreamJob:
             write_batch(events, self.path("lineage"), batch_id)
         except Exception:  # lineage must never stop the data job
             pass
+        self._record_progress(parsed, batch_id, started)
         env.unpersist()
         parsed.unpersist()
         batch.unpersist()
 
 
+    def _record_progress(self, parsed: DataFrame, batch_id: int, started: float) -> None:
+        """Append the batch to ``ingest_events``, unless it had no invoice files.  Every readable file gave an envelope;
+        unreadable files and those without an invoice id are errors."""
+        files, records, errors = parsed.agg(F.count("*"), F.count_if("readable"), F.count_if(~F.col("has_invoice_id"))).first()
+        if files:
+            event = (datetime.now(timezone.utc), STREAM_CONNECTOR, 0, records, errors, (time.monotonic() - started) * 1000, "RUNNING")
+            write_batch(self.spark.createDataFrame([event], SCHEMAS[INGEST_EVENTS]), self.path("ingest_events"), batch_id)
+
+
 def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
     stored = read_batches(spark, path)
     if stored is None:
@@ -169,3 +184,11 @@ def stream_envelopes(spark: SparkSession, job: InvoiceStreamJob) -> DataFrame:
 
 def stream_results(spark: SparkSession, job: InvoiceStreamJob) -> DataFrame:
     return read_batches(spark, job.path("results"), RESULTS_SCHEMA).select(*RESULT_COLUMNS)
+
+
+def stream_progress(spark: SparkSession, job: InvoiceStreamJob) -> DataFrame:
+    """The ingest events of the batches so far, each with the ``day`` of the first invoice file in it."""
+    days = read_batches(spark, job.path("ledger"), "file_name STRING, modified_at TIMESTAMP, disposition STRING").groupBy(
+        "batch_id").agg(F.to_date(F.min("modified_at")).alias("day"))
+    events = read_batches(spark, job.path("ingest_events"), SCHEMAS[INGEST_EVENTS])
+    return events.join(days, "batch_id").drop("batch_id").select("day", *[c for c in events.columns if c != "batch_id"])
