@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 SPACE = "▁"
+LONG = 64  # characters of a word from which on it is not remembered
 
 
 class PrefixTables:
     """Counts at every prefix of a word, for a byte-pair ``model`` of sentencepiece that encodes
-    unknown characters as bytes and takes texts as they are.  At most ``remembered`` words are kept."""
+    unknown characters as bytes and takes texts as they are.  About ``remembered`` words are kept, at most twice as many."""
 
     def __init__(self, model: str, remembered: int = 200_000):
         described = sentencepiece_model_pb2.ModelProto()
@@ -44,7 +45,7 @@ class PrefixTables:
         self.encode = SentencePieceProcessor(model_proto=described.SerializeToString()).encode
         names = [p.piece for p in described.pieces if p.type == p.NORMAL]
         self.ids = {name: ids for name, ids in zip(names, self.encode(names, num_threads=1)) if len(ids) == 1}
-        self.longest = max(map(len, self.ids))
+        self.sizes = self._sizes_by_end()
         if any(re.search(f"[^{SPACE}]{SPACE}", name) for name in names):
             self.words = re.compile(r"(?s).+")
         elif any("\n" in name for name in names):
@@ -54,6 +55,17 @@ class PrefixTables:
         self.remembered, self.tables, self.neighbours = remembered, {}, {}
         self.previous = "", [0], [""]
 
+    def _sizes_by_end(self) -> dict[str, tuple[int, ...]]:
+        """The lengths of the tokens that end in the same three characters, longest first; two if there are no more."""
+        sizes: dict[str, set[int]] = {}
+        for token in self.ids:
+            if len(token) > 1:
+                sizes.setdefault(token[-3:], {1}).add(len(token))
+        for end, own in sizes.items():
+            if end[-2:] in self.ids:
+                own.add(2)
+        return {end: tuple(sorted(own, reverse=True)) for end, own in sizes.items()}
+
     def _ids(self, token: str) -> list[int]:
         """The id of a token, or for a character without its own those of its bytes."""
         return self.ids.get(token) or self.encode(token)
@@ -80,11 +92,15 @@ class PrefixTables:
                 break
             shared += 1
         counts, last = counts[:shared + 1], last[:shared + 1]
-        ids, neighbours, longest = self.ids, self.neighbours, self.longest
+        ids, neighbours, sizes = self.ids, self.neighbours, self.sizes
         for end in range(shared + 1, len(word) + 1):
-            for begin in range(end - longest if end > longest else 0, end):
+            ending = word[end - 3 if end > 3 else 0:end]
+            for size in sizes.get(ending) or sizes.get(ending[1:]) or (1,):
+                begin = end - size
+                if begin < 0:
+                    continue
                 token = word[begin:end]
-                if token in ids or begin == end - 1:
+                if size == 1 or token in ids:
                     before = last[begin]
                     apart = not before or neighbours.get((before, token))
                     if apart or apart is None and self._stay_apart(before, token):
@@ -92,16 +108,19 @@ class PrefixTables:
                         last.append(token)
                         break
         self.previous = word, counts, last
-        if len(word) <= 64:
-            if len(self.tables) >= self.remembered:
-                self.tables.clear()
+        if len(word) <= LONG and len(self.tables) < 2 * self.remembered:
             self.tables[word] = counts
         return counts
 
     def learn(self, texts: list[str]) -> None:
-        """Have the tables of these texts' words at hand.  In alphabetical order each word goes on from the one before."""
-        new = {word for text in texts for word in self.words.findall(self.start + text.replace(" ", SPACE))}
-        for word in sorted(new.difference(self.tables)):
+        """Have the tables of these texts' words at hand.  In alphabetical order each word goes on from the one before.
+
+        If there are too many, those of words that these texts lack go, so frequent words stay."""
+        own = {word for text in texts for word in self.words.findall(self.start + text.replace(" ", SPACE)) if len(word) <= LONG}
+        new = own.difference(self.tables)
+        if len(self.tables) + len(new) > self.remembered:
+            self.tables = {word: self.tables[word] for word in own - new}
+        for word in sorted(new):
             self.table(word)
 
     def of_texts(self, texts: list[str], ask: Callable, at_once: int = 1000) -> list:
@@ -115,7 +134,8 @@ class PrefixTables:
 
     def of_words(self, text: str) -> list[list[int]]:
         """The tables of a text's words, the first with the space that the tokenizer puts before a text."""
-        return list(map(self.table, self.words.findall(self.start + text.replace(" ", SPACE)))) if text else []
+        known = self.tables.get
+        return [known(word) or self.table(word) for word in self.words.findall(self.start + text.replace(" ", SPACE))] if text else []
 
     def every_prefix(self, text: str) -> list[int]:
         """The number of tokens of the first 0, 1, 2 ... characters of a text."""
