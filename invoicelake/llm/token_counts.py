@@ -155,7 +155,10 @@ class PrefixTables:
         for table in tables:
             if before >= budget:
                 break
-            fitting = max((at + n for n in range(1, len(table)) if before + table[n] <= budget), default=fitting)
+            if before + table[-1] <= budget:
+                fitting = at + len(table) - 1
+            else:
+                fitting = max((at + n for n in range(1, len(table)) if before + table[n] <= budget), default=fitting)
             before, at = before + table[-1], at + len(table) - 1
         return total, max(0, fitting - len(self.start))
 
