@@ -34,8 +34,11 @@ def product_version_history(products: DataFrame, bucket_size: int = 1 << 16) ->
     """One row per kept product row with ``valid_from`` (arrival),
     ``valid_to`` (arrival of the next row of the SKU, null for the last) and
     ``is_current``.  Intervals of one SKU never overlap; some are empty."""
-    arrived = with_arrival(products, bucket_size)
-    kept = product_key_filter_keep_arrival(arrived)
+    return product_intervals(product_key_filter_keep_arrival(with_arrival(products, bucket_size)), bucket_size)
+
+
+def product_intervals(kept: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+    """The version history of rows that have a SKU and their ``arrived_at``."""
     hist = next_in_sequence(kept, ["sku"], ["id"], "arrived_at", "valid_to",
                             F.floor(F.col("id") / F.lit(bucket_size)))
     return hist.select("sku", "id", "name", "category", "price_usd",

@@ -5,18 +5,19 @@ checkpointed streams and unioned into one, de-duplicated per record
 identity (the state lives in the checkpoint, without a watermark, so no
 late record is dropped).  Each micro-batch, in ``foreachBatch``:
 
-1. appends its product rows and seller versions to the version logs
+1. appends its product and seller versions to the version logs
    (the lookup state, stored as tables and kept across restarts);
 2. quarantines its invoice files into the ledger;
-3. enriches its readable invoices against every version stored so far,
-   as of each invoice's arrival;
+3. enriches its readable invoices against every version of their products and
+   sellers stored so far, as of each invoice's arrival;
 4. appends envelopes, envelope log records, results rows and lineage;
 5. records its own progress as an ingest event, so that the health board can show
    the enrichment beside the connectors.
 
 Feeds are delivered in arrival order, so every version an invoice may see
 is stored by the time the invoice is processed, and the outcome does not
-depend on how arrivals are split into micro-batches.  All writes replace the
+depend on how arrivals are split into micro-batches.  (Product rows come in the
+order of their ids: a row arrives no earlier than those of the micro-batches before.)  All writes replace the
 batch's own partition, so a replayed batch adds nothing twice.
 """
 
@@ -30,23 +31,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from invoicelake.operators.enrich import FILE_KEY, lookups_from_versions
+from invoicelake.functions import json as J
+from invoicelake.operators.enrich import FILE_KEY, invoices_with_id, item_rows, lookups_from_versions
 from invoicelake.operators.envelopes import envelopes, log_records
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
-from invoicelake.operators.products import PRODUCT_COLUMNS, product_version_history
+from invoicelake.operators.products import PRODUCT_COLUMNS, product_intervals, product_key_filter_keep_arrival, with_arrival
 from invoicelake.operators.results import RESULT_COLUMNS, RESULTS_SCHEMA, with_ids
-from invoicelake.operators.sellers import (SELLER_VERSION_COLUMNS, decode_messages, extract_sellers,
-                                           seller_key_filter, seller_version_history)
+from invoicelake.operators.sellers import decode_messages, extract_sellers, seller_key_filter, seller_version_history
 from invoicelake.plans.frames import DEFAULT_CLOCK_MS
 from invoicelake.session import configure
 from invoicelake.functions.text import is_invoice_file
-from invoicelake.streaming.tables import read_batches, write_batch
+from invoicelake.streaming.tables import next_id, read_batches, read_mark, write_batch, write_mark
+from invoicelake.streaming.version_log import VersionLog
 from invoicelake.tables import (INGEST_EVENTS, INVOICE_FILES, PRODUCTS, SCHEMAS, SELLER_MESSAGES,
                                 read_table_stream)
 
 FEED_INVOICE, FEED_PRODUCT, FEED_SELLER = "invoice", "product", "seller"
 STREAM_CONNECTOR = "invoice-enricher"
+# What a micro-batch leaves for the next: the first free id of the results and the arrival of the last product row in
+# microseconds.
+MARK_SCHEMA = "next_id BIGINT, products_until BIGINT"
+SELLER_VERSION_SCHEMA = "message_id STRING, received_at TIMESTAMP, ssn STRING, sellerName STRING, city STRING, country STRING"
 
 ENVELOPE_STREAM_COLUMNS = ["file_name", "modified_at", "original_invoice_id", "status", "total_amount",
                            "original_status", "error_message", "seller_lookup_status",
@@ -87,6 +93,8 @@ class InvoiceStreamJob:
     def __init__(self, spark: SparkSession, out_root: str, clock_ms: int = DEFAULT_CLOCK_MS,
                  run_id: str = "stream"):
         self.spark, self.root, self.clock_ms, self.run_id = spark, out_root, clock_ms, run_id
+        self.products = VersionLog(spark, self.path("product_versions"), f"{SCHEMAS[PRODUCTS]}, arrived_at TIMESTAMP", "sku", "id")
+        self.sellers = VersionLog(spark, self.path("seller_versions"), SELLER_VERSION_SCHEMA, "ssn", "message_id")
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -95,11 +103,14 @@ class InvoiceStreamJob:
         spark, started = self.spark, time.monotonic()
         configure(spark)
         batch = batch.persist()
-        products = batch.where(F.col("feed") == FEED_PRODUCT).select("product.*")
-        write_batch(products.select(*PRODUCT_COLUMNS), self.path("product_rows"), batch_id)
+        last = read_mark(spark, self.path("marks"), MARK_SCHEMA, batch_id)
+        base, products_until = (0, None) if last is None else (last["next_id"], last["products_until"])
+        products = with_arrival(batch.where(F.col("feed") == FEED_PRODUCT).select("product.*")).withColumn(
+            "arrived_at", F.greatest("arrived_at", F.timestamp_micros(F.lit(products_until).cast("bigint")))).persist()
+        self.products.append(product_key_filter_keep_arrival(products), batch_id)
         msgs = batch.where(F.col("feed") == FEED_SELLER).select("message.*")
         versions = seller_key_filter(extract_sellers(decode_messages(msgs)))
-        write_batch(versions.select(*SELLER_VERSION_COLUMNS), self.path("seller_version_log"), batch_id)
+        self.sellers.append(versions, batch_id)
 
         files = batch.where(F.col("feed") == FEED_INVOICE).select(
             F.col("rec").alias("file_name"), "modified_at", "content")
@@ -107,12 +118,10 @@ class InvoiceStreamJob:
         write_batch(parsed.select(*FILE_KEY, disposition(F.col("readable")).alias("disposition")),
                     self.path("ledger"), batch_id, ["disposition"])
 
-        # Before the first product or seller has come, the batch's own empty rows stand in.
-        p_rows, s_rows = (own if (stored := read_batches(spark, self.path(name))) is None else stored
-                          for name, own in (("product_rows", products), ("seller_version_log", versions)))
-        p_hist = product_version_history(p_rows.select(*PRODUCT_COLUMNS))
-        s_hist = seller_version_history(s_rows.select(*SELLER_VERSION_COLUMNS))
-        look = lookups_from_versions(p_hist, s_hist, as_of=True)
+        invoices = invoices_with_id(parsed)
+        p_rows = self.products.read(batch_id, lambda: item_rows(invoices).select("item_id"))
+        s_rows = self.sellers.read(batch_id, lambda: invoices.select(J.json_text(J.field(F.col("doc"), "$.seller.ssn"))))
+        look = lookups_from_versions(product_intervals(p_rows), seller_version_history(s_rows), as_of=True)
         env = envelopes(parsed, look, self.clock_ms)
         env = env.select(*FILE_KEY, "original_invoice_id", "processed_at", "total_amount", "original_status",
                          "error_message", "seller_lookup_status", "seller_version", "items_found",
@@ -121,19 +130,21 @@ class InvoiceStreamJob:
         write_batch(log_records(env), self.path("envelope_log"), batch_id)
         # The results rows are the envelope log flattened; the envelope
         # frame already holds those values.
-        base = _id_base(spark, self.path("results"), batch_id)
         write_batch(with_ids(env.select(*RESULT_COLUMNS[1:], *FILE_KEY), base), self.path("results"), batch_id)
         try:
             from invoicelake.plans.batch import ENRICHER_JOB, JOB_NAMESPACE
             readable = parsed.where("readable")
             events = run_events(readable, "file_name", f"{self.run_id}-{batch_id}", JOB_NAMESPACE,
-                                ENRICHER_JOB, [("invoices", files.schema), ("products", p_rows.schema),
+                                ENRICHER_JOB, [("invoices", files.schema), ("products", p_rows.select(*PRODUCT_COLUMNS).schema),
                                                ("sellers", s_rows.schema)],
                                 [("envelopes", log_records(env).schema)], self.clock_ms)
             write_batch(events, self.path("lineage"), batch_id)
         except Exception:  # lineage must never stop the data job
             pass
         self._record_progress(parsed, batch_id, started)
+        until = products.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or products_until
+        write_mark(spark, self.path("marks"), MARK_SCHEMA, batch_id, next_id(spark, self.path("results"), batch_id, base), until)
+        products.unpersist()
         env.unpersist()
         parsed.unpersist()
         batch.unpersist()
@@ -148,14 +159,6 @@ class InvoiceStreamJob:
             write_batch(self.spark.createDataFrame([event], SCHEMAS[INGEST_EVENTS]), self.path("ingest_events"), batch_id)
 
 
-def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
-    stored = read_batches(spark, path)
-    if stored is None:
-        return 0
-    top = stored.where(F.col("batch_id") < batch_id).agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
 def start_invoice_stream(job: InvoiceStreamJob, listing: DataFrame, products: DataFrame, messages: DataFrame,
                          checkpoint_dir: str, every: str | None = None) -> StreamingQuery:
     """Start ``job`` on any three streams with the columns of the invoice listing,

@@ -1,4 +1,4 @@
-"""Tables with one row a key, kept current by small changes.
+"""Tables of keyed rows, kept current by small changes.
 
 Rows lie in buckets by a hash of their key, and a change rewrites only the
 buckets that hold its keys.  Each bucket has two places, 0 and 1: one holds
@@ -29,7 +29,7 @@ PLACES_SCHEMA = "bucket INT, place INT, batch_id BIGINT, turn INT"
 
 
 class KeyedTable:
-    """The table at ``path``, with the columns of ``schema`` and one row for each ``key``.
+    """The table at ``path``, with the columns of ``schema``, looked up by ``key``.
 
     ``buckets`` should keep a bucket at about 100 MB; it can't change once the table
     exists.
@@ -66,6 +66,10 @@ class KeyedTable:
         """All current rows (as they were before the batch ``before``); none if nothing was merged yet."""
         return self._read(self._current(before)[0])
 
+    def is_empty(self) -> bool:
+        """Whether no row was ever merged."""
+        return not self._current()[0]
+
     def near(self, keys: DataFrame) -> DataFrame:
         """The rows of the buckets that the ``keys``, a table of one column, belong to."""
         places, _ = self._current()
@@ -73,7 +77,7 @@ class KeyedTable:
         return self._read({row["bucket"]: places[row["bucket"]] for row in wanted if row["bucket"] in places})
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
-        """Take ``changes`` into the table.  ``combine`` makes one row of all rows of a key, whatever their
+        """Take ``changes`` into the table.  ``combine`` says which rows of a key stay (often one made of them all), whatever their
         order, and is applied to the changes and then to them and the stored rows.  ``batch_id`` grows from change to
         change; a repeated one replaces the change it repeats."""
         names = self.spark.createDataFrame([], self.schema).columns

@@ -11,34 +11,28 @@ from pyspark.sql import functions as F
 from invoicelake.functions import json as J
 from invoicelake.operators.reports import money_sum
 from invoicelake.operators.results import RESULT_COLUMNS, result_flatten, with_ids
-from invoicelake.streaming.tables import newest_snapshot, read_batches, write_batch, write_snapshot
+from invoicelake.streaming.tables import newest_snapshot, next_id, read_mark, write_batch, write_mark, write_snapshot
 from invoicelake.tables import read_if_written
 
 LOG_SCHEMA = "key STRING, modified_at TIMESTAMP, value STRING"
 
 
-def _id_base(spark: SparkSession, path: str, batch_id: int) -> int:
-    stored = read_batches(spark, path)
-    if stored is None:
-        return 0
-    top = stored.where(F.col("batch_id") < batch_id).agg(F.max("id")).first()[0]
-    return 0 if top is None else int(top) + 1
-
-
 def run_result_ingest(spark: SparkSession, log_dir: str, out_root: str, checkpoint_dir: str,
                       max_files_per_trigger: int | None = None) -> str:
     """Load every record of the envelope log at ``log_dir`` into
     ``<out_root>/results``; records that are not JSON objects go to
     ``<out_root>/skipped`` and the stream carries on."""
-    results, skipped = os.path.join(out_root, "results"), os.path.join(out_root, "skipped")
+    results, skipped, marks = (os.path.join(out_root, name) for name in ("results", "skipped", "marks"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         ok = F.coalesce(J.is_object(J.strict_json(F.col("value"))[1]), F.lit(False))
         write_batch(batch.where(~ok), skipped, batch_id)
         rows = result_flatten(batch.withColumnRenamed("key", "file_name"), keep=("file_name", "modified_at"))
-        base = _id_base(spark, results, batch_id)
+        last = read_mark(spark, marks, "next_id BIGINT", batch_id)
+        base = 0 if last is None else last["next_id"]
         write_batch(with_ids(rows.select(*RESULT_COLUMNS[1:], "file_name", "modified_at"), base), results, batch_id)
+        write_mark(spark, marks, "next_id BIGINT", batch_id, next_id(spark, results, batch_id, base))
         batch.unpersist()
 
     reader = spark.readStream.schema(LOG_SCHEMA)

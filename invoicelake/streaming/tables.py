@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,28 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
+def read_mark(spark: SparkSession, path: str, schema: str, batch_id: int) -> Row | None:
+    """The values that the last micro-batch before ``batch_id`` left at ``path``; None before the first."""
+    kept = read_if_written(lambda: spark.read.schema(f"{schema}, batch_id BIGINT, turn INT").parquet(path))
+    found = [] if kept is None else kept.where(F.col("batch_id") < batch_id).collect()  # at most two rows
+    return max(found, key=lambda row: row["batch_id"], default=None)
+
+
+def write_mark(spark: SparkSession, path: str, schema: str, batch_id: int, *values) -> None:
+    """Leave ``values`` for the next micro-batch.  Two places are used in turn, so a repeated micro-batch still finds
+    what the one before it left."""
+    (spark.createDataFrame([(*values, batch_id, batch_id % 2)], f"{schema}, batch_id BIGINT, turn INT").coalesce(1)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(path))
+
+
+def next_id(spark: SparkSession, path: str, batch_id: int, base: int) -> int:
+    """One more than the largest ``id`` that the micro-batch stored at ``path``, or ``base`` if it stored no row.
+    Only the rows of that micro-batch are read."""
+    own = read_if_written(lambda: spark.read.schema("id BIGINT").parquet(f"{path}/batch_id={batch_id}"))
+    top = None if own is None else own.agg(F.max("id")).first()[0]
+    return base if top is None else top + 1
+
+
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     """From a changelog of updated rows, the last version of each key."""
     values = [c for c in changes.columns if c not in keys and c != "batch_id"]
