@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from invoicelake.operators.enrich import (Lookups, build_lookups, invoices_with_id, item_enrichment,
+from invoicelake.operators.enrich import (FILE_KEY, Lookups, build_lookups, invoices_with_id, item_enrichment,
                                           item_rows)
 from invoicelake.operators.envelopes import envelopes
 from invoicelake.operators.invoices import parse_invoices
 from invoicelake.session import configure
-from invoicelake.sources.invoice_files import read_invoice_files
-from invoicelake.tables import PRODUCTS, SELLER_MESSAGES, read_table
+from invoicelake.sources.invoice_files import invoice_files, listed_invoices, read_invoice_files
+from invoicelake.tables import INVOICE_FILES, PRODUCTS, SELLER_MESSAGES, read_table
 
 # 2026-04-01T00:00:00Z: the processing time stamped on envelopes when a job
 # is not given its own clock, so repeated runs give identical rows.
@@ -31,9 +31,20 @@ def lookups(spark: SparkSession, tables_dir: str, as_of: bool = True) -> Lookups
 def envelope_frame(spark: SparkSession, tables_dir: str, clock_ms: int = DEFAULT_CLOCK_MS,
                    as_of: bool = True, with_items: bool = True, with_document: bool = True) -> DataFrame:
     """Envelopes of every readable invoice file, enriched as of arrival (or
-    against the latest tables with ``as_of=False``)."""
-    return envelopes(parsed_invoices(spark, tables_dir), lookups(spark, tables_dir, as_of), clock_ms,
-                     with_items=with_items, with_document=with_document)
+    against the latest tables with ``as_of=False``).
+
+    With neither items nor document, as most reports need it, only a few short columns of an invoice are left.  Repeated
+    listing rows are then removed after that, so no invoice text is shuffled, and ``content`` is not returned.
+    That needs a seller table that can be broadcast; a larger one is looked up by file key, once for each file."""
+    look = lookups(spark, tables_dir, as_of)
+    if with_items or with_document:
+        return envelopes(parsed_invoices(spark, tables_dir), look, clock_ms, with_items=with_items, with_document=with_document)
+    configure(spark)
+    once_listed = look.seller_bytes > look.broadcast_bytes
+    listing = read_table(spark, tables_dir, INVOICE_FILES)
+    files = invoice_files(listing) if once_listed else listed_invoices(listing)
+    env = envelopes(parse_invoices(files), look, clock_ms, with_items=False, with_document=False).drop("content")
+    return env if once_listed else env.dropDuplicates(FILE_KEY)
 
 
 class Flow:

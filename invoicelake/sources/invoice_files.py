@@ -17,6 +17,12 @@ from invoicelake.tables import INVOICE_FILES, read_table, read_table_stream
 FILE_KEY = ["file_name", "modified_at"]
 
 
+def listed_invoices(listing: DataFrame) -> DataFrame:
+    """``file_name, modified_at, content`` of the listing rows that are invoice files; repeated rows stay."""
+    keep = is_invoice_file(listing["file_name"]) & listing["modified_at"].isNotNull()
+    return listing.where(keep).select("file_name", "modified_at", "content")
+
+
 def invoice_files(listing: DataFrame) -> DataFrame:
     """One row per invoice file: ``file_name, modified_at, content``.
 
@@ -24,9 +30,7 @@ def invoice_files(listing: DataFrame) -> DataFrame:
     de-duplication state lives in the query's checkpoint, so a file seen
     before a restart is not emitted again.
     """
-    keep = is_invoice_file(listing["file_name"]) & listing["modified_at"].isNotNull()
-    return (listing.where(keep).select("file_name", "modified_at", "content")
-            .dropDuplicates(FILE_KEY))
+    return listed_invoices(listing).dropDuplicates(FILE_KEY)
 
 
 def read_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
