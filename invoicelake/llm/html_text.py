@@ -3,9 +3,10 @@
 The pages of a host share a template.  Each page is read as a tree of block elements, in which like
 siblings count as one repeated node, and is aligned with the tree of its host by
 simple tree matching: two nodes match if their labels agree, and their
-children are matched in order so that most nodes match.  A node whose text
-is nearly the same few strings on many pages belongs to the template; a node whose text varies is a
-slot for content.  Inside an article all nodes are content.  Elements that name their purpose (menus,
+children are matched in order so that most nodes match.  A node whose texts
+stand on other pages of the host too belongs to the template; a node whose texts vary from page to page is a
+slot for content.  Copies of a page count once, so a page has the same text however often it is there.
+Inside an article all nodes are content.  Elements that name their purpose (menus,
 footers, adverts, forms, comments) never are.
 
 Each task aligns the pages it reads; the trees of the tasks are then merged by the same matching.
@@ -49,16 +50,29 @@ DEEPEST = 200
 REPEATS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 SKETCH = 24
+# A node is template if a text of it is found on at least this share of the other pages, after adding pages that lack it.
+TEMPLATE_SHARE, PAGES_WITHOUT = 0.3, 3
+
+
+def smallest(kept: list[int], more: list[int]) -> list[int]:
+    """The smallest of the 32-bit hashes seen so far, each once: enough to tell how many different ones there are."""
+    return sorted({*kept, *more})[:SKETCH]
+
+
+def different(kept: list[int]) -> float:
+    """How many different hashes there were, exact below ``SKETCH``."""
+    return len(kept) if len(kept) < SKETCH else (SKETCH - 1) * 2 ** 32 / (kept[-1] + 1)
 
 
 class Node:
     """A kind of element at its place in a tree: of a page, with its texts, or of a host,
     with what is known of them."""
 
-    __slots__ = ("label", "children", "texts", "seen", "values")
+    __slots__ = ("label", "children", "texts", "known")
 
     def __init__(self, label: str):
-        self.label, self.children, self.texts, self.seen, self.values = label, [], [], 0, []
+        self.label, self.children, self.texts = label, [], []
+        self.known: list[list[int]] = [[], [], []]  # hashes of its pages, of its places on them and of its texts
 
     def child(self, label: str) -> Node:
         for node in self.children:
@@ -75,24 +89,21 @@ class Node:
     def shape(self) -> str:
         return f"{self.label}({''.join(n.shape() for n in self.children)})"
 
-    def learn(self, seen: int, values: list[int]) -> None:
-        """Note texts by the smallest of their hashes, whose spread tells how many differ."""
-        self.seen += seen
-        self.values = sorted({*self.values, *values})[:SKETCH]
+    def learn(self, known: list[list[int]]) -> None:
+        self.known = [smallest(*both) for both in zip(self.known, known)]
 
     def varies(self) -> bool:
-        if self.seen < 10:
-            return True
-        different = len(self.values) if len(self.values) < SKETCH else (SKETCH - 1) * 2 ** 32 / (self.values[-1] + 1)
-        return different > max(1, 0.05 * self.seen)
+        """Whether its texts are content.  A text that stands on ``n`` pages is on ``n - 1`` others."""
+        pages, places, texts = map(different, self.known)
+        return not texts or places / texts - 1 < TEMPLATE_SHARE * (pages - 1 + PAGES_WITHOUT)
 
     def pack(self) -> list:
-        return [self.label, self.seen, self.values, [n.pack() for n in self.children]]
+        return [self.label, self.known, [n.pack() for n in self.children]]
 
     @classmethod
     def unpack(cls, packed: list) -> Node:
         node = cls(packed[0])
-        node.seen, node.values, node.children = packed[1], packed[2], [cls.unpack(n) for n in packed[3]]
+        node.known, node.children = packed[1], [cls.unpack(n) for n in packed[2]]
         return node
 
 
@@ -210,13 +221,16 @@ class Wrapper:
         return self.shapes[shape]
 
     def learn(self, page: Node) -> None:
+        hashes = {number: crc32(text.encode("utf-8", "replace")) for node in page.walk() for number, text in node.texts}
+        whole = crc32(",".join([str(hashes[number]) for number in sorted(hashes)]).encode())  # equal for copies
         for node, own in zip(page.walk(), self.nodes(page)):
             if node.texts:
-                own.learn(len(node.texts), [crc32(text.encode("utf-8", "replace")) for _, text in node.texts])
+                places = [(whole + number * 0x9E3779B1) % 2 ** 32 for number, _ in node.texts]
+                own.learn([[whole], places, [hashes[number] for number, _ in node.texts]])
 
     def merge(self, other: Node) -> None:
         for node, own in zip(other.walk(), self.nodes(other)):
-            own.learn(node.seen, node.values)
+            own.learn(node.known)
 
     def extract(self, page: Node) -> str:
         blocks = [block for node, own in zip(page.walk(), self.nodes(page))

@@ -82,3 +82,24 @@ def test_an_article_is_found_whatever_lies_around_it(around):
     wrapper = html_text.Wrapper()
     wrapper.learn(page)
     assert wrapper.extract(page) == "Text"
+
+
+def extracted(pages):
+    """The texts of made-up pages by the wrapper learned from them, in two parts that are then merged."""
+    trees, parts = [html_text.read_page(page) for page in pages], [html_text.Wrapper(), html_text.Wrapper()]
+    for i, tree in enumerate(trees):
+        parts[i % 2].learn(tree)
+    parts[0].merge(html_text.Node.unpack(parts[1].root.pack()))
+    return [parts[0].extract(tree) for tree in trees]
+
+
+@pytest.mark.parametrize("copies", [1, 2, 9, 25, 400])
+def test_copies_of_a_page_keep_its_text(copies):
+    assert set(extracted(["<div><p>One</p><p>Two</p></div>"] * copies)) == {"One\nTwo"}
+
+
+@pytest.mark.parametrize("different, copies", [(4, 1), (4, 30), (40, 1), (400, 2)])
+def test_the_template_alone_finds_the_text(different, copies):
+    page = "<div><ul><li>Home<li>Shop<li>Help</ul></div><div><div>Offers</div><div><p>Text {0} of<p>page {0}</div></div><div>All rights</div>"
+    found = extracted([page.format(i) for i in range(different) for _ in range(copies)])
+    assert found == [f"Text {i} of\npage {i}" for i in range(different) for _ in range(copies)]
