@@ -2,10 +2,12 @@
 
 The paths of a host form a tree.  Numbers, and segments below the last branch that
 many pages share, become wildcards, which turns pages into templates such as `en/*`.  Pages with a known
-verdict label the templates.  Branches of a host whose share of blocked pages doesn't differ
-from that of the whole host beyond chance are merged and pool their labels.
-A template is rejected if most of its labelled pages are blocked, after smoothing towards
-the share among all labelled pages; one without labels is left alone.
+verdict label the templates.  Templates whose folders lie in one folder, such as
+`news/a/*` and `news/b/*`, are merged and pool their labels, unless the share of blocked pages of one differs from that of
+all of them beyond chance.  So one without labels follows those beside it, and is left alone if they have none either.
+The folders at the top of a host are its sections, which say nothing of each other.
+A template is rejected if most of the labelled pages of its pool are blocked, after smoothing towards
+the share among all labelled pages.
 
 Known verdicts come from rules of a host and a path.
 """
@@ -38,11 +40,10 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def path_segments(path: Column) -> Column:
-    """Up to ``DEPTH`` segments; what lies deeper stays in the last.  Numbers, with or without a file ending, are `*`."""
+    """Up to ``DEPTH`` segments; of a deeper path, the last stands for all that follow and is `*`.  Numbers, with or
+    without a file ending, are `*` too."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    deep = F.when(F.size(parts) > DEPTH, F.concat(
-        F.slice(parts, 1, DEPTH - 1), F.array(F.array_join(F.slice(parts, DEPTH, F.greatest(F.size(parts) - DEPTH + 1, F.lit(0))), "/")))
-    ).otherwise(parts)
+    deep = F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH - 1), F.array(F.lit("*")))).otherwise(parts)
     return F.transform(deep, lambda s: F.when(s.rlike(r"^[0-9]+(\.[a-z0-9]+)?$"), "*").otherwise(s))
 
 
@@ -65,17 +66,18 @@ def judged_templates(shapes: DataFrame, least: int = 20, smoothing: float = 10.0
     columns ``n_pages``, ``n_labelled`` and ``n_blocked``."""
     tree = generalised(shapes, least)
     sums = [F.sum("n_labelled").alias("labelled"), F.sum("n_blocked").alias("blocked")]
-    branches = tree.groupBy("host", "template").agg(*sums)
-    hosts = branches.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("blocked").alias("host_blocked"))
-    everything = hosts.agg(F.sum("host_labelled").alias("all_labelled"), F.sum("host_blocked").alias("all_blocked"))
+    above = F.regexp_extract("template", r"(?s)\A(.*/)[^/]*/[^/]*\z", 1)
+    branches = tree.groupBy("host", "template").agg(*sums).withColumn("above", F.when(above != "", above).otherwise(F.col("template")))
+    pools = branches.groupBy("host", "above").agg(F.sum("labelled").alias("pool_labelled"), F.sum("blocked").alias("pool_blocked"))
+    everything = pools.agg(F.sum("pool_labelled").alias("all_labelled"), F.sum("pool_blocked").alias("all_blocked"))
     usual = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
-    share = F.try_divide("host_blocked", "host_labelled")
-    chance = F.sqrt(F.greatest(share * (1 - share), F.lit(0.01)) / F.col("labelled"))
-    merged = (F.col("labelled") > 0) & (F.abs(F.try_divide("blocked", "labelled") - share) <= alike * chance)
+    share = F.try_divide("pool_blocked", "pool_labelled")
+    chance = F.sqrt(F.try_divide(F.greatest(share * (1 - share), F.lit(0.01)), "labelled"))
+    merged = (F.col("labelled") == 0) | (F.abs(F.try_divide("blocked", "labelled") - share) <= alike * chance)
     pick = lambda whole, own: F.when(merged, F.col(whole)).otherwise(F.col(own))
-    purity = (pick("host_blocked", "blocked") + smoothing * usual) / (pick("host_labelled", "labelled") + smoothing)
-    verdicts = (branches.join(hosts, "host").join(F.broadcast(everything))  # one row
-                .select("host", "template", ((F.col("labelled") > 0) & (purity >= reject_at)).alias("reject")))
+    purity = (pick("pool_blocked", "blocked") + smoothing * usual) / (pick("pool_labelled", "labelled") + smoothing)
+    verdicts = (branches.join(pools, ["host", "above"]).join(F.broadcast(everything))  # one row
+                .select("host", "template", ((F.col("pool_labelled") > 0) & (purity >= reject_at)).alias("reject")))
     return tree.select("host", "segments", "template").join(verdicts, ["host", "template"])
 
 

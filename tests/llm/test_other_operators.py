@@ -103,3 +103,16 @@ def test_the_template_alone_finds_the_text(different, copies):
     page = "<div><ul><li>Home<li>Shop<li>Help</ul></div><div><div>Offers</div><div><p>Text {0} of<p>page {0}</div></div><div>All rights</div>"
     found = extracted([page.format(i) for i in range(different) for _ in range(copies)])
     assert found == [f"Text {i} of\npage {i}" for i in range(different) for _ in range(copies)]
+
+
+def test_a_template_without_labels_follows_those_beside_it(spark):
+    """Hosts and paths are made up: the filter knows verdicts only below `bad/a` to `bad/c` and for `good`."""
+    rules = {"x.org/bad/a/": "block", "x.org/bad/b/": "block", "x.org/bad/c/": "allow", "x.org/good/a/": "allow"}
+    sizes = {"bad/a": 200, "bad/b": 200, "bad/c": 30, "bad/new": 40, "good/a": 90, "good/new": 40, "other/new": 40, "bad/few": 3}
+    paths = [f"{branch}/{i}.html" for branch, n in sizes.items() for i in range(n)] + ["1/2/3/4/5/6/7", "1/2/3/4/5/x/y/z"]
+    pages = spark.createDataFrame([(f"http://x.org/{path}",) for path in paths], "url STRING")
+    found = url_filter.filter_urls(pages, rules)
+    verdicts = {tuple(r) for r in found.select("template", "verdict").distinct().collect()}
+    assert verdicts == {("bad/a/*", "block"), ("bad/b/*", "block"), ("bad/c/*", "allow"), ("bad/new/*", "block"), ("good/a/*", "allow"),
+                        ("good/new/*", "allow"), ("other/new/*", "allow"), ("bad/*/*", "block"), ("*/*/*/*/*/*", "allow")}
+    assert found.count() == len(paths)
