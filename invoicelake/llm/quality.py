@@ -114,7 +114,7 @@ def fit(rows: DataFrame, labels: DataFrame, key: str, label: str, text: str = "t
     found = (rows.where(F.length(text) > 0).join(F.broadcast(chosen), key)
              .select(F.col(key).cast("string").alias("key"), F.col(label).alias("label"),
                      text_slice(F.col(text), F.col(key), slice_chars).cast("binary").alias("slice"))
-             .limit(4 * per_label).collect())
+             .orderBy(F.xxhash64("key"), "slice").limit(4 * per_label).collect())
     if not found:
         return None
     found.sort(key=lambda r: (r["key"], bytes(r["slice"])))

@@ -47,9 +47,9 @@ class WordHashes(dict):
 
 
 def labelled_sample(rows: DataFrame, label: str, key: Column, per_label: int,
-                    max_labels: int = 200) -> DataFrame:
-    """About ``per_label`` rows of each of the ``max_labels`` most frequent
-    labels, chosen by a hash of ``key``; at most twice that many in all.
+                    max_labels: int = 10_000) -> DataFrame:
+    """About ``per_label`` rows of each label, chosen by a hash of ``key``; at most twice that many in all.
+    ``max_labels`` only guards the memory: there are fewer languages than that.
 
     Rows with a null label are left out.  The choice depends only on the rows,
     so a repeated run takes the same sample.
@@ -60,7 +60,7 @@ def labelled_sample(rows: DataFrame, label: str, key: Column, per_label: int,
         return rows.limit(0)
     share = F.create_map(*[F.lit(v) for row in counts for v in (row[0], min(1.0, per_label / row[1]))])
     draw = F.pmod(F.xxhash64(key, F.lit(17)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return rows.where(draw < F.element_at(share, F.col(label))).limit(2 * per_label * len(counts))
+    return rows.where(draw < F.element_at(share, F.col(label))).orderBy(draw, key).limit(2 * per_label * len(counts))
 
 
 def text_slice(text: Column, key: Column, chars: int) -> Column:
