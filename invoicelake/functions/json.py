@@ -1,11 +1,11 @@
 """JSON helpers over Spark's VARIANT type.
 
 Spark's ``try_parse_json`` reads one value and ignores anything after it, so
-``{"a":1} junk`` would parse.  ``strict_json`` wraps the text twice to demand
-exactly one value: inside ``[...]`` text that closes the array early with
-``]`` or adds a second value is caught by the element count, and inside
-``{"k": ...}`` text that would close early with ``]`` fails.  Each wrapper
-catches the early close the other cannot.  Both parses stay in the JVM.
+``{"a":1} junk`` would parse.  ``strict_json`` reads the text as the first element of
+an array that ends in a marker.  The marker comes second only if the text is exactly one value: a second
+value takes its place, and text that closes the array early with ``]`` leaves it outside.  Only text that holds the
+marker itself could pretend otherwise; it is parsed once more inside ``{"k": ...}``, where
+such text fails.  All parses stay in the JVM.
 """
 
 from __future__ import annotations
@@ -14,36 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _WS = " \t\r\n"
+_END = "end-of-the-one-value"
 
 
 def strict_json(text: Column) -> tuple[Column, Column]:
     """Parse ``text`` as exactly one JSON value (RFC 8259, white space allowed
     around it).  Returns ``(ok, value)``: ``ok`` is false and ``value`` null
     when the text is not one complete JSON document.  Prefer
-    :func:`with_strict_json` when both results are used, so each wrapper is
+    :func:`with_strict_json` when the value is used, so the text is
     parsed once."""
-    as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    ok = _one_value(as_array, as_object.isNotNull())
-    return ok, F.when(ok, F.try_variant_get(as_array, "$[0]", "variant"))
+    before_end = _before_end(text)
+    ok = _one_value(before_end, text)
+    return ok, F.when(ok, F.try_variant_get(before_end, "$[0]", "variant"))
+
 
+def _before_end(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
-def _one_value(as_array: Column, object_ok: Column) -> Column:
-    one = (F.try_variant_get(as_array, "$[0]", "variant").isNotNull()
-           & F.try_variant_get(as_array, "$[1]", "variant").isNull())
-    return F.coalesce(one & object_ok, F.lit(False))
+
+def _one_value(before_end: Column, text: Column) -> Column:
+    as_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
+    return F.coalesce((F.try_variant_get(before_end, "$[1]", "string") == _END)
+                      & (~text.contains(_END) | as_object.isNotNull()), F.lit(False))
 
 
 def with_strict_json(df: DataFrame, text: Column, ok_col: str, value_col: str) -> DataFrame:
     """Adds ``ok_col`` and ``value_col`` as :func:`strict_json` does, parsing
-    each wrapper once."""
-    tmp_a, tmp_o = f"_{value_col}_as_array", f"_{value_col}_object_ok"
-    staged = (df.withColumn(tmp_a, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
-              .withColumn(tmp_o, F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}"))).isNotNull()))
-    ok = _one_value(F.col(tmp_a), F.col(tmp_o))
-    return (staged.withColumn(ok_col, ok)
-            .withColumn(value_col, F.when(F.col(ok_col), F.try_variant_get(F.col(tmp_a), "$[0]", "variant")))
-            .drop(tmp_a, tmp_o))
+    the text once."""
+    parsed = f"_{value_col}_before_end"
+    return (df.withColumn(parsed, _before_end(text)).withColumn(ok_col, _one_value(F.col(parsed), text))
+            .withColumn(value_col, F.when(F.col(ok_col), F.try_variant_get(F.col(parsed), "$[0]", "variant")))
+            .drop(parsed))
 
 
 def leading_char(text: Column) -> Column:
@@ -140,16 +141,10 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def set_fields(obj: Column, updates: Column, update_keys: Column | None = None) -> Column:
+def set_fields(obj: Column, updates: Column) -> Column:
     """Object ``obj`` with the entries of the ``map<string, variant>``
-    ``updates`` added or overwritten; no other key is removed.
-
-    The filter lambda runs once per key of ``obj``; pass ``update_keys``
-    (``map_keys(updates)``) as a column computed beforehand so the lambda
-    does not rebuild ``updates`` for every key."""
-    keys = F.map_keys(updates) if update_keys is None else update_keys
-    kept = F.map_filter(as_map(obj), lambda k, _v: ~F.array_contains(keys, k))
-    return F.to_variant_object(F.map_concat(kept, updates))
+    ``updates`` added or overwritten; no other key is removed."""
+    return F.to_variant_object(F.map_zip_with(as_map(obj), updates, lambda _k, old, new: F.coalesce(new, old)))
 
 
 def string_entries(*pairs: tuple[str, Column]) -> Column:

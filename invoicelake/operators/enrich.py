@@ -230,7 +230,6 @@ def with_enriched_document(df: DataFrame, out_col: str) -> DataFrame:
         ("product_category", u["_set_category"])))
     staged = (df
               .withColumn("_seller_upd", F.when(F.coalesce("seller_checked", F.lit(False)), seller_updates))
-              .withColumn("_seller_keys", F.map_keys("_seller_upd"))
               .withColumn("_item_maps", item_maps)
               .withColumn("_items", J.as_array(J.field(doc, "$.items"))))
 
@@ -241,14 +240,13 @@ def with_enriched_document(df: DataFrame, out_col: str) -> DataFrame:
 
     staged = (staged
               .withColumn("_new_seller", F.when(F.col("_seller_upd").isNotNull(), J.set_fields(
-                  J.field(doc, "$.seller"), F.col("_seller_upd"), F.col("_seller_keys"))))
+                  J.field(doc, "$.seller"), F.col("_seller_upd"))))
               .withColumn("_new_items", F.when(F.col("_items").isNotNull(),
                                                F.to_variant_object(F.transform("_items", rebuild)))))
     staged = staged.withColumn("_doc_upd", F.map_filter(
         F.create_map(F.lit("seller"), F.col("_new_seller"), F.lit("items"), F.col("_new_items")),
-        lambda _k, v: v.isNotNull())).withColumn("_doc_keys", F.map_keys("_doc_upd"))
+        lambda _k, v: v.isNotNull()))
     enriched = F.when(F.size("_doc_upd") == 0, doc).otherwise(
-        J.set_fields(doc, F.col("_doc_upd"), F.col("_doc_keys")))
+        J.set_fields(doc, F.col("_doc_upd")))
     return staged.withColumn(out_col, enriched).drop(
-        "_seller_upd", "_seller_keys", "_item_maps", "_items", "_new_seller", "_new_items",
-        "_doc_upd", "_doc_keys")
+        "_seller_upd", "_item_maps", "_items", "_new_seller", "_new_items", "_doc_upd")

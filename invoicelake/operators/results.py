@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from invoicelake.functions import json as J
@@ -24,22 +24,33 @@ REBUILT_SCHEMA = "version BIGINT, folder STRING"
 MOST_PARTITIONS_BITS = 22  # of one append: four million
 
 
+def with_envelope(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """Adds ``envelope``: the value of a record as VARIANT if it is a JSON object, else null.  Each value is parsed once."""
+    value = F.col(value_col)
+    staged = J.with_strict_json(records, value, "_ok", "_parsed")
+    is_object = F.col("_ok") & (J.leading_char(value) == "{")
+    return with_columns_once(staged, {"envelope": F.when(is_object, F.col("_parsed"))}, drop=["_ok", "_parsed"])
+
+
+def flat_values() -> list[Column]:
+    """The seven result values of an ``envelope``."""
+    envelope, seller = F.col("envelope"), "$.raw_data.seller"
+    return [
+        J.json_text_or_null(J.field(envelope, "$.original_invoice_id")).alias("invoiceId"),
+        J.json_text_or_null(J.field(envelope, f"{seller}.seller_name")).alias("salesman"),
+        J.json_text_or_null(J.field(envelope, f"{seller}.seller_city")).alias("city"),
+        J.json_text_or_null(J.field(envelope, f"{seller}.seller_country")).alias("country"),
+        J.json_text_or_null(J.field(envelope, "$.status")).alias("status"),
+        J.finite_or_zero(F.try_variant_get(envelope, "$.total_amount", "double")).alias("totalAmount"),
+        J.json_long_or_zero(J.field(envelope, "$.processed_at")).alias("processedAt")]
+
+
 def result_flatten(records: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Envelope records to flat results rows, with the columns ``keep`` as they are.  A record whose value is not a
     JSON object is skipped; JSON null text reads as null, a missing amount
     or time as 0."""
-    staged = with_columns_once(records.select(value_col, *keep), {"_v": J.strict_json(F.col(value_col))[1]},
-                               drop=[value_col]).where(J.is_object(F.col("_v")))
-    seller = "$.raw_data.seller"
-    return staged.select(
-        *keep,
-        J.json_text_or_null(J.field(F.col("_v"), "$.original_invoice_id")).alias("invoiceId"),
-        J.json_text_or_null(J.field(F.col("_v"), f"{seller}.seller_name")).alias("salesman"),
-        J.json_text_or_null(J.field(F.col("_v"), f"{seller}.seller_city")).alias("city"),
-        J.json_text_or_null(J.field(F.col("_v"), f"{seller}.seller_country")).alias("country"),
-        J.json_text_or_null(J.field(F.col("_v"), "$.status")).alias("status"),
-        J.finite_or_zero(F.try_variant_get(F.col("_v"), "$.total_amount", "double")).alias("totalAmount"),
-        J.json_long_or_zero(J.field(F.col("_v"), "$.processed_at")).alias("processedAt"))
+    return with_envelope(records.select(value_col, *keep), value_col).where(F.col("envelope").isNotNull()).select(
+        *keep, *flat_values())
 
 
 def next_id_base(spark: SparkSession, results_path: str, exclude_run: str | None = None) -> int:

@@ -8,9 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from invoicelake.functions import json as J
 from invoicelake.operators.reports import money_sum
-from invoicelake.operators.results import RESULT_COLUMNS, result_flatten, with_ids
+from invoicelake.operators.results import RESULT_COLUMNS, flat_values, with_envelope, with_ids
 from invoicelake.streaming.tables import newest_snapshot, next_id, read_mark, write_batch, write_mark, write_snapshot
 from invoicelake.tables import read_if_written
 
@@ -25,15 +24,17 @@ def run_result_ingest(spark: SparkSession, log_dir: str, out_root: str, checkpoi
     results, skipped, marks = (os.path.join(out_root, name) for name in ("results", "skipped", "marks"))
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        ok = F.coalesce(J.is_object(J.strict_json(F.col("value"))[1]), F.lit(False))
-        write_batch(batch.where(~ok), skipped, batch_id)
-        rows = result_flatten(batch.withColumnRenamed("key", "file_name"), keep=("file_name", "modified_at"))
+        # Only short rows are kept for the two writes, and the text of records that are skipped.
+        readable = F.col("envelope").isNotNull()
+        read = with_envelope(batch).select("key", "modified_at", F.when(~readable, F.col("value")).alias("value"),
+                                           readable.alias("readable"), *flat_values()).persist()
+        write_batch(read.where(~F.col("readable")).select("key", "modified_at", "value"), skipped, batch_id)
+        rows = read.where("readable").withColumnRenamed("key", "file_name")
         last = read_mark(spark, marks, "next_id BIGINT", batch_id)
         base = 0 if last is None else last["next_id"]
         write_batch(with_ids(rows.select(*RESULT_COLUMNS[1:], "file_name", "modified_at"), base), results, batch_id)
         write_mark(spark, marks, "next_id BIGINT", batch_id, next_id(spark, results, batch_id, base))
-        batch.unpersist()
+        read.unpersist()
 
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
