@@ -117,16 +117,19 @@ def with_raw_text(env: DataFrame) -> DataFrame:
                           .otherwise(F.col("content")))
 
 
-def log_records(env: DataFrame) -> DataFrame:
+def log_records(env: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Envelope log records: ``key`` (file name), ``modified_at`` and
     ``value``, the JSON object of the non-null envelope fields with
     ``raw_data`` as the enriched object (PROCESSED) or the original text
-    (ERROR)."""
+    (ERROR).  The columns ``keep`` of the envelope stay beside it, for steps that need
+    only short values."""
     value = F.to_json(F.struct(
         "original_invoice_id", "processed_at", "status", "total_amount", "original_status",
         "error_message", F.col("raw_variant").alias("raw_data")))
-    return env.select(F.col("file_name").alias("key"), "modified_at", value.alias("value"))
+    return env.select(F.col("file_name").alias("key"), "modified_at", value.alias("value"), *keep)
 
 
-def result_rows(env: DataFrame) -> DataFrame:
-    return env.select(*RESULT_COLUMNS)
+def without_used_text(parsed: DataFrame) -> DataFrame:
+    """Parsed files of which only those without an invoice id keep their text.  Envelopes of the others hold
+    the document, so a job that stores parsed files needn't store both."""
+    return parsed.withColumn("content", F.when(~F.col("has_invoice_id"), F.col("content")))

@@ -6,7 +6,7 @@ Stages, each written below the run's output folder:
 2. ``product_versions`` / ``products_latest`` and ``seller_versions`` /
    ``sellers_latest``: version logs with validity intervals and the
    current lookup tables;
-3. ``envelope_log``: one JSON record per readable file, errors included;
+3. ``envelope_log``: one JSON record per readable file, errors included, with its results values beside it;
 4. ``results``: flat rows with generated ids, appended per run;
 5. ``lineage``: START, RUNNING per file and COMPLETE events.
 
@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from invoicelake.operators.enrich import FILE_KEY, lookups_from_versions
 from invoicelake.operators.envelopes import RESULT_COLUMNS as RESULT_FIELDS
-from invoicelake.operators.envelopes import envelopes, log_records, result_rows
+from invoicelake.operators.envelopes import envelopes, log_records, without_used_text
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
 from invoicelake.operators.products import product_version_history
@@ -37,7 +37,8 @@ from invoicelake.sources.invoice_files import read_invoice_files
 from invoicelake.tables import PRODUCTS, SELLER_MESSAGES, SCHEMAS, read_table
 
 ENRICHER_JOB = "invoice-enricher"
-ENVELOPE_FIELDS = ["original_invoice_id", "processed_at", "total_amount", "original_status", "error_message"]
+LOG_SCHEMA = ("key STRING, invoiceId STRING, salesman STRING, city STRING, country STRING, status STRING, totalAmount DOUBLE, "
+              "processedAt BIGINT, run_id STRING")  # without the JSON text
 JOB_NAMESPACE = "sales"
 
 
@@ -85,36 +86,34 @@ def invoice_batch_run(spark: SparkSession, tables_dir: str, out_root: str | None
 
     # The parsed files are used by the ledger and by every enrichment
     # branch: keep them for the run instead of parsing each time.
-    parsed = parsed.persist()
+    parsed = without_used_text(parsed).persist()
     _write_run_partition(
         parsed.select(*FILE_KEY, disposition(F.col("readable")).alias("disposition")),
         run.path("ledger"), run_id, ["disposition"])
 
     p_hist, s_hist = write_dimensions(spark, tables_dir, run)
     env = envelopes(parsed, lookups_from_versions(p_hist, s_hist, as_of=True), clock_ms)
-    # Keep only what the log and the results need while both are written.
-    env = env.select(*FILE_KEY, *ENVELOPE_FIELDS, "raw_variant", *RESULT_FIELDS).persist()
-    _write_run_partition(log_records(env), run.path("envelope_log"), run_id)
-    # The results rows are the envelope log flattened; the envelope frame
-    # already holds those values, so the log is not parsed back.
-    appended = append_results(result_rows(env), run.path("results"), run_id)
+    # The results rows are the envelope log flattened.  Their values are stored beside each record, so documents are
+    # enriched once, neither kept for a second write nor parsed back.
+    _write_run_partition(log_records(env, RESULT_FIELDS), run.path("envelope_log"), run_id)
+    parsed.unpersist()
+    logged = spark.read.schema(LOG_SCHEMA).parquet(run.path("envelope_log")).where(F.col("run_id") == run_id)
+    appended = append_results(logged.select(*RESULT_FIELDS), run.path("results"), run_id)
     if emit_lineage:
         try:
-            emit_enricher_lineage(spark, run, parsed.where("readable"), clock_ms)
+            emit_enricher_lineage(spark, run, logged, clock_ms)
         except Exception:  # lineage must never stop the data job
             pass
-    env.unpersist()
-    parsed.unpersist()
     return run, appended
 
 
-def emit_enricher_lineage(spark: SparkSession, run: BatchRun, readable: DataFrame, clock_ms: int) -> None:
-    """Lineage events of the enrichment job for this run."""
+def emit_enricher_lineage(spark: SparkSession, run: BatchRun, logged: DataFrame, clock_ms: int) -> None:
+    """Lineage events of the enrichment job for this run, which logged one record for each readable file."""
     inputs = [("invoices", _schema(spark, SCHEMAS["invoice_files"])),
               ("products", _schema(spark, SCHEMAS["products"])),
               ("sellers", spark.read.parquet(run.path("seller_versions")).schema)]
     outputs = [("envelopes", _schema(spark, "key STRING, modified_at TIMESTAMP, value STRING"))]
-    events = run_events(readable, "file_name", run.run_id, JOB_NAMESPACE, ENRICHER_JOB,
+    events = run_events(logged, "key", run.run_id, JOB_NAMESPACE, ENRICHER_JOB,
                         inputs, outputs, clock_ms)
     _write_run_partition(events, run.path("lineage"), run.run_id)
 

@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from invoicelake.functions import json as J
 from invoicelake.operators.enrich import FILE_KEY, invoices_with_id, item_rows, lookups_from_versions
-from invoicelake.operators.envelopes import envelopes, log_records
+from invoicelake.operators.envelopes import PROCESSED, envelopes, log_records, without_used_text
 from invoicelake.operators.invoices import disposition, parse_invoices
 from invoicelake.operators.lineage import run_events
 from invoicelake.operators.products import PRODUCT_COLUMNS, product_intervals, product_key_filter_keep_arrival, with_arrival
@@ -45,7 +45,7 @@ from invoicelake.functions.text import is_invoice_file
 from invoicelake.streaming.tables import next_id, read_batches, read_mark, write_batch, write_mark
 from invoicelake.streaming.version_log import VersionLog
 from invoicelake.tables import (INGEST_EVENTS, INVOICE_FILES, PRODUCTS, SCHEMAS, SELLER_MESSAGES,
-                                read_table_stream)
+                                read_if_written, read_table_stream)
 
 FEED_INVOICE, FEED_PRODUCT, FEED_SELLER = "invoice", "product", "seller"
 STREAM_CONNECTOR = "invoice-enricher"
@@ -60,6 +60,10 @@ ENVELOPE_STREAM_COLUMNS = ["file_name", "modified_at", "original_invoice_id", "s
 ENVELOPE_STREAM_SCHEMA = ("file_name STRING, modified_at TIMESTAMP, original_invoice_id STRING, status STRING, total_amount DOUBLE, "
                           "original_status STRING, error_message STRING, seller_lookup_status STRING, seller_version STRING, "
                           "items_found INT")
+# What the envelope log holds beside its JSON text.
+LOGGED_COLUMNS = [*ENVELOPE_STREAM_COLUMNS[2:], *(c for c in RESULT_COLUMNS[1:] if c != "status")]
+LOGGED_SCHEMA = (f"key STRING, {ENVELOPE_STREAM_SCHEMA.removeprefix('file_name STRING, ')}, invoiceId STRING, salesman STRING, "
+                 "city STRING, country STRING, totalAmount DOUBLE, processedAt BIGINT")
 
 
 def tagged_feeds(listing: DataFrame, prod: DataFrame, sell: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ class InvoiceStreamJob:
 
         files = batch.where(F.col("feed") == FEED_INVOICE).select(
             F.col("rec").alias("file_name"), "modified_at", "content")
-        parsed = parse_invoices(files).persist()
+        parsed = without_used_text(parse_invoices(files)).persist()
         write_batch(parsed.select(*FILE_KEY, disposition(F.col("readable")).alias("disposition")),
                     self.path("ledger"), batch_id, ["disposition"])
 
@@ -123,39 +127,40 @@ class InvoiceStreamJob:
         s_rows = self.sellers.read(batch_id, lambda: invoices.select(J.json_text(J.field(F.col("doc"), "$.seller.ssn"))))
         look = lookups_from_versions(product_intervals(p_rows), seller_version_history(s_rows), as_of=True)
         env = envelopes(parsed, look, self.clock_ms)
-        env = env.select(*FILE_KEY, "original_invoice_id", "processed_at", "total_amount", "original_status",
-                         "error_message", "seller_lookup_status", "seller_version", "items_found",
-                         "raw_variant", *RESULT_COLUMNS[1:]).persist()
-        write_batch(env.select(*ENVELOPE_STREAM_COLUMNS), self.path("envelopes"), batch_id)
-        write_batch(log_records(env), self.path("envelope_log"), batch_id)
-        # The results rows are the envelope log flattened; the envelope
-        # frame already holds those values.
-        write_batch(with_ids(env.select(*RESULT_COLUMNS[1:], *FILE_KEY), base), self.path("results"), batch_id)
+        # The results rows are the envelope log flattened.  Their values are stored beside each record, so documents
+        # are enriched once, neither kept for more writes nor parsed back.
+        write_batch(log_records(env, LOGGED_COLUMNS), self.path("envelope_log"), batch_id)
+        logged = self._own_rows("envelope_log", LOGGED_SCHEMA, batch_id).withColumnRenamed("key", "file_name")
+        write_batch(logged.select(*ENVELOPE_STREAM_COLUMNS), self.path("envelopes"), batch_id)
+        write_batch(with_ids(logged.select(*RESULT_COLUMNS[1:], *FILE_KEY), base), self.path("results"), batch_id)
         try:
             from invoicelake.plans.batch import ENRICHER_JOB, JOB_NAMESPACE
-            readable = parsed.where("readable")
-            events = run_events(readable, "file_name", f"{self.run_id}-{batch_id}", JOB_NAMESPACE,
+            events = run_events(logged, "file_name", f"{self.run_id}-{batch_id}", JOB_NAMESPACE,
                                 ENRICHER_JOB, [("invoices", files.schema), ("products", p_rows.select(*PRODUCT_COLUMNS).schema),
                                                ("sellers", s_rows.schema)],
                                 [("envelopes", log_records(env).schema)], self.clock_ms)
             write_batch(events, self.path("lineage"), batch_id)
         except Exception:  # lineage must never stop the data job
             pass
-        self._record_progress(parsed, batch_id, started)
+        self._record_progress(logged, batch_id, started)
         until = products.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or products_until
         write_mark(spark, self.path("marks"), MARK_SCHEMA, batch_id, next_id(spark, self.path("results"), batch_id, base), until)
         products.unpersist()
-        env.unpersist()
         parsed.unpersist()
         batch.unpersist()
 
+    def _own_rows(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """What the micro-batch itself stored in the table ``name``."""
+        stored = read_if_written(lambda: self.spark.read.schema(schema).parquet(f"{self.path(name)}/batch_id={batch_id}"))
+        return self.spark.createDataFrame([], schema) if stored is None else stored
 
-    def _record_progress(self, parsed: DataFrame, batch_id: int, started: float) -> None:
+    def _record_progress(self, logged: DataFrame, batch_id: int, started: float) -> None:
         """Append the batch to ``ingest_events``, unless it had no invoice files.  Every readable file gave an envelope;
         unreadable files and those without an invoice id are errors."""
-        files, records, errors = parsed.agg(F.count("*"), F.count_if("readable"), F.count_if(~F.col("has_invoice_id"))).first()
+        files = self._own_rows("ledger", "file_name STRING", batch_id).count()
+        records, invoices = logged.agg(F.count("*"), F.count_if(F.col("status") == PROCESSED)).first()
         if files:
-            event = (datetime.now(timezone.utc), STREAM_CONNECTOR, 0, records, errors, (time.monotonic() - started) * 1000, "RUNNING")
+            event = (datetime.now(timezone.utc), STREAM_CONNECTOR, 0, records, files - invoices, (time.monotonic() - started) * 1000, "RUNNING")
             write_batch(self.spark.createDataFrame([event], SCHEMAS[INGEST_EVENTS]), self.path("ingest_events"), batch_id)
 
 
