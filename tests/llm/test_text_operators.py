@@ -164,3 +164,34 @@ def test_empty_and_unlabelled_tables(spark, odd_documents):
     assert lm_score.fit(none).score(np.array([1, 2])) < 0
     scored = odd_documents.select("doc_id", lm_score.score(F.col("text"), lm_score.fit(odd_documents)).alias("s"))
     assert scored.where("doc_id = 3").first()["s"] == (0, 0.0)
+
+
+def test_likelihood_looks_at_the_text_around_a_word(spark):
+    # texts made up for this test: the first word tells the last, whatever stands between
+    rng = random.Random(6)
+    between = lambda n: " ".join(rng.choice("so it is that by now we can say".split()) for _ in range(n))
+    texts = [(f"{a} {between(n)} {b}",) for a, b in [("red", "apple"), ("blue", "berry")] for n in (1, 2, 9) for _ in range(10_000)]
+    model = lm_score.fit(spark.createDataFrame(texts, "text STRING"))
+    score = lambda text: model.score(lm_score.buckets(WordHashes(), text.encode()))
+    for n in (1, 2, 9):
+        for first, last, other in ("red", "apple", "berry"), ("blue", "berry", "apple"):
+            fillers = [between(n) for _ in range(20)]
+            assert np.mean([score(f"{first} {f} {last}") - score(f"{first} {f} {other}") for f in fillers]) > 0.2
+
+
+def test_likelihood_of_every_word_adds_up_to_one():
+    counts = np.random.default_rng(1).integers(0, 50, lm_score.BUCKETS)
+    model = lm_score.PseudoLikelihood(counts)
+    network = model.network
+    network.use(np.random.default_rng(2).normal(0, 0.3, len(network.parameters)).astype(np.float32))
+    alone = [network.log_likelihood(np.array([unit])) for unit in range(lm_score.UNITS)]  # nothing but edges around
+    assert abs(np.exp(np.array(alone)[model.units] + model.of_unit).sum() - 1) < 1e-3
+
+
+def test_likelihood_of_long_texts_is_that_of_one_slice(monkeypatch):
+    network = lm_score.WordNetwork(np.ones(lm_score.UNITS))
+    network.use(np.random.default_rng(2).normal(0, 0.3, len(network.parameters)).astype(np.float32))
+    units = np.random.default_rng(3).integers(0, lm_score.UNITS, 1000)
+    whole = network.log_likelihood(units)
+    monkeypatch.setattr(lm_score, "SLICE", 64)
+    assert abs(network.log_likelihood(units) - whole) < 1e-4 * abs(whole)
